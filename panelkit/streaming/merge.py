@@ -1,0 +1,78 @@
+"""Upserting a batch of feed rows into a stored clean table.
+
+The store keeps, per (location, date), the first received row seen so far
+(first seq and its values), even when that row lacks numbers: a later batch
+row for the key with a larger seq must not revive a day whose first row was
+incomplete.  The clean table is the store's complete rows.
+
+Both tables are partitioned by location bucket.  A merge rewrites only the
+buckets the batch touches, and taking the smaller seq per key makes a repeated
+merge of the same batch change nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelkit.operators import cleaning
+from panelkit.streaming.feed_stream import (
+    BUCKETS,
+    MARKER,
+    _replace_partitions,
+    _with_markers,
+    location_bucket,
+)
+
+STATE_COLUMNS = ("location", "date", "first_seq", "new_cases", "population", "people_vaccinated")
+
+
+def first_row_state(parsed: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Per key: the first row's seq and values, with the key's bucket."""
+    return (cleaning.first_rows(parsed).select(*STATE_COLUMNS)
+            .withColumn("bucket", location_bucket(F.col("location"), buckets)))
+
+
+def _clean_from_state(state: DataFrame) -> DataFrame:
+    return cleaning.panel_from_first_rows(state)
+
+
+def write_store(spark: SparkSession, raw: DataFrame, state_path: str, clean_path: str,
+                buckets: int = BUCKETS) -> None:
+    """Create the store and clean table from conformed raw rows."""
+    state = first_row_state(cleaning.parse_feed(raw), buckets)
+    state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(state_path)
+    clean = (_clean_from_state(spark.read.parquet(state_path))
+             .withColumn("bucket", location_bucket(F.col("location"), buckets))
+             .withColumn(MARKER, F.lit(False)))
+    clean.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(clean_path)
+
+
+def merge_batch(spark: SparkSession, batch_raw: DataFrame, state_path: str, clean_path: str,
+                buckets: int = BUCKETS) -> None:
+    """Merge conformed raw rows into the store and the clean table by key."""
+    incoming = first_row_state(cleaning.parse_feed(batch_raw), buckets)
+    # At most ``buckets`` small integers, used to prune the stored partitions.
+    ids = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    if not ids:
+        return
+    stored = spark.read.parquet(state_path).where(F.col("bucket").isin(ids))
+    combined = (stored.unionByName(incoming)
+                .groupBy("location", "date").agg(
+                    F.min("first_seq").alias("first_seq"),
+                    *[F.min_by(c, "first_seq").alias(c)
+                      for c in ("new_cases", "population", "people_vaccinated")])
+                .withColumn("bucket", location_bucket(F.col("location"), buckets)))
+    # The result replaces partitions of the table it was read from, so it is
+    # materialised in the checkpoint folder first.
+    combined = combined.checkpoint(eager=True)
+    _replace_partitions(combined, state_path, ["bucket"])
+    touched = spark.createDataFrame([(i,) for i in ids], "bucket int")
+    clean = (_clean_from_state(combined)
+             .withColumn("bucket", location_bucket(F.col("location"), buckets)))
+    _replace_partitions(_with_markers(clean, touched), clean_path, ["bucket"])
+
+
+def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The stored clean table without bookkeeping columns."""
+    return spark.read.parquet(clean_path).where(~F.col(MARKER)).drop(MARKER, "bucket")
