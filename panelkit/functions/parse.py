@@ -43,4 +43,8 @@ def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     31 April give null.  Spark's strict resolver rejects impossible days.
     """
     col = _col(c).cast("string")
+    if fmt == "yyyy-MM-dd":
+        # The pattern admits only exact yyyy-MM-dd text, for which the cast's
+        # own fast parser is exact and returns null for impossible days.
+        return F.when(col.rlike(DATE_PATTERN), col.try_cast("date"))
     return F.when(col.rlike(DATE_PATTERN), F.try_to_date(col, fmt))

@@ -15,6 +15,15 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same White_Space characters as a Python string, for names that are
+# already on the driver (such as a DataFrame's column names).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 # Leading or trailing white space, anchored to the whole value.
 TRIM_PATTERN = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 
@@ -26,6 +35,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _has_edge_space(col: Column) -> Column:
+    """True when the first or last character is white space.
+
+    Two substring lookups in a hash set are far cheaper than a regular
+    expression, and most values need no trimming.
+    """
+    chars = [F.lit(ch) for ch in WHITESPACE_CHARS]
+    return F.substring(col, 1, 1).isin(*chars) | F.substring(col, -1, 1).isin(*chars)
+
+
+def strip_text(c: Column | str) -> Column:
+    """Strip leading and trailing Unicode white space, keeping empty text."""
+    col = _col(c).cast("string")
+    return F.when(_has_edge_space(col), F.regexp_replace(col, TRIM_PATTERN, "")).otherwise(col)
+
+
 def trim_text(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; empty becomes null.
 
@@ -33,13 +58,7 @@ def trim_text(c: Column | str) -> Column:
     no-break, em and ideographic spaces need the explicit class.  A null
     stays null.
     """
-    trimmed = F.regexp_replace(_col(c).cast("string"), TRIM_PATTERN, "")
-    return F.when(trimmed != "", trimmed)
-
-
-def strip_text(c: Column | str) -> Column:
-    """Strip leading and trailing Unicode white space, keeping empty text."""
-    return F.regexp_replace(_col(c).cast("string"), TRIM_PATTERN, "")
+    return F.nullif(strip_text(c), F.lit(""))
 
 
 def normalize_header_name(c: Column | str) -> Column:
@@ -56,15 +75,6 @@ def null_tokens_to_null(c: Column | str, tokens=NULL_TOKENS) -> Column:
     return F.when(~(col.isin(*tokens) | (col == "")), col)
 
 
-# The same White_Space characters as a Python string, for names that are
-# already on the driver (such as a DataFrame's column names).
-WHITESPACE_CHARS = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680"
-    + "".join(chr(c) for c in range(0x2000, 0x200B))
-    + "\u2028\u2029\u202f\u205f\u3000"
-)
-
-
 def python_normalize_header_name(name: str) -> str:
     """The normal form of :func:`normalize_header_name` for a driver-side name."""
     return name.strip(WHITESPACE_CHARS).lower().replace(" ", "_")
