@@ -18,22 +18,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _number_text(c: Column | str) -> Column:
+    """The trimmed text when it is a plain decimal, else empty text.
+
+    The pattern is anchored, so the whole trimmed text matches or nothing
+    does; extracting the match references the trimmed text only once.
+    """
+    return F.regexp_extract(strip_text(c), NUMBER_PATTERN, 0)
+
+
 def is_number(c: Column | str) -> Column:
     """True when the text, trimmed, is a plain decimal; false otherwise.
 
     Spark's cast alone would accept 'NaN', 'Infinity' and suffixes such as
     '12d', so the pattern is checked first.  A null gives false.
     """
-    return F.coalesce(strip_text(c).rlike(NUMBER_PATTERN), F.lit(False))
+    return F.coalesce(_number_text(c) != "", F.lit(False))
 
 
 def parse_number(c: Column | str) -> Column:
-    """Double from text that is a plain decimal after trimming, else null.
-
-    Typed numeric columns are simply cast.
-    """
-    text = strip_text(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
+    """Double from text that is a plain decimal after trimming, else null."""
+    return F.nullif(_number_text(c), F.lit("")).cast("double")
 
 
 def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:

@@ -36,13 +36,13 @@ def _col(c: Column | str) -> Column:
 
 
 def _has_edge_space(col: Column) -> Column:
-    """True when the first or last character is white space.
+    """True when the first or last character is white space (or the text is empty).
 
-    Two substring lookups in a hash set are far cheaper than a regular
-    expression, and most values need no trimming.
+    Two one-character lookups in a constant string are far cheaper than a
+    regular expression, and most values need no trimming.
     """
-    chars = [F.lit(ch) for ch in WHITESPACE_CHARS]
-    return F.substring(col, 1, 1).isin(*chars) | F.substring(col, -1, 1).isin(*chars)
+    spaces = F.lit(WHITESPACE_CHARS)
+    return spaces.contains(F.substring(col, 1, 1)) | spaces.contains(F.substring(col, -1, 1))
 
 
 def strip_text(c: Column | str) -> Column:

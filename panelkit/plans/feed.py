@@ -27,11 +27,14 @@ def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.conformed_daily_feed(spark, data_dir)
 
 
-def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed with location trimmed and date and numbers parsed."""
-    return cleaning.parse_feed(raw_feed(spark, data_dir), measures=(
-        "new_cases", "population", "people_vaccinated", "total_cases", "new_deaths",
-        "total_deaths", "people_fully_vaccinated", "total_vaccinations"))
+# Every count column of the raw feed.
+ALL_MEASURES = ("new_cases", "population", "people_vaccinated", "total_cases", "new_deaths",
+                "total_deaths", "people_fully_vaccinated", "total_vaccinations")
+
+
+def parsed_feed(spark: SparkSession, data_dir: str, measures=cleaning.MEASURES) -> DataFrame:
+    """The raw feed with location trimmed and date and the given counts parsed."""
+    return cleaning.parse_feed(raw_feed(spark, data_dir), measures=measures)
 
 
 def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -544,7 +547,7 @@ TEXT_COLUMNS = ("source_file", "location", "code", "continent")
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw column: parsed type, missing share and value range."""
-    parsed = parsed_feed(spark, data_dir)
+    parsed = parsed_feed(spark, data_dir, ALL_MEASURES)
     return profiling.column_profile(parsed.drop("seq"), text_columns=TEXT_COLUMNS)
 
 

@@ -12,6 +12,9 @@ merge of the same batch change nothing.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,26 +54,41 @@ def write_store(spark: SparkSession, raw: DataFrame, state_path: str, clean_path
 def merge_batch(spark: SparkSession, batch_raw: DataFrame, state_path: str, clean_path: str,
                 buckets: int = BUCKETS) -> None:
     """Merge conformed raw rows into the store and the clean table by key."""
-    incoming = first_row_state(cleaning.parse_feed(batch_raw), buckets)
-    # At most ``buckets`` small integers, used to prune the stored partitions.
-    ids = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not ids:
-        return
-    stored = spark.read.parquet(state_path).where(F.col("bucket").isin(ids))
-    combined = (stored.unionByName(incoming)
-                .groupBy("location", "date").agg(
-                    F.min("first_seq").alias("first_seq"),
-                    *[F.min_by(c, "first_seq").alias(c)
-                      for c in ("new_cases", "population", "people_vaccinated")])
-                .withColumn("bucket", location_bucket(F.col("location"), buckets)))
-    # The result replaces partitions of the table it was read from, so it is
-    # materialised in the checkpoint folder first.
-    combined = combined.checkpoint(eager=True)
-    _replace_partitions(combined, state_path, ["bucket"])
-    touched = spark.createDataFrame([(i,) for i in ids], "bucket int")
-    clean = (_clean_from_state(combined)
-             .withColumn("bucket", location_bucket(F.col("location"), buckets)))
-    _replace_partitions(_with_markers(clean, touched), clean_path, ["bucket"])
+    incoming = (first_row_state(cleaning.parse_feed(batch_raw), buckets)
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    staging = f"{state_path.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
+    try:
+        # At most ``buckets`` small integers, used to prune the stored partitions.
+        ids = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        if not ids:
+            return
+        stored = spark.read.parquet(state_path).where(F.col("bucket").isin(ids))
+        combined = (stored.unionByName(incoming)
+                    .groupBy("location", "date").agg(
+                        F.min("first_seq").alias("first_seq"),
+                        *[F.min_by(c, "first_seq").alias(c)
+                          for c in ("new_cases", "population", "people_vaccinated")])
+                    .withColumn("bucket", location_bucket(F.col("location"), buckets)))
+        # The result replaces partitions of the table it was read from, so it
+        # is first written to a staging table of its own.
+        combined.write.mode("overwrite").parquet(staging)
+        merged = spark.read.parquet(staging)
+        _replace_partitions(merged, state_path, ["bucket"])
+        touched = spark.createDataFrame([(i,) for i in ids], "bucket int")
+        _replace_partitions(_with_markers(_clean_from_state(merged).withColumn(
+            "bucket", location_bucket(F.col("location"), buckets)), touched), clean_path, ["bucket"])
+    finally:
+        incoming.unpersist()
+        _remove_own_folder(spark, staging)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created in the same call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
