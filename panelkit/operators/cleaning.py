@@ -127,22 +127,19 @@ def days_lost_to_first_duplicate(parsed: DataFrame, order: str = "seq") -> DataF
 def revision_conflicts(parsed: DataFrame, order: str = "seq") -> DataFrame:
     """Days whose repeats disagree on new_cases (two or more distinct values).
 
-    The distinct values are counted with a two-level aggregate: first per
-    (location, date, value), then per (location, date), so both levels combine
-    map-side.
+    One aggregate per (location, date); the distinct count is planned by
+    Spark as an extra grouping level on the value, so every level combines
+    map-side and the feed is scanned once.
     """
-    keyed = keyed_rows(parsed)
-    per_key = keyed.groupBy(*KEY).agg(
+    per_key = keyed_rows(parsed).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("new_cases").alias("n_values"),
         F.min("new_cases").alias("min_new_cases"),
         F.max("new_cases").alias("max_new_cases"),
         F.min_by("new_cases", order).alias("first_new_cases"),
         F.max_by("new_cases", order).alias("last_new_cases"),
-    ).where(F.col("min_new_cases") < F.col("max_new_cases"))
-    n_values = (keyed.where(F.col("new_cases").isNotNull())
-                .select(*KEY, "new_cases").distinct()
-                .groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_values")))
-    return per_key.join(n_values, list(KEY), "inner").select(
+    )
+    return per_key.where(F.col("n_values") >= 2).select(
         "location", "date", "n_rows", "n_values", "min_new_cases",
         "max_new_cases", "first_new_cases", "last_new_cases")
 
@@ -151,24 +148,28 @@ def delivery_stats(parsed: DataFrame, order: str = "seq") -> DataFrame:
     """Per location: raw rows, dated rows, distinct days, repeats, clean days
     and the first and last delivery time.
 
-    Distinct days and clean days come from the per-day first rows, so no
-    distinct aggregate runs over the raw rows.
+    One scan and two aggregate levels: per (location, date), with undated
+    rows in one group per location, then per location.
     """
     located = parsed.where(F.col("location").isNotNull())
-    raw_side = located.groupBy("location").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count("date").alias("dated_rows"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.max("ingested_at").alias("last_ingested_at"),
+    per_day = located.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("ingested_at").alias("_first"),
+        F.max("ingested_at").alias("_last"),
+        F.min_by("new_cases", order).alias("_cases"),
+        F.min_by("population", order).alias("_pop"),
     )
-    day_side = first_rows(parsed, order).groupBy("location").agg(
-        F.count(F.lit(1)).alias("distinct_days"),
-        F.count(F.when(_valid(), 1)).alias("clean_rows"),
+    dated = F.col("date").isNotNull()
+    kept = dated & F.col("_cases").isNotNull() & F.col("_pop").isNotNull()
+    out = per_day.groupBy("location").agg(
+        F.sum("_rows").alias("raw_rows"),
+        F.coalesce(F.sum(F.when(dated, F.col("_rows"))), F.lit(0)).alias("dated_rows"),
+        F.count(F.when(dated, 1)).alias("distinct_days"),
+        F.count(F.when(kept, 1)).alias("clean_rows"),
+        F.min("_first").alias("first_ingested_at"),
+        F.max("_last").alias("last_ingested_at"),
     )
-    return (raw_side.join(day_side, "location", "left")
-            .select(
-                "location", "raw_rows", "dated_rows",
-                F.coalesce("distinct_days", F.lit(0)).alias("distinct_days"),
-                (F.col("dated_rows") - F.coalesce("distinct_days", F.lit(0))).alias("repeat_rows"),
-                F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"),
-                "first_ingested_at", "last_ingested_at"))
+    return out.select(
+        "location", F.col("raw_rows").cast("bigint"), F.col("dated_rows").cast("bigint"),
+        "distinct_days", (F.col("dated_rows") - F.col("distinct_days")).cast("bigint").alias("repeat_rows"),
+        "clean_rows", "first_ingested_at", "last_ingested_at")

@@ -61,6 +61,25 @@ def growth_factor_7d(clean: DataFrame, rows: int = WINDOW_ROWS, lag: int = LAG_R
             .select("location", "date", "cases_7d", "cases_7d_prev", "growth_factor_7d"))
 
 
+def panel_metrics(clean: DataFrame, rows: int = WINDOW_ROWS, lag: int = LAG_ROWS,
+                  per: float = 100_000.0) -> DataFrame:
+    """Incidence and growth columns of every clean row, from one window pass.
+
+    The windows share the location partitioning and date order, so the
+    panel is shuffled and sorted once for both metrics.
+    """
+    w = _trailing(rows)
+    return (clean
+            .withColumn("daily_incidence", daily_incidence(per))
+            .withColumn("incidence_7d", F.avg("daily_incidence").over(w))
+            .withColumn("cases_7d", F.sum("new_cases").over(w))
+            .withColumn("cases_7d_prev", F.lag("cases_7d", lag).over(_by_location()))
+            .withColumn("growth_factor_7d",
+                        non_finite_to_null(safe_ratio("cases_7d", "cases_7d_prev")))
+            .select("location", "date", "daily_incidence", "incidence_7d",
+                    "cases_7d", "cases_7d_prev", "growth_factor_7d"))
+
+
 def metrics_strict(clean: DataFrame, rows: int = WINDOW_ROWS, lag: int = LAG_ROWS,
                    per: float = 100_000.0) -> DataFrame:
     """Both metrics over complete windows only, with an unguarded ratio.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.numeric import round_half_even
 from panelkit.functions.text import trim_text
+from panelkit.session import shared_dir
 
 SUMMARY_COLUMNS = ("location", "last_data_date", "incidence_date", "incidence_7d",
                    "growth_date", "growth_factor_7d", "cases_7d", "cases_7d_prev")
@@ -40,6 +41,11 @@ def pivot_by_location(metric: DataFrame, value_col: str, digits: int = 3) -> Dat
     of locations, and use the long tables for everything.
     """
     values = metric.where(F.col(value_col).isNotNull()).select("date", "location", value_col)
+    # The pivot needs the distinct locations before it can plan; the long
+    # values are materialised once so that this job and the pivot itself do
+    # not both recompute the metric.  They are the rows of a chosen set.
+    shared_dir(metric.sparkSession)
+    values = values.checkpoint(eager=True)
     wide = values.groupBy("date").pivot("location").agg(F.first(value_col))
     rounded = [F.col("date")] + [
         round_half_even(F.col(f"`{c}`"), digits).alias(c) for c in wide.columns if c != "date"
@@ -55,12 +61,12 @@ def last_dates(clean: DataFrame) -> DataFrame:
 def latest_rows(df: DataFrame, cols) -> DataFrame:
     """Each location's row with the greatest date, even if its values are null.
 
-    A per-location aggregate (max of a struct led by the date), so it combines
-    map-side and needs no sort of the whole table.
+    A per-location aggregate (``max_by`` on the date keeps the value of the
+    latest row, null or not), so it combines map-side and needs no sort.
+    Dates are unique per location in the metric tables.
     """
-    packed = F.max(F.struct("date", *cols)).alias("_last")
-    return (df.groupBy("location").agg(packed)
-            .select("location", *[F.col(f"_last.{c}").alias(c) for c in ("date", *cols)]))
+    return df.groupBy("location").agg(
+        F.max("date").alias("date"), *[F.max_by(c, "date").alias(c) for c in cols])
 
 
 def latest_summary(clean: DataFrame, incidence: DataFrame, growth: DataFrame,
@@ -82,6 +88,21 @@ def latest_summary(clean: DataFrame, incidence: DataFrame, growth: DataFrame,
     return out.select(*SUMMARY_COLUMNS)
 
 
+def latest_summary_from_metrics(metrics_df: DataFrame, digits: int = 3) -> DataFrame:
+    """The latest summary from one table holding both metrics for every
+    clean row (see ``metrics.panel_metrics``): a single per-location
+    aggregate over data already partitioned by location."""
+    last = latest_rows(metrics_df, ["incidence_7d", "growth_factor_7d", "cases_7d", "cases_7d_prev"])
+    return last.select(
+        "location",
+        F.col("date").alias("last_data_date"),
+        F.col("date").alias("incidence_date"),
+        round_half_even("incidence_7d", digits).alias("incidence_7d"),
+        F.col("date").alias("growth_date"),
+        round_half_even("growth_factor_7d", digits).alias("growth_factor_7d"),
+        "cases_7d", "cases_7d_prev")
+
+
 def distinct_locations(clean: DataFrame) -> DataFrame:
     """Each clean location with its number of clean days."""
     return clean.groupBy("location").agg(F.count(F.lit(1)).alias("n_days"))

@@ -331,9 +331,7 @@ def compare_growth(spark: SparkSession, data_dir: str, set_name: str | None = No
 
 def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location: last date and latest incidence and growth values."""
-    clean = clean_feed(spark, data_dir)
-    return reporting.latest_summary(clean, metrics.incidence_7d(clean),
-                                    metrics.growth_factor_7d(clean))
+    return reporting.latest_summary_from_metrics(metrics.panel_metrics(clean_feed(spark, data_dir)))
 
 
 LATEST_SUMMARY_SQL = (

@@ -40,11 +40,7 @@ SUMMARY_DDL = ("location string, last_data_date date, incidence_date date, incid
 
 def both_metrics(clean: DataFrame) -> DataFrame:
     """Incidence and growth columns side by side, from one window pass."""
-    inc = metrics.incidence_7d(clean)
-    gro = metrics.growth_factor_7d(clean)
-    # Same partitioning and order, so the join of the two window outputs on
-    # the key adds no shuffle beyond the window's own.
-    return inc.join(gro, ["location", "date"])
+    return metrics.panel_metrics(clean)
 
 
 def publish_report(spark: SparkSession, raw: DataFrame, members: DataFrame, root: str,
