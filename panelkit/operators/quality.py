@@ -145,6 +145,57 @@ def check_ratio_sanity(growth: DataFrame, extreme_above: float = 10.0) -> DataFr
                       "rows_checked", "non_finite", "non_positive", "extreme")
 
 
+def input_check_figures(raw: DataFrame) -> DataFrame:
+    """One row of additive figures for the input checks of a set of raw rows.
+
+    Figures of separate deliveries combine (sums and a maximum) into the
+    figures of all of them, so the checks over everything received need no
+    pass over the history.
+    """
+    present = [c for c in SIGNAL_COLUMNS if c in raw.columns]
+    used = signal_count(raw) > 0 if present else F.lit(True)
+    day = parse_date("date")
+    return raw.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count(F.when(F.col("location").isNull(), 1)).alias("null_location"),
+        F.count(F.when(day.isNull(), 1)).alias("null_date"),
+        F.count(F.when(~is_number("population"), 1)).alias("null_population"),
+        F.count(F.when(used, 1)).alias("rows_used"),
+        F.max(F.when(used, day)).alias("max_date"),
+    )
+
+
+def input_checks_from_figures(figures: DataFrame, as_of=None, tolerance_days: int = 1,
+                              max_null_population_share: float = 0.10) -> DataFrame:
+    """Both input checks, as one long table, from combined per-delivery figures."""
+    total = figures.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("total_rows", "null_location", "null_date", "null_population", "rows_used")],
+        F.max("max_date").alias("max_date"))
+    as_of_c = _as_of_col(as_of)
+    future = total.select(
+        F.lit("no_future_dates").alias("check_name"),
+        ((F.col("rows_used") == 0) | F.coalesce(
+            F.col("max_date") <= F.date_add(as_of_c, tolerance_days), F.lit(False))).alias("passed"),
+        "rows_used")
+    ok = ((F.col("null_location") == 0) & (F.col("null_date") == 0)
+          & (F.col("null_population") <= F.lit(max_null_population_share) * F.col("total_rows")))
+    keys = total.select(F.lit("key_columns").alias("check_name"),
+                        ((F.col("total_rows") == 0) | ok).alias("passed"),
+                        "total_rows", "null_location", "null_date", "null_population")
+    return (_long(future, ["rows_used"])
+            .unionByName(_long(keys, ["total_rows", "null_location", "null_date", "null_population"]))
+            .select("check_name", "metric", "value", "passed"))
+
+
+def output_checks(incidence: DataFrame, growth: DataFrame) -> DataFrame:
+    """Both output checks as one long table."""
+    return (_long(check_value_range(incidence), ["rows_checked", "violations"])
+            .unionByName(_long(check_ratio_sanity(growth),
+                               ["rows_checked", "non_finite", "non_positive", "extreme"]))
+            .select("check_name", "metric", "value", "passed"))
+
+
 def _long(check: DataFrame, metrics) -> DataFrame:
     pairs = ", ".join(f"'{m}', CAST({m} AS BIGINT)" for m in metrics)
     return check.selectExpr("check_name", "passed",

@@ -90,12 +90,17 @@ def _count_published(spark, root, name, fmt):
 
 
 def record_checks(raw: DataFrame, incidence: DataFrame, growth: DataFrame, as_of=None) -> list:
-    """Run the four checks and log their verdicts; failures never raise.
+    """Run the four checks and log their verdicts; failures never raise."""
+    return log_checks(lambda: quality.quality_checks(raw, incidence, growth, as_of))
 
-    The result is eleven small rows, so collecting it is bounded.
+
+def log_checks(build) -> list:
+    """Collect a long check table (a few rows) and log each figure.
+
+    Any error is logged, never raised: the checks inform and do not block.
     """
     try:
-        rows = quality.quality_checks(raw, incidence, growth, as_of).collect()
+        rows = build().collect()
     except Exception:
         log.exception("data-quality checks could not run")
         return []

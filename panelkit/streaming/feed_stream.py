@@ -3,29 +3,39 @@ rows arrive, with Structured Streaming.
 
 Rows may arrive months after their date, and a late row with a smaller seq
 takes over its (location, date); since windows count rows, one late row can
-shift every later window of its location.  So each micro-batch is handled in
-three steps inside ``foreachBatch``:
-
-1. The batch's raw rows are appended to a ``rows`` table partitioned by
-   location bucket and batch id.  A replayed batch overwrites its own
-   partitions, so a restart never counts a row twice.
-2. The buckets the batch touched are read back whole (partition pruning) and
-   recomputed with the same operators as the batch jobs, so the results equal
-   a full recompute by construction.
-3. Each output table, partitioned by bucket, has exactly the touched buckets
-   replaced (dynamic partition overwrite).  A bucket whose output becomes
-   empty gets a marker row, so its stale rows are replaced too; readers drop
-   markers.
-
-Progress lives in the stream's checkpoint folder; output tables are
-rewritten only from the ``rows`` table, so a stop at any point, inside a batch
-or between batches, resumes to the same final state.  The work per batch is
-proportional to the touched buckets, not to the whole history.
+shift every later window of its location.  Each micro-batch is folded in by
+``foreachBatch`` without reading the history of raw rows:
+
+1. **State.**  A ``state`` table holds, per (location, date), the first row
+   received so far (its seq and values, complete or not), partitioned by
+   location bucket.  The batch's own first row per key is merged with it
+   (smaller seq wins).  Each state row also records the batch that set it and
+   the seq it displaced, so a replayed batch recomputes exactly the same
+   changes.  The state has at most one row per location and day, however
+   often a location re-sends its history.
+2. **Rejects.**  Every batch row that is not the kept row of its key is
+   written to a ``reject_events`` table partitioned by bucket and batch id,
+   and so is a previous first row displaced by a smaller seq (as
+   'duplicate').  A replayed batch overwrites its own partitions.  Reading
+   the rejects folds the events per seq; 'duplicate' is final.
+3. **Outputs.**  Clean rows, metrics and the latest summary are recomputed
+   for the touched buckets from the state (whole locations, bounded by their
+   days) and replace those buckets' partitions (dynamic partition overwrite);
+   a bucket whose output becomes empty gets a marker row so its stale rows
+   are replaced too, and readers drop markers.
+4. **Input-check figures** of the batch are kept as one row per batch, so the
+   checks over everything received combine per-batch figures.
+
+The work per batch is the batch plus the state of the buckets it touches.
+Progress lives in the stream's checkpoint; every write is keyed by batch id
+or fully determined by the state, so a stop inside or between batches
+resumes to the same final tables.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,8 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from panelkit.functions.text import trim_text
-from panelkit.operators import cleaning, metrics, reporting
+from panelkit.operators import cleaning, metrics, quality, reporting
 from panelkit.operators.schema import conform_columns, require_columns
 
 log = logging.getLogger(__name__)
@@ -43,6 +52,10 @@ log = logging.getLogger(__name__)
 BUCKETS = 64
 OUTPUTS = ("clean", "rejects", "incidence_7d", "growth_factor_7d", "latest_summary")
 MARKER = "_marker"
+KEY = ["location", "date"]
+VALUES = ("new_cases", "population", "people_vaccinated")
+STATE_DDL = ("location string, date date, first_seq bigint, new_cases double, population double, "
+             "people_vaccinated double, set_by bigint, prev_first_seq bigint, bucket int")
 
 
 def location_bucket(location, buckets: int = BUCKETS):
@@ -61,8 +74,16 @@ class StreamTables:
         return f"{self.root.rstrip('/')}/{name}"
 
     @property
-    def rows(self) -> str:
-        return self.path("rows")
+    def state(self) -> str:
+        return self.path("state")
+
+    @property
+    def events(self) -> str:
+        return self.path("reject_events")
+
+    @property
+    def check_figures(self) -> str:
+        return self.path("input_check_figures")
 
     @property
     def checkpoint(self) -> str:
@@ -82,31 +103,80 @@ def _with_markers(out: DataFrame, touched: DataFrame) -> DataFrame:
     return marked.unionByName(markers)
 
 
-def bucket_outputs(raw_rows: DataFrame, outputs=OUTPUTS) -> tuple[dict[str, DataFrame], list]:
-    """The requested outputs for a set of whole location buckets of raw rows.
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder created by the same call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
 
-    The per-day first rows and the metric windows are computed once and kept
-    for all outputs; the caller releases the returned cached frames.
+
+def merge_state(old: DataFrame, incoming: DataFrame, batch_id: int) -> DataFrame:
+    """New state rows for the keys of ``old`` and ``incoming``, plus the seq
+    each key's batch displaced (``displaced``, null if none).
+
+    ``old`` rows already set by this batch (a replay) are taken as they are,
+    with their recorded displaced seq, so a replay gives the same result.
+    """
+    b = F.lit(int(batch_id)).cast("bigint")
+    o = old.select(*KEY, *[F.col(c).alias(f"o_{c}") for c in
+                           ("first_seq", *VALUES, "set_by", "prev_first_seq")])
+    i = incoming.select(*KEY, *[F.col(c).alias(f"i_{c}") for c in ("first_seq", *VALUES)])
+    j = o.join(i, KEY, "full_outer")
+    replayed = F.col("o_set_by") == b
+    takes_over = (~F.coalesce(replayed, F.lit(False)) & F.col("i_first_seq").isNotNull()
+                  & (F.col("o_first_seq").isNull() | (F.col("i_first_seq") < F.col("o_first_seq"))))
+    cols = {c: F.when(takes_over, F.col(f"i_{c}")).otherwise(F.col(f"o_{c}")) for c in ("first_seq", *VALUES)}
+    return j.select(
+        *KEY, *[cols[c].alias(c) for c in ("first_seq", *VALUES)],
+        F.when(takes_over, b).otherwise(F.col("o_set_by")).alias("set_by"),
+        F.when(takes_over, F.col("o_first_seq")).otherwise(F.col("o_prev_first_seq")).alias("prev_first_seq"),
+        F.when(takes_over, F.col("o_first_seq"))
+        .when(F.coalesce(replayed, F.lit(False)), F.col("o_prev_first_seq")).alias("displaced"),
+    )
+
+
+def batch_events(parsed: DataFrame, merged: DataFrame) -> DataFrame:
+    """Reject events of one batch: its rows that are not kept, and the first
+    rows its smaller seqs displaced."""
+    static = parsed.where(F.col("location").isNull() | F.col("date").isNull()).select(
+        "seq", "location", "date",
+        F.when(F.col("location").isNull(), "no_location").otherwise("bad_date").alias("reason"))
+    firsts = merged.select(*KEY, F.col("first_seq").alias("_first"))
+    keyed = cleaning.keyed_rows(parsed).join(firsts, KEY)
+    reason = (F.when(F.col("seq") != F.col("_first"), "duplicate")
+              .when(F.col("new_cases").isNull(), "bad_new_cases")
+              .when(F.col("population").isNull(), "bad_population"))
+    keyed_events = keyed.select("seq", *KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
+    displaced = merged.where(F.col("displaced").isNotNull()).select(
+        F.col("displaced").alias("seq"), *KEY, F.lit("duplicate").alias("reason"))
+    return static.unionByName(keyed_events).unionByName(displaced)
+
+
+def state_outputs(state: DataFrame, outputs=OUTPUTS) -> tuple[dict[str, DataFrame], list]:
+    """Clean rows, metrics and summary for whole location buckets of state.
+
+    The clean rows and the metric windows are computed once and kept for all
+    outputs; the caller releases the returned cached frames.
     """
-    parsed = cleaning.parse_feed(raw_rows)
     cached = []
-    results: dict[str, DataFrame] = {}
-    if "rejects" in outputs:
-        results["rejects"] = cleaning.clean_rejects(parsed)
-    if not set(outputs) - {"rejects"}:
-        return results, cached
-    clean = cleaning.clean_panel(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = cleaning.panel_from_first_rows(state).persist(StorageLevel.MEMORY_AND_DISK)
     cached.append(clean)
-    results["clean"] = clean
+    results: dict[str, DataFrame] = {"clean": clean}
     if set(outputs) & {"incidence_7d", "growth_factor_7d", "latest_summary"}:
-        both = (metrics.incidence_7d(clean).join(metrics.growth_factor_7d(clean), ["location", "date"])
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        both = metrics.panel_metrics(clean).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(both)
-        incidence = both.select("location", "date", "daily_incidence", "incidence_7d")
-        growth = both.select("location", "date", "cases_7d", "cases_7d_prev", "growth_factor_7d")
-        results["incidence_7d"] = incidence
-        results["growth_factor_7d"] = growth
-        results["latest_summary"] = reporting.latest_summary(clean, incidence, growth)
+        results["incidence_7d"] = both.select("location", "date", "daily_incidence", "incidence_7d")
+        results["growth_factor_7d"] = both.select("location", "date", "cases_7d", "cases_7d_prev",
+                                                  "growth_factor_7d")
+        results["latest_summary"] = reporting.latest_summary_from_metrics(both)
     return results, cached
 
 
@@ -114,37 +184,71 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables,
                 buckets: int = BUCKETS, outputs=OUTPUTS) -> None:
     """Fold one micro-batch of conformed raw rows into the stored tables."""
     spark = batch.sparkSession
-    keyed = (batch.withColumn("bucket", location_bucket(trim_text("location"), buckets))
-             .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
-    _replace_partitions(keyed, tables.rows, ["bucket", "batch_id"])
-    touched = (spark.read.parquet(tables.rows).where(F.col("batch_id") == int(batch_id))
-               .select("bucket").distinct())
-    # The touched bucket ids are at most ``buckets + 1`` small integers; as a
-    # literal list they let the scan prune partitions.
-    ids = [r["bucket"] for r in touched.collect()]
-    if not ids:
-        return
-    touched = spark.createDataFrame([(i,) for i in ids], "bucket int")
-    rows = (spark.read.parquet(tables.rows).where(F.col("bucket").isin(ids))
-            .drop("batch_id", "bucket"))
-    results, cached = bucket_outputs(rows, outputs)
+    bid = int(batch_id)
+    batch_col = F.lit(bid).cast("bigint")
+    figures = quality.input_check_figures(batch).withColumn("batch_id", batch_col)
+    figures.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("batch_id").parquet(tables.check_figures)
+
+    parsed = (cleaning.parse_feed(batch)
+              .select("seq", *KEY, *VALUES)
+              .withColumn("bucket", location_bucket(F.col("location"), buckets))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    staging = f"{tables.root.rstrip('/')}/_staging/state-{bid}-{uuid.uuid4().hex[:8]}"
+    cached = []
     try:
-        for name in outputs:
-            out = results[name].withColumn("bucket", location_bucket(F.col("location"), buckets))
-            _replace_partitions(_with_markers(out, touched), tables.path(name), ["bucket"])
+        incoming = cleaning.first_rows(parsed).select(*KEY, "first_seq", *VALUES)
+        # The touched bucket ids are at most ``buckets + 1`` small integers;
+        # as a literal list they let the state scan prune partitions.
+        ids = [r["bucket"] for r in parsed.select("bucket").distinct().collect()]
+        if not ids:
+            return
+        old = (spark.read.parquet(tables.state).where(F.col("bucket").isin(ids))
+               if _exists(spark, tables.state) else spark.createDataFrame([], STATE_DDL))
+        merged = merge_state(old, incoming, bid)
+        merged.withColumn("bucket", location_bucket(F.col("location"), buckets)) \
+            .write.mode("overwrite").parquet(staging)
+        merged = spark.read.parquet(staging)
+
+        events = batch_events(parsed, merged).withColumn(
+            "bucket", location_bucket(F.col("location"), buckets)).withColumn("batch_id", batch_col)
+        _replace_partitions(events, tables.events, ["bucket", "batch_id"])
+        new_state = merged.drop("displaced")
+        _replace_partitions(new_state, tables.state, ["bucket"])
+
+        touched = spark.createDataFrame([(i,) for i in ids], "bucket int")
+        wanted = [o for o in outputs if o != "rejects"]
+        if wanted:
+            results, cached = state_outputs(new_state, wanted)
+            for name in wanted:
+                out = results[name].withColumn("bucket", location_bucket(F.col("location"), buckets))
+                _replace_partitions(_with_markers(out, touched), tables.path(name), ["bucket"])
     finally:
         for df in cached:
             df.unpersist()
+        parsed.unpersist()
+        _remove_own_folder(spark, staging)
+
+
+def read_rejects(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """Quarantined rows so far: one row per seq, 'duplicate' overriding an
+    earlier reason of a row later displaced."""
+    events = spark.read.parquet(tables.events)
+    rank = F.when(F.col("reason") == "duplicate", 1).otherwise(0)
+    return (events.groupBy("seq").agg(F.max_by(F.struct("location", "date", "reason"), rank).alias("e"))
+            .select("seq", "e.location", "e.date", "e.reason"))
 
 
 def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFrame:
     """An output table as of the last completed batch, without bookkeeping columns."""
+    if name == "rejects":
+        return read_rejects(spark, tables)
     return spark.read.parquet(tables.path(name)).where(~F.col(MARKER)).drop(MARKER, "bucket")
 
 
-def read_rows(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    """The raw rows received so far (conformed names)."""
-    return spark.read.parquet(tables.rows).drop("bucket", "batch_id")
+def input_checks(spark: SparkSession, tables: StreamTables, as_of=None) -> DataFrame:
+    """The two input checks over every row received so far."""
+    return quality.input_checks_from_figures(spark.read.parquet(tables.check_figures), as_of)
 
 
 def start_feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -154,9 +258,8 @@ def start_feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType
     """Start the incremental pipeline over raw feed files landing in ``source_dir``.
 
     ``after_batch(batch_id)`` runs after each batch's tables are updated;
-    ``outputs`` names the tables to maintain.
-    With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps running.
+    ``outputs`` names the tables to maintain.  With ``available_now`` the
+    query processes what has landed and stops; otherwise it keeps running.
     """
     source = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators import reporting
-from panelkit.plans.report import REPORT_TABLES, _count_published, record_checks
+from panelkit.operators import quality, reporting
+from panelkit.plans.report import REPORT_TABLES, _count_published, log_checks
 from panelkit.sources import publish as pub
-from panelkit.streaming.feed_stream import StreamTables, read_output, read_rows
+from panelkit.streaming.feed_stream import StreamTables, input_checks, read_output
 
 
 def republish(spark: SparkSession, tables: StreamTables, members: DataFrame, report_root: str,
@@ -34,6 +34,7 @@ def republish(spark: SparkSession, tables: StreamTables, members: DataFrame, rep
     for name in REPORT_TABLES:
         pub.publish(datasets[name], report_root, name, fmt)
     if run_checks:
-        record_checks(read_rows(spark, tables), incidence, growth, as_of)
+        log_checks(lambda: input_checks(spark, tables, as_of).unionByName(
+            quality.output_checks(incidence, growth)))
     counts = [(n, _count_published(spark, report_root, n, fmt)) for n in REPORT_TABLES]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")

@@ -61,14 +61,39 @@ def test_stream_equals_batch_after_restarts(spark):
 
 
 def test_replayed_batch_changes_nothing(spark):
-    rows = _arrivals()[0]
+    first, second, _ = _arrivals()
     tables = feed_stream.StreamTables(fresh_dir(spark, "test-replay"))
-    batch = conform_columns(spark.createDataFrame(rows, FEED_DDL), append_missing=False)
-    feed_stream.apply_batch(batch, 0, tables)
-    once = feed_stream.read_output(spark, tables, "clean").collect()
-    feed_stream.apply_batch(batch, 0, tables)
-    assert sorted(map(tuple, feed_stream.read_output(spark, tables, "clean").collect())) == sorted(map(tuple, once))
-    assert feed_stream.read_rows(spark, tables).count() == len(rows)
+    batch0 = conform_columns(spark.createDataFrame(first, FEED_DDL), append_missing=False)
+    batch1 = conform_columns(spark.createDataFrame(second, FEED_DDL), append_missing=False)
+    feed_stream.apply_batch(batch0, 0, tables)
+    feed_stream.apply_batch(batch1, 1, tables)
+    before = {n: sorted(map(tuple, feed_stream.read_output(spark, tables, n).collect()), key=str)
+              for n in ("clean", "rejects")}
+    # Batch 1 is applied again, as after a stop before its commit.
+    feed_stream.apply_batch(batch1, 1, tables)
+    for n in ("clean", "rejects"):
+        after = sorted(map(tuple, feed_stream.read_output(spark, tables, n).collect()), key=str)
+        assert after == before[n]
+    want = _batch_outputs(spark, first + second)
+    _same(feed_stream.read_output(spark, tables, "rejects"), want["rejects"])
+
+
+def test_input_check_figures_combine_across_batches(spark):
+    from panelkit.operators import quality
+    first, second, third = _arrivals()
+    tables = feed_stream.StreamTables(fresh_dir(spark, "test-figures"))
+    for i, rows in enumerate((first, second, third)):
+        feed_stream.apply_batch(conform_columns(spark.createDataFrame(rows, FEED_DDL),
+                                                append_missing=False), i, tables)
+    everything = conform_columns(spark.createDataFrame(first + second + third, FEED_DDL),
+                                 append_missing=False)
+    combined = {(r["check_name"], r["metric"]): (r["value"], r["passed"])
+                for r in feed_stream.input_checks(spark, tables, as_of="2021-03-01").collect()}
+    future = quality.check_no_future_dates(everything, as_of="2021-03-01").first()
+    keys = quality.check_key_columns(everything).first()
+    assert combined[("no_future_dates", "rows_used")] == (future["rows_used"], future["passed"])
+    for m in ("total_rows", "null_location", "null_date", "null_population"):
+        assert combined[("key_columns", m)] == (keys[m], keys["passed"])
 
 
 def test_merge_equals_full_recompute_and_is_idempotent(spark):
