@@ -196,6 +196,26 @@ def output_checks(incidence: DataFrame, growth: DataFrame) -> DataFrame:
             .select("check_name", "metric", "value", "passed"))
 
 
+def output_checks_from_metrics(metrics_df: DataFrame, lower: float = 0.0, upper: float = 2000.0,
+                               extreme_above: float = 10.0) -> DataFrame:
+    """Both output checks, as one long table, from one aggregate over a table
+    holding incidence_7d and growth_factor_7d for every clean row."""
+    bad = out_of_range(F.col("incidence_7d"), lower, upper).isNotNull()
+    missing, non_pos, extreme = ratio_flags(F.col("growth_factor_7d"), extreme_above)
+    agg = metrics_df.agg(F.count(F.lit(1)).alias("rows_checked"),
+                         F.count(F.when(bad, 1)).alias("violations"),
+                         F.count(F.when(missing, 1)).alias("non_finite"),
+                         F.count(F.when(non_pos, 1)).alias("non_positive"),
+                         F.count(F.when(extreme, 1)).alias("extreme"))
+    value_range = agg.select(F.lit("incidence_range").alias("check_name"),
+                             (F.col("violations") == 0).alias("passed"), "rows_checked", "violations")
+    sanity = agg.select(F.lit("growth_factor_sanity").alias("check_name"), F.lit(True).alias("passed"),
+                        "rows_checked", "non_finite", "non_positive", "extreme")
+    return (_long(value_range, ["rows_checked", "violations"])
+            .unionByName(_long(sanity, ["rows_checked", "non_finite", "non_positive", "extreme"]))
+            .select("check_name", "metric", "value", "passed"))
+
+
 def _long(check: DataFrame, metrics) -> DataFrame:
     pairs = ", ".join(f"'{m}', CAST({m} AS BIGINT)" for m in metrics)
     return check.selectExpr("check_name", "passed",

@@ -414,6 +414,27 @@ def check_no_future_dates(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     return quality.check_no_future_dates(raw_feed(spark, data_dir), as_of)
 
 
+_SIGNAL_SQL = "(" + " OR ".join(f"p.{c} IS NOT NULL" for c in (
+    "new_cases", "total_cases", "new_deaths", "total_deaths", "people_vaccinated",
+    "people_fully_vaccinated", "total_vaccinations")) + ")"
+
+_INPUT_FIGURES_SQL = (
+    "figures AS (SELECT count(*) AS total_rows, count(*) FILTER (WHERE r.country IS NULL) AS null_location, "
+    "count(*) FILTER (WHERE p.date IS NULL) AS null_date, "
+    "count(*) FILTER (WHERE p.population IS NULL) AS null_population, "
+    f"count(*) FILTER (WHERE {_SIGNAL_SQL}) AS rows_used, "
+    f"max(p.date) FILTER (WHERE {_SIGNAL_SQL}) AS max_date "
+    "FROM daily_feed r JOIN parsed p ON p.seq = r.seq)"
+)
+
+# Evaluated on the run date, as the job is by default.
+CHECK_NO_FUTURE_DATES_SQL = (
+    f"WITH {PARSED_FEED_SQL}, {_INPUT_FIGURES_SQL} SELECT 'no_future_dates' AS check_name, "
+    "(rows_used = 0 OR COALESCE(max_date <= CAST(current_date + INTERVAL 1 DAY AS DATE), FALSE)) AS passed, "
+    "rows_used, current_date AS as_of, CAST(1 AS INTEGER) AS tolerance_days, max_date FROM figures"
+)
+
+
 def check_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """No missing location or date; at most 10% unreadable populations."""
     return quality.check_key_columns(raw_feed(spark, data_dir))
@@ -463,9 +484,39 @@ CHECK_RATIO_SANITY_SQL = (
 
 def quality_checks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """All four checks as one long table of figures and verdicts."""
-    clean = clean_feed(spark, data_dir)
-    return quality.quality_checks(raw_feed(spark, data_dir), metrics.incidence_7d(clean),
-                                  metrics.growth_factor_7d(clean), as_of)
+    raw = raw_feed(spark, data_dir)
+    inputs = quality.input_checks_from_figures(quality.input_check_figures(raw), as_of)
+    outputs = quality.output_checks_from_metrics(metrics.panel_metrics(clean_feed(spark, data_dir)))
+    return inputs.unionByName(outputs)
+
+
+def _quality_checks_sql() -> str:
+    rows = [("no_future_dates", "rows_used", "p1")]
+    rows += [("key_columns", m, "p2") for m in ("total_rows", "null_location", "null_date", "null_population")]
+    rows += [("incidence_range", m, "p3") for m in ("rows_checked", "violations")]
+    rows += [("growth_factor_sanity", m, "TRUE") for m in ("rows_checked", "non_finite", "non_positive", "extreme")]
+    src = {"no_future_dates": "f", "key_columns": "f", "incidence_range": "o", "growth_factor_sanity": "g"}
+    union = " UNION ALL ".join(
+        f"SELECT '{c}' AS check_name, '{m}' AS metric, {src[c]}.{m} AS value, {p} AS passed FROM v"
+        for c, m, p in rows)
+    return (
+        f"{_CLEAN_PRELUDE}, {_INCIDENCE_SQL}, {_GROWTH_SQL}, {_INPUT_FIGURES_SQL}, "
+        "o AS (SELECT count(*) AS rows_checked, count(*) FILTER (WHERE incidence_7d IS NULL OR "
+        "incidence_7d < 0 OR incidence_7d > 2000) AS violations FROM incidence), "
+        "g AS (SELECT count(*) AS rows_checked, count(*) FILTER (WHERE growth_factor_7d IS NULL OR "
+        "NOT isfinite(growth_factor_7d)) AS non_finite, count(*) FILTER (WHERE isfinite(growth_factor_7d) "
+        "AND growth_factor_7d <= 0) AS non_positive, count(*) FILTER (WHERE isfinite(growth_factor_7d) "
+        "AND growth_factor_7d > 10) AS extreme FROM growth), "
+        "v AS (SELECT figures AS f, o, g, "
+        "(figures.rows_used = 0 OR COALESCE(figures.max_date <= CAST(current_date + INTERVAL 1 DAY AS DATE), "
+        "FALSE)) AS p1, (figures.total_rows = 0 OR (figures.null_location = 0 AND figures.null_date = 0 "
+        "AND figures.null_population <= 0.10 * figures.total_rows)) AS p2, o.violations = 0 AS p3 "
+        "FROM figures, o, g) "
+        + union)
+
+
+# Evaluated on the run date, as the job is by default.
+QUALITY_CHECKS_SQL = _quality_checks_sql()
 
 
 def rows_with_signal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,15 +53,20 @@ def publish_report(spark: SparkSession, raw: DataFrame, members: DataFrame, root
     parsed = cleaning.parse_feed(raw)
     counts = {}
 
-    pub.publish(cleaning.clean_panel(parsed), root, "clean", fmt)
+    counts["clean"] = pub.publish(cleaning.clean_panel(parsed), root, "clean", fmt)
     clean = pub.read_dataset(spark, f"{root}/clean", fmt, CLEAN_DDL)
 
     both = both_metrics(clean).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         incidence = both.select("location", "date", "daily_incidence", "incidence_7d")
         growth = both.select("location", "date", "cases_7d", "cases_7d_prev", "growth_factor_7d")
-        pub.publish(incidence, root, "incidence_7d", fmt)
-        pub.publish(growth, root, "growth_factor_7d", fmt)
+        counts["incidence_7d"] = pub.publish(incidence, root, "incidence_7d", fmt)
+        counts["growth_factor_7d"] = pub.publish(growth, root, "growth_factor_7d", fmt)
+        counts["latest_summary"] = pub.publish(
+            reporting.latest_summary_from_metrics(both), root, "latest_summary", fmt)
+        if run_checks:
+            log_checks(lambda: quality.input_checks_from_figures(quality.input_check_figures(raw), as_of)
+                       .unionByName(quality.output_checks_from_metrics(both)))
     finally:
         both.unpersist()
     incidence = pub.read_dataset(spark, f"{root}/incidence_7d", fmt, INCIDENCE_DDL)
@@ -69,31 +74,14 @@ def publish_report(spark: SparkSession, raw: DataFrame, members: DataFrame, root
 
     in_set_inc = reporting.filter_to_members(incidence, members)
     in_set_gro = reporting.filter_to_members(growth, members)
-    pub.publish(reporting.pivot_by_location(in_set_inc, "incidence_7d"), root, "compare_incidence", fmt)
-    pub.publish(reporting.pivot_by_location(in_set_gro, "growth_factor_7d"), root, "compare_growth", fmt)
-    pub.publish(reporting.latest_summary(clean, incidence, growth), root, "latest_summary", fmt)
-
-    for name in REPORT_TABLES:
-        counts[name] = _count_published(spark, root, name, fmt)
-
-    if run_checks:
-        record_checks(raw, incidence, growth, as_of)
-
+    counts["compare_incidence"] = pub.publish(
+        reporting.pivot_by_location(in_set_inc, "incidence_7d"), root, "compare_incidence", fmt)
+    counts["compare_growth"] = pub.publish(
+        reporting.pivot_by_location(in_set_gro, "growth_factor_7d"), root, "compare_growth", fmt)
     return spark.createDataFrame([(n, counts[n]) for n in REPORT_TABLES],
                                  "table_name string, n_rows bigint")
 
 
-def _count_published(spark, root, name, fmt):
-    if fmt == "csv":
-        return spark.read.option("header", "true").option("multiLine", "true").csv(f"{root}/{name}").count()
-    return pub.read_dataset(spark, f"{root}/{name}", fmt).count()
-
-
-def record_checks(raw: DataFrame, incidence: DataFrame, growth: DataFrame, as_of=None) -> list:
-    """Run the four checks and log their verdicts; failures never raise."""
-    return log_checks(lambda: quality.quality_checks(raw, incidence, growth, as_of))
-
-
 def log_checks(build) -> list:
     """Collect a long check table (a few rows) and log each figure.
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.sources.csv import WRITE_OPTIONS
 
@@ -31,16 +32,19 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.format(fmt).save(path)
 
 
-def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
+def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> int:
     """Write ``df`` as dataset ``name`` under ``root`` and swap it into place.
 
+    Returns the number of rows written, observed during the write itself.
     Raises if the write or the swap fails; nothing is skipped silently.
     """
     root = root.rstrip("/")
     token = uuid.uuid4().hex[:12]
     staging = f"{root}/_staging/{name}-{token}"
     target = f"{root}/{name}"
-    write_dataset(df, staging, fmt)
+    observed = Observation(f"rows_{name}_{token}")
+    write_dataset(df.observe(observed, F.count(F.lit(1)).alias("n")), staging, fmt)
+    n_rows = int(observed.get.get("n", 0))
     fs, target_path, jvm = _fs(df.sparkSession, target)
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)
     retired = None
@@ -52,7 +56,7 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
         raise OSError(f"could not move the new dataset into {target}")
     if retired is not None:
         fs.delete(retired, True)
-    return target
+    return n_rows
 
 
 def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet", ddl: str | None = None) -> DataFrame:

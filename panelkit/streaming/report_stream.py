@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import quality, reporting
-from panelkit.plans.report import REPORT_TABLES, _count_published, log_checks
+from panelkit.plans.report import REPORT_TABLES, log_checks
 from panelkit.sources import publish as pub
 from panelkit.streaming.feed_stream import StreamTables, input_checks, read_output
 
@@ -31,10 +31,8 @@ def republish(spark: SparkSession, tables: StreamTables, members: DataFrame, rep
             reporting.filter_to_members(growth, members), "growth_factor_7d"),
         "latest_summary": summary,
     }
-    for name in REPORT_TABLES:
-        pub.publish(datasets[name], report_root, name, fmt)
+    counts = [(name, pub.publish(datasets[name], report_root, name, fmt)) for name in REPORT_TABLES]
     if run_checks:
         log_checks(lambda: input_checks(spark, tables, as_of).unionByName(
             quality.output_checks(incidence, growth)))
-    counts = [(n, _count_published(spark, report_root, n, fmt)) for n in REPORT_TABLES]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
