@@ -18,27 +18,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _number_text(c: Column | str) -> Column:
-    """The trimmed text when it is a plain decimal, else empty text.
+def _checked_number(c: Column | str) -> Column:
+    """The double of text that, trimmed, is a plain decimal; null otherwise.
 
-    The pattern is anchored, so the whole trimmed text matches or nothing
-    does; extracting the match references the trimmed text only once.
+    Spark's cast alone would accept 'NaN', 'Infinity' and suffixes such as
+    '12d', so a value must also match the plain-decimal pattern.  The cast
+    is tried first, so tokens that are no number at all skip the pattern.
     """
-    return F.regexp_extract(strip_text(c), NUMBER_PATTERN, 0)
+    text = strip_text(c)
+    value = text.try_cast("double")
+    return F.when(value.isNotNull() & text.rlike(NUMBER_PATTERN), value)
 
 
 def is_number(c: Column | str) -> Column:
-    """True when the text, trimmed, is a plain decimal; false otherwise.
-
-    Spark's cast alone would accept 'NaN', 'Infinity' and suffixes such as
-    '12d', so the pattern is checked first.  A null gives false.
-    """
-    return F.coalesce(_number_text(c) != "", F.lit(False))
+    """True when the text, trimmed, is a plain decimal; false otherwise (and for null)."""
+    return _checked_number(c).isNotNull()
 
 
 def parse_number(c: Column | str) -> Column:
     """Double from text that is a plain decimal after trimming, else null."""
-    return F.nullif(_number_text(c), F.lit("")).cast("double")
+    return _checked_number(c)
 
 
 def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
