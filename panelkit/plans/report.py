@@ -18,7 +18,6 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelkit.operators import cleaning, metrics, quality, reporting
 from panelkit.plans import feed
