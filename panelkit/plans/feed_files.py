@@ -50,22 +50,25 @@ def required_columns_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ff.required_columns_missing(tables.feed_files(spark, data_dir))
 
 
-def report_unusable_feeds(files: DataFrame) -> list[str]:
-    """Log every feed without a usable copy as an error; returns their names.
+def report_unusable_feeds(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Report feeds without a usable copy as an error.
 
-    The list is bounded by the number of feeds, a configuration-sized set.
+    Their number is logged (one aggregate) and the feeds are returned as a
+    table, so nothing of unknown size is collected.
     """
-    bad = [r["feed"] for r in ff.unusable_feeds(files).select("feed").collect()]
-    for feed in bad:
-        log.error("feed %s has no usable candidate copy", feed)
+    bad = ff.unusable_feeds(files, records)
+    n_bad = bad.count()
+    if n_bad:
+        log.error("%d feed(s) have no usable candidate copy; see unusable_feeds()", n_bad)
     return bad
 
 
 def ingest_copies(files: DataFrame, report: bool = True) -> DataFrame:
     """Rows of each feed's chosen copy, conformed to the standard columns."""
+    records = ff.tokenize(files)
     if report:
-        report_unusable_feeds(files)
-    return ff.ingest(files)
+        report_unusable_feeds(files, records)
+    return ff.ingest(files, records)
 
 
 def ingest_from_folder(spark: SparkSession, root: str, manifest: DataFrame,

@@ -50,9 +50,11 @@ def apply_files_batch(batch: DataFrame, batch_id: int, landing_root: str, manife
     copies = (spark.read.parquet(copies_path).where(F.col("bucket").isin(ids))
               .withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
               .select("file_id", "feed", "priority", "path", "body"))
-    for r in ff.unusable_feeds(copies).select("feed").collect():
-        log.error("feed %s has no usable landed copy yet", r["feed"])
-    rows = ff.ingest(copies).withColumn("bucket", feed_bucket(F.col("feed"), buckets))
+    records = ff.tokenize(copies)
+    n_bad = ff.unusable_feeds(copies, records).count()
+    if n_bad:
+        log.error("%d feed(s) have no usable landed copy yet", n_bad)
+    rows = ff.ingest(copies, records).withColumn("bucket", feed_bucket(F.col("feed"), buckets))
     touched = spark.createDataFrame([(i,) for i in ids], "bucket int")
     _replace_partitions(_with_markers(rows, touched), tables.path("feed_rows"), ["bucket"])
 
