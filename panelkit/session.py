@@ -13,7 +13,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session with the settings the jobs are written for.
 
     AQE coalesces small shuffles and splits skewed join partitions at run
-    time; the UI stays off; timestamps are read and written in UTC.
+    time; the UI stays off; timestamps are read and written in UTC; the
+    files of checkpoints no longer referenced are removed.
     """
     spark = (
         SparkSession.builder.master(master)
@@ -26,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
