@@ -19,7 +19,6 @@ from panelkit.functions.text import trim_text
 
 KEY = ("location", "date")
 MEASURES = ("new_cases", "population", "people_vaccinated")
-CLEAN_COLUMNS = ("location", "date", "new_cases", "population", "people_vaccinated")
 CLEAN_SCHEMA = ("location string, date date, new_cases double, "
                 "population double, people_vaccinated double")
 

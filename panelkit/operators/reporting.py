@@ -14,12 +14,6 @@ SUMMARY_COLUMNS = ("location", "last_data_date", "incidence_date", "incidence_7d
                    "growth_date", "growth_factor_7d", "cases_7d", "cases_7d_prev")
 
 
-def set_members(analysis_sets: DataFrame, set_name: str) -> DataFrame:
-    """The distinct member texts of one analysis set, exactly as configured."""
-    return (analysis_sets.where(F.col("set_name") == F.lit(set_name))
-            .select("location").distinct())
-
-
 def filter_to_members(df: DataFrame, members: DataFrame, key: str = "location") -> DataFrame:
     """Rows whose key equals a member text character for character.
 

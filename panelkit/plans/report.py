@@ -33,8 +33,6 @@ CLEAN_DDL = cleaning.CLEAN_SCHEMA
 INCIDENCE_DDL = "location string, date date, daily_incidence double, incidence_7d double"
 GROWTH_DDL = ("location string, date date, cases_7d double, cases_7d_prev double, "
               "growth_factor_7d double")
-SUMMARY_DDL = ("location string, last_data_date date, incidence_date date, incidence_7d double, "
-               "growth_date date, growth_factor_7d double, cases_7d double, cases_7d_prev double")
 
 
 def both_metrics(clean: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ def test_rejects_reasons_and_law(spark):
     rejects = {r["seq"]: r["reason"] for r in cleaning.clean_rejects(parsed).collect()}
     assert rejects == {2: "duplicate", 3: "bad_new_cases", 4: "duplicate", 5: "bad_date",
                        7: "bad_population", 10: "no_location", 11: "no_location"}
+    assert set(rejects.values()) <= set(cleaning.REJECT_REASONS)
     kept = cleaning.first_rows(parsed).where(F.col("new_cases").isNotNull() & F.col("population").isNotNull())
     assert kept.count() + len(rejects) == len(dirty_rows())
 
