@@ -57,7 +57,7 @@ def set_members(spark: SparkSession, data_dir: str, set_name: str | None = None)
     return chosen.select("location").distinct()
 
 
-# DuckDB fragments for the reference statements: the same trimming, date and
+# DuckDB fragments for the restating statements: the same trimming, date and
 # number rules as the Spark expressions, over the stored daily_feed table.
 def _sql_trim(x: str) -> str:
     return f"regexp_replace({x}, '{TRIM_PATTERN}', '', 'g')"

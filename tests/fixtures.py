@@ -44,13 +44,13 @@ def flat_rows(n=15, cases="10", population="100000", start=dt.date(2021, 3, 1),
 
 
 def summary_rows():
-    """Two locations, 14 daily rows each up to 2025-08-10 (the published summary's case)."""
+    """Two locations with made-up counts, 14 daily rows each up to 2025-08-10."""
     rows, seq = [], 1000
     for i in range(14):
         day = dt.date(2025, 7, 28) + dt.timedelta(days=i)
-        rows.append(feed_row(seq, "Ecuador", day.isoformat(), "0", "18000000"))
+        rows.append(feed_row(seq, "Lowland", day.isoformat(), "0", "18000000"))
         seq += 1
         cases = {dt.date(2025, 8, 3): "10", dt.date(2025, 8, 10): "8"}.get(day, "0")
-        rows.append(feed_row(seq, "Peru", day.isoformat(), cases, "34000000"))
+        rows.append(feed_row(seq, "Highland", day.isoformat(), cases, "34000000"))
         seq += 1
     return rows

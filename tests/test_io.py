@@ -60,17 +60,17 @@ def test_report_publishes_six_tables(spark):
     raw = conform_columns(spark.createDataFrame(summary_rows(), FEED_DDL), append_missing=False)
     root = fresh_dir(spark, "report-test")
     manifest = {r["table_name"]: r["n_rows"] for r in
-                publish_report(spark, raw, _members(spark, ["Peru", "Ecuador"]), root).collect()}
+                publish_report(spark, raw, _members(spark, ["Highland", "Lowland"]), root).collect()}
     assert manifest == {"clean": 28, "incidence_7d": 28, "growth_factor_7d": 28,
                         "compare_incidence": 14, "compare_growth": 1, "latest_summary": 2}
-    assert spark.read.parquet(f"{root}/compare_growth").columns == ["date", "Peru"]
+    assert spark.read.parquet(f"{root}/compare_growth").columns == ["date", "Highland"]
 
 
 def test_report_on_empty_input_publishes_empty_tables(spark):
     raw = conform_columns(spark.createDataFrame([], FEED_DDL), append_missing=False)
     root = fresh_dir(spark, "report-empty")
     manifest = {r["table_name"]: r["n_rows"] for r in
-                publish_report(spark, raw, _members(spark, ["Peru"]), root, run_checks=True).collect()}
+                publish_report(spark, raw, _members(spark, ["Highland"]), root, run_checks=True).collect()}
     assert set(manifest) == {"clean", "incidence_7d", "growth_factor_7d", "compare_incidence",
                              "compare_growth", "latest_summary"}
     assert all(v == 0 for v in manifest.values())

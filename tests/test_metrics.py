@@ -64,23 +64,23 @@ def test_locations_do_not_affect_each_other(spark):
         map(tuple, alone.collect()))
 
 
-def test_latest_summary_reproduces_the_published_one(spark):
+def test_latest_summary_of_two_locations(spark):
     clean = _clean(spark, summary_rows())
     summary = reporting.latest_summary(clean, metrics.incidence_7d(clean), metrics.growth_factor_7d(clean))
     got = {r["location"]: r for r in summary.collect()}
     day = dt.date(2025, 8, 10)
-    ec, pe = got["Ecuador"], got["Peru"]
-    assert (ec["last_data_date"], ec["incidence_date"], ec["growth_date"]) == (day, day, day)
-    assert (ec["incidence_7d"], ec["growth_factor_7d"], ec["cases_7d"], ec["cases_7d_prev"]) == (
+    lo, hi = got["Lowland"], got["Highland"]
+    assert (lo["last_data_date"], lo["incidence_date"], lo["growth_date"]) == (day, day, day)
+    assert (lo["incidence_7d"], lo["growth_factor_7d"], lo["cases_7d"], lo["cases_7d_prev"]) == (
         0.0, None, 0.0, 0.0)
-    assert (pe["incidence_7d"], pe["growth_factor_7d"], pe["cases_7d"], pe["cases_7d_prev"]) == (
+    assert (hi["incidence_7d"], hi["growth_factor_7d"], hi["cases_7d"], hi["cases_7d_prev"]) == (
         0.003, 0.8, 8.0, 10.0)
 
 
 def test_compare_growth_drops_empty_dates_and_locations(spark):
     clean = _clean(spark, summary_rows())
     wide = reporting.pivot_by_location(metrics.growth_factor_7d(clean), "growth_factor_7d")
-    assert wide.columns == ["date", "Peru"]
+    assert wide.columns == ["date", "Highland"]
     assert [tuple(r) for r in wide.collect()] == [(dt.date(2025, 8, 10), 0.8)]
 
 
@@ -88,10 +88,10 @@ def test_compare_incidence_is_rounded_and_sorted(spark):
     clean = _clean(spark, summary_rows())
     wide = reporting.pivot_by_location(metrics.incidence_7d(clean), "incidence_7d")
     rows = wide.collect()
-    assert wide.columns == ["date", "Ecuador", "Peru"]
+    assert wide.columns == ["date", "Highland", "Lowland"]
     assert [r["date"] for r in rows] == sorted(r["date"] for r in rows)
     assert len(rows) == 14
-    assert rows[-1]["Peru"] == 0.003
+    assert rows[-1]["Highland"] == 0.003
 
 
 def test_empty_panel_gives_empty_reports(spark):

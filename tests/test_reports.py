@@ -1,4 +1,4 @@
-"""Jobs without a reference statement, checked against brute-force answers."""
+"""Jobs without a DuckDB statement, checked against brute-force answers."""
 
 import math
 import os
