@@ -139,6 +139,7 @@ def set_coverage(analysis_sets: DataFrame, clean: DataFrame) -> DataFrame:
 
 def first_locations(parsed: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` distinct present locations in code-point order."""
+    # The ranking window runs over the ``n`` rows left by the top-n only.
     return (parsed.where(F.col("location").isNotNull()).select("location").distinct()
             .orderBy("location").limit(n)
             .withColumn("rank", F.row_number().over(Window.orderBy("location")).cast("int"))
