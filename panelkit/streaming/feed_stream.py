@@ -56,6 +56,16 @@ KEY = ["location", "date"]
 VALUES = ("new_cases", "population", "people_vaccinated")
 STATE_DDL = ("location string, date date, first_seq bigint, new_cases double, population double, "
              "people_vaccinated double, set_by bigint, prev_first_seq bigint, bucket int")
+EVENTS_DDL = "seq bigint, location string, date date, reason string, bucket int, batch_id bigint"
+# Output tables as stored: their columns, the bucket and the marker flag.
+OUTPUT_DDL = {
+    "clean": "location string, date date, new_cases double, population double, people_vaccinated double",
+    "incidence_7d": "location string, date date, daily_incidence double, incidence_7d double",
+    "growth_factor_7d": ("location string, date date, cases_7d double, cases_7d_prev double, "
+                         "growth_factor_7d double"),
+    "latest_summary": ("location string, last_data_date date, incidence_date date, incidence_7d double, "
+                       "growth_date date, growth_factor_7d double, cases_7d double, cases_7d_prev double"),
+}
 
 
 def location_bucket(location, buckets: int = BUCKETS):
@@ -118,6 +128,13 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A stored table read with its declared schema; empty if nothing is stored yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(path)
+
+
 def merge_state(old: DataFrame, incoming: DataFrame, batch_id: int) -> DataFrame:
     """New state rows for the keys of ``old`` and ``incoming``, plus the seq
     each key's batch displaced (``displaced``, null if none).
@@ -203,8 +220,7 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables,
         ids = [r["bucket"] for r in parsed.select("bucket").distinct().collect()]
         if not ids:
             return
-        old = (spark.read.parquet(tables.state).where(F.col("bucket").isin(ids))
-               if _exists(spark, tables.state) else spark.createDataFrame([], STATE_DDL))
+        old = _read(spark, tables.state, STATE_DDL).where(F.col("bucket").isin(ids))
         merged = merge_state(old, incoming, bid)
         merged.withColumn("bucket", location_bucket(F.col("location"), buckets)) \
             .write.mode("overwrite").parquet(staging)
@@ -233,7 +249,7 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables,
 def read_rejects(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Quarantined rows so far: one row per seq, 'duplicate' overriding an
     earlier reason of a row later displaced."""
-    events = spark.read.parquet(tables.events)
+    events = _read(spark, tables.events, EVENTS_DDL)
     rank = F.when(F.col("reason") == "duplicate", 1).otherwise(0)
     return (events.groupBy("seq").agg(F.max_by(F.struct("location", "date", "reason"), rank).alias("e"))
             .select("seq", "e.location", "e.date", "e.reason"))
@@ -243,12 +259,16 @@ def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFra
     """An output table as of the last completed batch, without bookkeeping columns."""
     if name == "rejects":
         return read_rejects(spark, tables)
-    return spark.read.parquet(tables.path(name)).where(~F.col(MARKER)).drop(MARKER, "bucket")
+    ddl = f"{OUTPUT_DDL[name]}, bucket int, {MARKER} boolean"
+    return _read(spark, tables.path(name), ddl).where(~F.col(MARKER)).drop(MARKER, "bucket")
 
 
 def input_checks(spark: SparkSession, tables: StreamTables, as_of=None) -> DataFrame:
     """The two input checks over every row received so far."""
-    return quality.input_checks_from_figures(spark.read.parquet(tables.check_figures), as_of)
+    figures = _read(spark, tables.check_figures,
+                    "total_rows bigint, null_location bigint, null_date bigint, null_population bigint, "
+                    "rows_used bigint, max_date date, batch_id bigint")
+    return quality.input_checks_from_figures(figures, as_of)
 
 
 def start_feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType,

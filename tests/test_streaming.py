@@ -109,3 +109,19 @@ def test_merge_equals_full_recompute_and_is_idempotent(spark):
     _same(merge.read_clean(spark, clean_path), want)
     merge.merge_batch(spark, after, state, clean_path)
     _same(merge.read_clean(spark, clean_path), want)
+
+
+def test_batches_without_located_rows_and_no_batches(spark):
+    tables = feed_stream.StreamTables(fresh_dir(spark, "test-edge"))
+    for name in ("clean", "rejects", "incidence_7d", "growth_factor_7d", "latest_summary"):
+        assert feed_stream.read_output(spark, tables, name).count() == 0
+    assert feed_stream.input_checks(spark, tables).count() == 5
+    unlocated = [feed_row(1, None, "2021-01-01", "1", "10"), feed_row(2, "  ", "2021-01-02", "1", "10")]
+    batch = conform_columns(spark.createDataFrame(unlocated, FEED_DDL), append_missing=False)
+    feed_stream.apply_batch(batch, 0, tables)
+    assert feed_stream.read_output(spark, tables, "clean").count() == 0
+    assert sorted(r["reason"] for r in feed_stream.read_output(spark, tables, "rejects").collect()) == [
+        "no_location", "no_location"]
+    later = conform_columns(spark.createDataFrame(_arrivals()[0], FEED_DDL), append_missing=False)
+    feed_stream.apply_batch(later, 1, tables)
+    _same(feed_stream.read_output(spark, tables, "clean"), _batch_outputs(spark, _arrivals()[0])["clean"])
