@@ -28,6 +28,9 @@ from panelkit.streaming.feed_stream import (
 )
 
 STATE_COLUMNS = ("location", "date", "first_seq", "new_cases", "population", "people_vaccinated")
+STATE_DDL = ("location string, date date, first_seq bigint, new_cases double, population double, "
+             "people_vaccinated double, bucket int")
+CLEAN_DDL = f"{cleaning.CLEAN_SCHEMA}, bucket int, {MARKER} boolean"
 
 
 def first_row_state(parsed: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -45,7 +48,7 @@ def write_store(spark: SparkSession, raw: DataFrame, state_path: str, clean_path
     """Create the store and clean table from conformed raw rows."""
     state = first_row_state(cleaning.parse_feed(raw), buckets)
     state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(state_path)
-    clean = (_clean_from_state(spark.read.parquet(state_path))
+    clean = (_clean_from_state(spark.read.schema(STATE_DDL).parquet(state_path))
              .withColumn("bucket", location_bucket(F.col("location"), buckets))
              .withColumn(MARKER, F.lit(False)))
     clean.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(clean_path)
@@ -62,7 +65,7 @@ def merge_batch(spark: SparkSession, batch_raw: DataFrame, state_path: str, clea
         ids = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         if not ids:
             return
-        stored = spark.read.parquet(state_path).where(F.col("bucket").isin(ids))
+        stored = spark.read.schema(STATE_DDL).parquet(state_path).where(F.col("bucket").isin(ids))
         combined = (stored.unionByName(incoming)
                     .groupBy("location", "date").agg(
                         F.min("first_seq").alias("first_seq"),
@@ -93,4 +96,4 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """The stored clean table without bookkeeping columns."""
-    return spark.read.parquet(clean_path).where(~F.col(MARKER)).drop(MARKER, "bucket")
+    return spark.read.schema(CLEAN_DDL).parquet(clean_path).where(~F.col(MARKER)).drop(MARKER, "bucket")

@@ -125,3 +125,10 @@ def test_batches_without_located_rows_and_no_batches(spark):
     later = conform_columns(spark.createDataFrame(_arrivals()[0], FEED_DDL), append_missing=False)
     feed_stream.apply_batch(later, 1, tables)
     _same(feed_stream.read_output(spark, tables, "clean"), _batch_outputs(spark, _arrivals()[0])["clean"])
+
+
+def test_merge_with_an_empty_store_or_an_empty_batch(spark, sf0001):
+    from panelkit.plans import feed, incremental
+    want = feed.clean_panel(spark, sf0001)
+    for cutoff in ("1990-01-01 00:00:00", "2099-01-01 00:00:00"):
+        _same(incremental.merge_clean_panel(spark, sf0001, cutoff=cutoff), want)
