@@ -115,6 +115,13 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEAN_PANEL_SQL = f"{_CLEAN_PRELUDE} SELECT * FROM clean"
 
+# The stored feed with country renamed to location, values untouched.
+INGEST_DAILY_FEED_SQL = (
+    "SELECT seq, source_file, ingested_at, country AS location, code, continent, date, population, "
+    "new_cases, total_cases, new_deaths, total_deaths, people_vaccinated, people_fully_vaccinated, "
+    "total_vaccinations FROM daily_feed"
+)
+
 
 def clean_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that the clean panel does not keep, with its reason."""
