@@ -40,3 +40,25 @@ def test_metrics_window_is_partitioned_by_location(spark, data):
     plan = _plan(feed.incidence_7d(spark, data))
     assert "Window" in plan and "hashpartitioning(location" in plan
     assert "SinglePartition" not in plan
+
+
+def _exchanges(plan):
+    return [line for line in plan.split("\n") if "Exchange" in line and "Broadcast" not in line]
+
+
+def test_both_metrics_of_a_stored_panel_take_one_shuffle(spark, data):
+    from panelkit.operators import metrics
+    from panelkit.session import fresh_dir
+    path = fresh_dir(spark, "plan-panel")
+    feed.clean_panel(spark, data).write.parquet(path)
+    plan = _plan(metrics.panel_metrics(spark.read.parquet(path)))
+    assert len(_exchanges(plan)) == 1 and "hashpartitioning(location" in plan
+
+
+def test_cleaning_then_metrics_shuffles_the_deduplicated_rows(spark, data):
+    # Dedup combines repeats per (location, date) before its shuffle; only the
+    # deduplicated panel is then shuffled by location for the windows.
+    plan = _plan(feed.incidence_7d(spark, data))
+    exchanges = _exchanges(plan)
+    assert len(exchanges) == 2
+    assert any("hashpartitioning(location#" in e and "date#" in e for e in exchanges)
