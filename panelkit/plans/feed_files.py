@@ -85,7 +85,13 @@ def clean_loaded_rows(rows: DataFrame) -> DataFrame:
     decimal numbers, first row in source order per (location, date) across
     feeds, incomplete kept rows dropped.
     """
-    ordered = rows.withColumn("seq", F.struct("file_id", "record_no"))
+    # One exact number for (file_id, record_no) order: a record number stays far
+    # below 10^12 (a file is one text value), and 38 digits hold any bigint
+    # file id times 10^12.  A number, unlike a struct, keeps the dedup a hash
+    # aggregate.
+    scale = F.lit(10 ** 12).cast("decimal(38,0)")
+    order = F.col("file_id").cast("decimal(38,0)") * scale + F.col("record_no").cast("decimal(38,0)")
+    ordered = rows.withColumn("seq", order.cast("decimal(38,0)"))
     return cleaning.clean_panel(cleaning.parse_feed(ordered))
 
 
