@@ -145,24 +145,37 @@ def check_ratio_sanity(growth: DataFrame, extreme_above: float = 10.0) -> DataFr
                       "rows_checked", "non_finite", "non_positive", "extreme")
 
 
-def input_check_figures(raw: DataFrame) -> DataFrame:
-    """One row of additive figures for the input checks of a set of raw rows.
+def input_check_exprs(raw: DataFrame) -> list:
+    """Aggregate expressions of the input-check figures of raw rows.
 
-    Figures of separate deliveries combine (sums and a maximum) into the
-    figures of all of them, so the checks over everything received need no
-    pass over the history.
+    They can run as their own aggregate, or be observed while another job
+    scans the same rows (``DataFrame.observe``), which saves a scan.
     """
     present = [c for c in SIGNAL_COLUMNS if c in raw.columns]
     used = signal_count(raw) > 0 if present else F.lit(True)
     day = parse_date("date")
-    return raw.agg(
+    return [
         F.count(F.lit(1)).alias("total_rows"),
         F.count(F.when(F.col("location").isNull(), 1)).alias("null_location"),
         F.count(F.when(day.isNull(), 1)).alias("null_date"),
         F.count(F.when(~is_number("population"), 1)).alias("null_population"),
         F.count(F.when(used, 1)).alias("rows_used"),
         F.max(F.when(used, day)).alias("max_date"),
-    )
+    ]
+
+
+FIGURES_DDL = ("total_rows bigint, null_location bigint, null_date bigint, null_population bigint, "
+               "rows_used bigint, max_date date")
+
+
+def input_check_figures(raw: DataFrame) -> DataFrame:
+    """One row of additive figures for the input checks of a set of raw rows.
+
+    Figures of separate deliveries combine (sums and a maximum) into the
+    figures of all of them, so the checks over everything received need no
+    pass over the history.
+    """
+    return raw.agg(*input_check_exprs(raw))
 
 
 def input_checks_from_figures(figures: DataFrame, as_of=None, tolerance_days: int = 1,

@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from panelkit.operators import cleaning, metrics, quality, reporting
 from panelkit.plans import feed
@@ -47,9 +47,11 @@ def publish_report(spark: SparkSession, raw: DataFrame, members: DataFrame, root
     ``members`` holds the location texts of the analysis set to compare.
     Returns the manifest (table_name, n_rows).
     """
-    parsed = cleaning.parse_feed(raw)
     counts = {}
-
+    # The input-check figures are observed while the clean table is built, so
+    # the raw feed is scanned once for both.
+    figures = Observation("input_check_figures")
+    parsed = cleaning.parse_feed(raw.observe(figures, *quality.input_check_exprs(raw)))
     counts["clean"] = pub.publish(cleaning.clean_panel(parsed), root, "clean", fmt)
     clean = pub.read_dataset(spark, f"{root}/clean", fmt, CLEAN_DDL)
 
@@ -62,7 +64,8 @@ def publish_report(spark: SparkSession, raw: DataFrame, members: DataFrame, root
         counts["latest_summary"] = pub.publish(
             reporting.latest_summary_from_metrics(both), root, "latest_summary", fmt)
         if run_checks:
-            log_checks(lambda: quality.input_checks_from_figures(quality.input_check_figures(raw), as_of)
+            observed = spark.createDataFrame([figures.get], quality.FIGURES_DDL)
+            log_checks(lambda: quality.input_checks_from_figures(observed, as_of)
                        .unionByName(quality.output_checks_from_metrics(both)))
     finally:
         both.unpersist()
