@@ -64,7 +64,7 @@ def publish_report(spark: SparkSession, raw: DataFrame, members: DataFrame, root
         counts["latest_summary"] = pub.publish(
             reporting.latest_summary_from_metrics(both), root, "latest_summary", fmt)
         if run_checks:
-            observed = spark.createDataFrame([figures.get], quality.FIGURES_DDL)
+            observed = _observed_figures(spark, figures, raw)
             log_checks(lambda: quality.input_checks_from_figures(observed, as_of)
                        .unionByName(quality.output_checks_from_metrics(both)))
     finally:
@@ -82,6 +82,18 @@ def publish_report(spark: SparkSession, raw: DataFrame, members: DataFrame, root
                                  "table_name string, n_rows bigint")
 
 
+def _observed_figures(spark: SparkSession, figures: Observation, raw: DataFrame) -> DataFrame:
+    """The figures observed during the clean write, or their own aggregate
+    when nothing was observed (an empty input is planned without a scan)."""
+    try:
+        got = figures.get
+    except Exception:
+        got = None
+    if got:
+        return spark.createDataFrame([got], quality.FIGURES_DDL)
+    return quality.input_check_figures(raw)
+
+
 def log_checks(build) -> list:
     """Collect a long check table (a few rows) and log each figure.
 
