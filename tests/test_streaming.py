@@ -132,3 +132,38 @@ def test_merge_with_an_empty_store_or_an_empty_batch(spark, sf0001):
     want = feed.clean_panel(spark, sf0001)
     for cutoff in ("1990-01-01 00:00:00", "2099-01-01 00:00:00"):
         _same(incremental.merge_clean_panel(spark, sf0001, cutoff=cutoff), want)
+
+
+def test_file_stream_switches_to_a_better_copy(spark):
+    import os
+
+    from panelkit.streaming import feed_files_stream as fstream
+
+    def body(value):
+        # Made-up feed copy; filler records keep it above the size cut.
+        text = "location,date,population,new_cases\n"
+        for day in range(1, 29):
+            text += f"A,2021-02-{day:02d},1000,{value}\n"
+        while len(text.encode()) <= 1100:
+            text += f"A,2021-03-01,1000,{value}\n"
+        return text
+
+    manifest = spark.createDataFrame(
+        [(1, "feed-x", 1, "landing/feed-x/candidate_1.csv"), (2, "feed-x", 2, "landing/feed-x/candidate_2.csv")],
+        "file_id long, feed string, priority int, path string")
+    landing = fresh_dir(spark, "test-copies").removeprefix("file:")
+    tables = feed_stream.StreamTables(fresh_dir(spark, "test-copies-stream"))
+
+    def land(priority, value):
+        full = os.path.join(landing, f"landing/feed-x/candidate_{priority}.csv")
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8") as fh:
+            fh.write(body(value))
+        fstream.start_files_stream(spark, landing, manifest, tables).awaitTermination()
+
+    land(2, "7")
+    rows = fstream.read_feed_rows(spark, tables).collect()
+    assert {r["file_id"] for r in rows} == {2} and {r["new_cases"] for r in rows} == {"7"}
+    land(1, "9")
+    rows = fstream.read_feed_rows(spark, tables).collect()
+    assert {r["file_id"] for r in rows} == {1} and {r["new_cases"] for r in rows} == {"9"}
