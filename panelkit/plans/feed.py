@@ -330,12 +330,26 @@ def compare_incidence(spark: SparkSession, data_dir: str, set_name: str | None =
     return reporting.pivot_by_location(inc, "incidence_7d")
 
 
+def _compare_sql(metric_cte: str, value: str) -> str:
+    return (
+        f"{_CLEAN_PRELUDE}, {metric_cte}, {_FIRST_SET_SQL}, "
+        f"v AS (SELECT date, location, round_even({value} * 1000, 0) / 1000 AS val FROM "
+        f"{'incidence' if value == 'incidence_7d' else 'growth'} WHERE {value} IS NOT NULL "
+        "AND location IN (SELECT location FROM members)) "
+        "PIVOT v ON location USING first(val) GROUP BY date ORDER BY date"
+    )
+
+
 def compare_growth(spark: SparkSession, data_dir: str, set_name: str | None = None) -> DataFrame:
     """Growth factor of one analysis set side by side, one row per date."""
     gro = metrics.growth_factor_7d(_set_panel(spark, data_dir, set_name))
     return reporting.pivot_by_location(gro, "growth_factor_7d")
 
 
+COMPARE_INCIDENCE_SQL = _compare_sql(_INCIDENCE_SQL, "incidence_7d")
+COMPARE_GROWTH_SQL = _compare_sql(_GROWTH_SQL, "growth_factor_7d")
+
+
 def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location: last date and latest incidence and growth values."""
     return reporting.latest_summary_from_metrics(metrics.panel_metrics(clean_feed(spark, data_dir)))
@@ -411,6 +425,14 @@ def empty_set_diagnostics(spark: SparkSession, data_dir: str, set_name: str | No
     return listing.where(~matched.exists())
 
 
+EMPTY_SET_DIAGNOSTICS_SQL = (
+    f"{_CLEAN_PRELUDE}, {_FIRST_SET_SQL}, "
+    "names AS (SELECT DISTINCT location FROM parsed WHERE location IS NOT NULL) "
+    "SELECT CAST(row_number() OVER (ORDER BY location) AS INTEGER) AS rank, location FROM names "
+    "WHERE NOT EXISTS (SELECT 1 FROM clean WHERE location IN (SELECT location FROM members)) "
+    "ORDER BY location LIMIT 20"
+)
+
 # --------------------------------------------------------------------------
 # Checks
 # --------------------------------------------------------------------------
