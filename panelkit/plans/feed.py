@@ -721,3 +721,10 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_new_cases_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of daily cases per location."""
     return profiling.approx_quantiles(clean_feed(spark, data_dir))
+
+
+# Statement fragments shared with the report job's statement.
+CLEAN_PRELUDE_SQL = _CLEAN_PRELUDE
+INCIDENCE_CTE_SQL = _INCIDENCE_SQL
+GROWTH_CTE_SQL = _GROWTH_SQL
+FIRST_SET_CTE_SQL = _FIRST_SET_SQL

@@ -35,6 +35,21 @@ GROWTH_DDL = ("location string, date date, cases_7d double, cases_7d_prev double
               "growth_factor_7d double")
 
 
+# The manifest of a report over the set with the smallest id: each published
+# table with its row count.
+REPORT_MANIFEST_SQL = (
+    f"{feed.CLEAN_PRELUDE_SQL}, {feed.INCIDENCE_CTE_SQL}, {feed.GROWTH_CTE_SQL}, {feed.FIRST_SET_CTE_SQL} "
+    "SELECT 'clean' AS table_name, count(*) AS n_rows FROM clean "
+    "UNION ALL SELECT 'incidence_7d', count(*) FROM incidence "
+    "UNION ALL SELECT 'growth_factor_7d', count(*) FROM growth "
+    "UNION ALL SELECT 'compare_incidence', count(DISTINCT date) FROM incidence "
+    "WHERE incidence_7d IS NOT NULL AND location IN (SELECT location FROM members) "
+    "UNION ALL SELECT 'compare_growth', count(DISTINCT date) FROM growth "
+    "WHERE growth_factor_7d IS NOT NULL AND location IN (SELECT location FROM members) "
+    "UNION ALL SELECT 'latest_summary', count(DISTINCT location) FROM clean"
+)
+
+
 def both_metrics(clean: DataFrame) -> DataFrame:
     """Incidence and growth columns side by side, from one window pass."""
     return metrics.panel_metrics(clean)
