@@ -62,3 +62,25 @@ def test_cleaning_then_metrics_shuffles_the_deduplicated_rows(spark, data):
     exchanges = _exchanges(plan)
     assert len(exchanges) == 2
     assert any("hashpartitioning(location#" in e and "date#" in e for e in exchanges)
+
+
+def test_incremental_state_reads_only_touched_buckets(spark, data):
+    from pyspark.sql import functions as F
+
+    from panelkit.session import fresh_dir
+    from panelkit.streaming import feed_stream
+
+    tables = feed_stream.StreamTables(fresh_dir(spark, "plan-state"))
+    feed_stream.apply_batch(feed.raw_feed(spark, data), 0, tables, outputs=("clean",))
+    read = feed_stream._read(spark, tables.state, feed_stream.STATE_DDL).where(F.col("bucket").isin([3, 5]))
+    scan = read._jdf.queryExecution().executedPlan().collectLeaves().head()
+    filters = scan.partitionFilters().toString()
+    assert "bucket" in filters and "3" in filters and "5" in filters
+
+
+def test_cutoff_filter_reaches_the_scan(spark, data):
+    from pyspark.sql import functions as F
+
+    cut = F.lit("2023-01-01 00:00:00").cast("timestamp")
+    plan = _plan(feed.raw_feed(spark, data).where(F.col("ingested_at") < cut))
+    assert "PushedFilters: [IsNotNull(ingested_at), LessThan(ingested_at" in plan
