@@ -25,3 +25,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Send a narrow stored table to every task if it has few rows; else leave the join to the optimizer."""
+    return F.broadcast(df) if df.count() <= most_rows else df
