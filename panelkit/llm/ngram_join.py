@@ -31,7 +31,7 @@ from panelkit.llm.components import connected_components
 from panelkit.llm.shingles import Shingler, mix
 from panelkit.llm.tables import materialize, read_table
 
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 BUCKET_SHINGLES = 3_000_000
 MAX_BUCKETS = 1 << 15
 #: A shingle in at least this share of documents is counted apart from the rest; a
@@ -179,7 +179,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _links(sets: DataFrame) -> DataFrame:
     """Links that connect every component of similar sets; not every link inside one."""
     entries = materialize(
-        sets.select("doc_id", "size", "reach", F.posexplode("first").alias("place", "token")), "prefixes")
+        sets.select("doc_id", "size", "reach", F.size("tokens").alias("shared"),
+                    F.posexplode("first").alias("place", "token")), "prefixes")
     leaders = entries.groupBy("token").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
     spokes = (
         entries.join(leaders, "token").filter("doc_id != b")
@@ -188,7 +189,8 @@ def _links(sets: DataFrame) -> DataFrame:
     component = connected_components(found)
 
     placed = entries.join(component, entries.doc_id == component.node, "left").select(
-        "token", "doc_id", "size", (F.col("place") < F.col("reach")).alias("indexed"),
+        "token", "doc_id", "size", (F.col("shared") - F.col("place")).alias("left"),
+        (F.col("place") < F.col("reach")).alias("indexed"),
         F.coalesce("component", "doc_id").alias("component"))
     # Where a shingle's documents lie in several components, only pairs across them are open.
     largest = (
@@ -200,7 +202,9 @@ def _links(sets: DataFrame) -> DataFrame:
         "open-prefixes")
     small = open_entries.filter("indexed").alias("s")
     big = open_entries.alias("g")
-    fits = F.expr("""s.token = g.token and s.component != g.component and 10 * s.size >= 8 * g.size
+    # From their first common shingle on, both sets must have enough members left.
+    fits = F.expr("""s.token = g.token and s.component != g.component
+                     and 180 * least(s.left, g.left) >= 80 * (s.size + g.size)
                      and (s.size < g.size or s.size = g.size and s.doc_id < g.doc_id)""")
     pairs = (
         small.filter("apart").join(big, fits).select(F.col("s.doc_id").alias("a"), F.col("g.doc_id").alias("b"))
