@@ -27,7 +27,7 @@ from panelkit.session import fresh_dir
 CRLF = "\r\n"
 PAGES_PER_ARCHIVE = 2_000
 #: 2020-01-01 00:00:00 UTC, when page 0 counts as captured unless a column says otherwise.
-FIRST_CAPTURE = 1577836800
+FIRST_CAPTURE = 1_577_836_800
 INDEX_SCHEMA = """url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string,
                   record_type string, refers_to long, archive string, record_offset long"""
 _ORDER = ["url_key", "captured_at", "page_id"]
@@ -89,7 +89,7 @@ def write_archives(pages: DataFrame, archive_dir: str, captured_column: str | No
 
 def url_key(url: str) -> str:
     """A URL in sort-friendly form: host labels reversed, no scheme, `www.`, port 80/443 or fragment."""
-    found = re.match(r"(?:[a-z][a-z0-9+.-]*:)?(?://)?([^/?#]*)([^#]*)", url.strip(), re.IGNORECASE)
+    found = re.match(r"(?:(?:[a-z][a-z0-9+.-]*:)?//)?([^/?#]*)([^#]*)", url.strip(), re.IGNORECASE)
     host = re.sub(r"^www\d*\.|:(80|443)$", "", found[1].rpartition("@")[2].lower())
     name, colon, port = host.partition(":")
     return f"{','.join(reversed(name.split('.')))}{colon}{port}){found[2] or '/'}"
