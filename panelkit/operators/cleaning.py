@@ -92,15 +92,15 @@ def clean_rejects(parsed: DataFrame, order: str = "seq") -> DataFrame:
     """Every raw row the clean panel does not keep, with the first reason.
 
     Reasons, in order: no_location, bad_date, duplicate (a smaller seq exists
-    for its key), bad_new_cases, bad_population.  The per-key smallest seq is
-    an aggregate joined back on the key; AQE splits a hot key's partition.
+    for its key), bad_new_cases, bad_population.  Rows are matched with the
+    first row of each key by their unique seq, so no key's rows meet in one task.
     """
-    firsts = keyed_rows(parsed).groupBy(*KEY).agg(F.min(order).alias("_first_seq"))
-    joined = parsed.join(firsts, list(KEY), "left")
+    firsts = keyed_rows(parsed).groupBy(*KEY).agg(F.min(order).alias("_first_seq")).select("_first_seq")
+    joined = parsed.join(firsts, F.col(order) == F.col("_first_seq"), "left")
     reason = (
         F.when(F.col("location").isNull(), "no_location")
         .when(F.col("date").isNull(), "bad_date")
-        .when(F.col(order) != F.col("_first_seq"), "duplicate")
+        .when(F.col("_first_seq").isNull(), "duplicate")
         .when(F.col("new_cases").isNull(), "bad_new_cases")
         .when(F.col("population").isNull(), "bad_population")
     )

@@ -1,7 +1,8 @@
 """Data-quality checks.
 
 Each check is one aggregate that returns a single row with its verdict and
-figures; none of them stops a job.  Input checks look at the raw feed as
+figures; none of them stops a job.  A check whose columns are absent returns its
+verdict and their names in ``missing_columns``.  Input checks look at the raw feed as
 received (untrimmed, with repeats); output checks look at the metrics.
 """
 
@@ -39,6 +40,16 @@ def signal_count(raw: DataFrame, columns=SIGNAL_COLUMNS) -> Column:
     return total
 
 
+def _not_checked(df: DataFrame, check_name: str, columns, passed: bool = False) -> DataFrame | None:
+    """The verdict of a check whose columns are absent, naming them; None if all are there."""
+    absent = [c for c in columns if c not in df.columns]
+    if not absent:
+        return None
+    return df.sparkSession.range(1).select(
+        F.lit(check_name).alias("check_name"), F.lit(passed).alias("passed"),
+        F.array(*map(F.lit, absent)).alias("missing_columns"))
+
+
 def rows_with_signal(raw: DataFrame, order: str = "seq") -> DataFrame:
     """Raw rows carrying at least one readable signal, with how many."""
     return (raw.select(F.col(order).alias("seq"), signal_count(raw).cast("int").alias("n_signals"))
@@ -51,6 +62,8 @@ def check_no_future_dates(raw: DataFrame, as_of=None, tolerance_days: int = 1) -
     With no signal columns at all, every row is used.  No rows passes; rows
     with no parseable date fail.
     """
+    if (absent := _not_checked(raw, "no_future_dates", ["date"])) is not None:
+        return absent
     present = [c for c in SIGNAL_COLUMNS if c in raw.columns]
     used = raw.where(signal_count(raw) > 0) if present else raw
     as_of_c = _as_of_col(as_of)
@@ -70,6 +83,8 @@ def check_no_future_dates(raw: DataFrame, as_of=None, tolerance_days: int = 1) -
 
 def check_key_columns(raw: DataFrame, max_null_population_share: float = 0.10) -> DataFrame:
     """No missing location or date, and few rows without a readable population."""
+    if (absent := _not_checked(raw, "key_columns", ["location", "date", "population"])) is not None:
+        return absent
     agg = raw.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count(F.when(F.col("location").isNull(), 1)).alias("null_location"),
@@ -110,6 +125,8 @@ def violation_sample(incidence: DataFrame, lower: float = 0.0, upper: float = 20
 
 def check_value_range(incidence: DataFrame, lower: float = 0.0, upper: float = 2000.0) -> DataFrame:
     """Every incidence value must be present and within [lower, upper]."""
+    if (absent := _not_checked(incidence, "incidence_range", ["incidence_7d"])) is not None:
+        return absent
     bad = out_of_range(F.col("incidence_7d"), lower, upper).isNotNull()
     agg = incidence.agg(F.count(F.lit(1)).alias("rows_checked"),
                         F.count(F.when(bad, 1)).alias("violations"))
@@ -136,6 +153,8 @@ def growth_factor_flags(growth: DataFrame, extreme_above: float = 10.0) -> DataF
 
 def check_ratio_sanity(growth: DataFrame, extreme_above: float = 10.0) -> DataFrame:
     """Counts of missing, non-positive and extreme growth factors; always passes."""
+    if (absent := _not_checked(growth, "growth_factor_sanity", ["growth_factor_7d"], passed=True)) is not None:
+        return absent
     missing, non_pos, extreme = ratio_flags(F.col("growth_factor_7d"), extreme_above)
     agg = growth.agg(F.count(F.lit(1)).alias("rows_checked"),
                      F.count(F.when(missing, 1)).alias("non_finite"),
@@ -185,20 +204,14 @@ def input_checks_from_figures(figures: DataFrame, as_of=None, tolerance_days: in
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("total_rows", "null_location", "null_date", "null_population", "rows_used")],
         F.max("max_date").alias("max_date"))
-    as_of_c = _as_of_col(as_of)
-    future = total.select(
-        F.lit("no_future_dates").alias("check_name"),
-        ((F.col("rows_used") == 0) | F.coalesce(
-            F.col("max_date") <= F.date_add(as_of_c, tolerance_days), F.lit(False))).alias("passed"),
-        "rows_used")
-    ok = ((F.col("null_location") == 0) & (F.col("null_date") == 0)
-          & (F.col("null_population") <= F.lit(max_null_population_share) * F.col("total_rows")))
-    keys = total.select(F.lit("key_columns").alias("check_name"),
-                        ((F.col("total_rows") == 0) | ok).alias("passed"),
-                        "total_rows", "null_location", "null_date", "null_population")
-    return (_long(future, ["rows_used"])
-            .unionByName(_long(keys, ["total_rows", "null_location", "null_date", "null_population"]))
-            .select("check_name", "metric", "value", "passed"))
+    no_future = (F.col("rows_used") == 0) | F.coalesce(
+        F.col("max_date") <= F.date_add(_as_of_col(as_of), tolerance_days), F.lit(False))
+    keyed = (F.col("total_rows") == 0) | (
+        (F.col("null_location") == 0) & (F.col("null_date") == 0)
+        & (F.col("null_population") <= F.lit(max_null_population_share) * F.col("total_rows")))
+    return _as_rows(total, {
+        "no_future_dates": (no_future, ["rows_used"]),
+        "key_columns": (keyed, ["total_rows", "null_location", "null_date", "null_population"])})
 
 
 def output_checks(incidence: DataFrame, growth: DataFrame) -> DataFrame:
@@ -220,31 +233,20 @@ def output_checks_from_metrics(metrics_df: DataFrame, lower: float = 0.0, upper:
                          F.count(F.when(missing, 1)).alias("non_finite"),
                          F.count(F.when(non_pos, 1)).alias("non_positive"),
                          F.count(F.when(extreme, 1)).alias("extreme"))
-    value_range = agg.select(F.lit("incidence_range").alias("check_name"),
-                             (F.col("violations") == 0).alias("passed"), "rows_checked", "violations")
-    sanity = agg.select(F.lit("growth_factor_sanity").alias("check_name"), F.lit(True).alias("passed"),
-                        "rows_checked", "non_finite", "non_positive", "extreme")
-    return (_long(value_range, ["rows_checked", "violations"])
-            .unionByName(_long(sanity, ["rows_checked", "non_finite", "non_positive", "extreme"]))
-            .select("check_name", "metric", "value", "passed"))
+    return _as_rows(agg, {
+        "incidence_range": (F.col("violations") == 0, ["rows_checked", "violations"]),
+        "growth_factor_sanity": (F.lit(True), ["rows_checked", "non_finite", "non_positive", "extreme"])})
+
+
+def _as_rows(figures: DataFrame, checks: dict[str, tuple[Column, list[str]]]) -> DataFrame:
+    """Turn one row of figures into a row per check and metric, reading it once."""
+    rows = [F.struct(F.lit(name).alias("check_name"), F.lit(metric).alias("metric"),
+                     F.col(metric).cast("bigint").alias("value"), passed.alias("passed"))
+            for name, (passed, metrics) in checks.items() for metric in metrics]
+    return figures.select(F.inline(F.array(*rows)))
 
 
 def _long(check: DataFrame, metrics) -> DataFrame:
     pairs = ", ".join(f"'{m}', CAST({m} AS BIGINT)" for m in metrics)
     return check.selectExpr("check_name", "passed",
                             f"stack({len(metrics)}, {pairs}) AS (metric, value)")
-
-
-def quality_checks(raw: DataFrame, incidence: DataFrame, growth: DataFrame,
-                   as_of=None) -> DataFrame:
-    """All four checks as one long table: check_name, metric, value, passed."""
-    parts = [
-        _long(check_no_future_dates(raw, as_of), ["rows_used"]),
-        _long(check_key_columns(raw), ["total_rows", "null_location", "null_date", "null_population"]),
-        _long(check_value_range(incidence), ["rows_checked", "violations"]),
-        _long(check_ratio_sanity(growth), ["rows_checked", "non_finite", "non_positive", "extreme"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check_name", "metric", "value", "passed")

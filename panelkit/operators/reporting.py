@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.numeric import round_half_even
 from panelkit.functions.text import trim_text
-from panelkit.session import shared_dir
+from panelkit.session import case_sensitive_names, shared_dir
 
 SUMMARY_COLUMNS = ("location", "last_data_date", "incidence_date", "incidence_7d",
                    "growth_date", "growth_factor_7d", "cases_7d", "cases_7d_prev")
@@ -32,19 +32,25 @@ def pivot_by_location(metric: DataFrame, value_col: str, digits: int = 3) -> Dat
     the cell aggregate only picks that row's value.  The column set depends
     on the data: Spark finds the distinct locations in a small job first, and
     the width is capped by ``spark.sql.pivotMaxValues``; compare a chosen set
-    of locations, and use the long tables for everything.
+    of locations, and use the long tables for everything.  A table without
+    the value column gives an empty table with only ``date``.  Write a result
+    whose locations differ only by case with ``publish``, or with
+    ``spark.sql.caseSensitive`` on.
     """
-    values = metric.where(F.col(value_col).isNotNull()).select("date", "location", value_col)
+    if value_col not in metric.columns:
+        return metric.select("date").limit(0)
+    values = metric.where(F.col(value_col).isNotNull()).select(
+        "date", "location", round_half_even(value_col, digits).alias("value"))
     # The pivot needs the distinct locations before it can plan; the long
     # values are materialised once so that this job and the pivot itself do
     # not both recompute the metric.  They are the rows of a chosen set.
     shared_dir(metric.sparkSession)
     values = values.checkpoint(eager=True)
-    wide = values.groupBy("date").pivot("location").agg(F.first(value_col))
-    rounded = [F.col("date")] + [
-        round_half_even(F.col(f"`{c}`"), digits).alias(c) for c in wide.columns if c != "date"
-    ]
-    return wide.select(*rounded).orderBy("date")
+    # Locations become column names: from here on columns are found by place only.
+    with case_sensitive_names(metric.sparkSession):
+        wide = values.groupBy("date").pivot("location").agg(F.first("value"))
+        places = [f"column_{k}" for k in range(len(wide.columns))]
+        return wide.toDF(*places).orderBy(places[0]).toDF(*wide.columns)
 
 
 def last_dates(clean: DataFrame) -> DataFrame:
@@ -63,25 +69,6 @@ def latest_rows(df: DataFrame, cols) -> DataFrame:
         F.max("date").alias("date"), *[F.max_by(c, "date").alias(c) for c in cols])
 
 
-def latest_summary(clean: DataFrame, incidence: DataFrame, growth: DataFrame,
-                   digits: int = 3) -> DataFrame:
-    """Last data date and the latest incidence and growth rows per location.
-
-    The incidence and growth factor are rounded; the case sums are not.
-    Missing metric rows give nulls through left joins.
-    """
-    inc = (latest_rows(incidence, ["incidence_7d"])
-           .withColumnRenamed("date", "incidence_date"))
-    gro = (latest_rows(growth, ["growth_factor_7d", "cases_7d", "cases_7d_prev"])
-           .withColumnRenamed("date", "growth_date"))
-    out = (last_dates(clean)
-           .join(inc, "location", "left")
-           .join(gro, "location", "left")
-           .withColumn("incidence_7d", round_half_even("incidence_7d", digits))
-           .withColumn("growth_factor_7d", round_half_even("growth_factor_7d", digits)))
-    return out.select(*SUMMARY_COLUMNS)
-
-
 def latest_summary_from_metrics(metrics_df: DataFrame, digits: int = 3) -> DataFrame:
     """The latest summary from one table holding both metrics for every
     clean row (see ``metrics.panel_metrics``): a single per-location

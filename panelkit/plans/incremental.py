@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.plans import feed
 from panelkit.session import fresh_dir
-from panelkit.streaming import merge
+from panelkit.streaming import feed_stream
 
 
 def merge_clean_panel(spark: SparkSession, data_dir: str, cutoff=None,
@@ -25,8 +25,7 @@ def merge_clean_panel(spark: SparkSession, data_dir: str, cutoff=None,
         else:
             cutoff = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
     cut = F.lit(cutoff).cast("timestamp")
-    root = store_root or fresh_dir(spark, "clean-store")
-    state_path, clean_path = f"{root}/state", f"{root}/clean"
-    merge.write_store(spark, raw.where(F.col("ingested_at") < cut), state_path, clean_path)
-    merge.merge_batch(spark, raw.where(F.col("ingested_at") >= cut), state_path, clean_path)
-    return merge.read_clean(spark, clean_path)
+    store = feed_stream.StreamTables(store_root or fresh_dir(spark, "clean-store"))
+    for batch_id, received in enumerate((F.col("ingested_at") < cut, F.col("ingested_at") >= cut)):
+        feed_stream.apply_batch(raw.where(received), batch_id, store, outputs=("clean",))
+    return feed_stream.read_output(spark, store, "clean")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import cleaning, metrics, quality, reporting
 from panelkit.plans import feed
@@ -63,11 +63,7 @@ def publish_report(spark: SparkSession, raw: DataFrame, members: DataFrame, root
     Returns the manifest (table_name, n_rows).
     """
     counts = {}
-    # The input-check figures are observed while the clean table is built, so
-    # the raw feed is scanned once for both.
-    figures = Observation("input_check_figures")
-    parsed = cleaning.parse_feed(raw.observe(figures, *quality.input_check_exprs(raw)))
-    counts["clean"] = pub.publish(cleaning.clean_panel(parsed), root, "clean", fmt)
+    counts["clean"] = pub.publish(cleaning.clean_panel(cleaning.parse_feed(raw)), root, "clean", fmt)
     clean = pub.read_dataset(spark, f"{root}/clean", fmt, CLEAN_DDL)
 
     both = both_metrics(clean).persist(StorageLevel.MEMORY_AND_DISK)
@@ -79,8 +75,7 @@ def publish_report(spark: SparkSession, raw: DataFrame, members: DataFrame, root
         counts["latest_summary"] = pub.publish(
             reporting.latest_summary_from_metrics(both), root, "latest_summary", fmt)
         if run_checks:
-            observed = _observed_figures(spark, figures, raw)
-            log_checks(lambda: quality.input_checks_from_figures(observed, as_of)
+            log_checks(lambda: quality.input_checks_from_figures(quality.input_check_figures(raw), as_of)
                        .unionByName(quality.output_checks_from_metrics(both)))
     finally:
         both.unpersist()
@@ -97,18 +92,6 @@ def publish_report(spark: SparkSession, raw: DataFrame, members: DataFrame, root
                                  "table_name string, n_rows bigint")
 
 
-def _observed_figures(spark: SparkSession, figures: Observation, raw: DataFrame) -> DataFrame:
-    """The figures observed during the clean write, or their own aggregate
-    when nothing was observed (an empty input is planned without a scan)."""
-    try:
-        got = figures.get
-    except Exception:
-        got = None
-    if got:
-        return spark.createDataFrame([got], quality.FIGURES_DDL)
-    return quality.input_check_figures(raw)
-
-
 def log_checks(build) -> list:
     """Collect a long check table (a few rows) and log each figure.
 
@@ -136,5 +119,3 @@ def report_bundle(spark: SparkSession, data_dir: str, set_name: str | None = Non
     raw = feed.raw_feed(spark, data_dir)
     members = feed.set_members(spark, data_dir, set_name)
     return publish_report(spark, raw, members, root, fmt, as_of)
-
-

@@ -1,66 +1,89 @@
-"""Publishing datasets under an output root, replacing earlier versions.
+"""Publishing datasets under an output root as numbered versions.
 
-A dataset is first written completely to a new staging folder and then moved
-into place with file-system renames, so a reader sees either the old or the
-new dataset, never a half-written one.  Only folders created by the same call
-are ever deleted.
+Each publication is written to a folder of its own.  Spark marks a folder whose
+write has ended, and readers take the newest marked one, so a reader always finds a
+complete dataset, and one that is being read stays.  Old versions are kept; remove
+them when no reader needs them.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.session import case_sensitive_names
 from panelkit.sources.csv import WRITE_OPTIONS
 
+DONE = "_SUCCESS"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Spark's file system for a path, and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, hadoop_path = _file_system(spark, path)
+    return system.exists(hadoop_path)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path as Spark's readers report it, whichever way its scheme was written."""
+    system, hadoop_path = _file_system(spark, path)
+    return system.makeQualified(hadoop_path).toString().rstrip("/")
+
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return hpath.getFileSystem(conf), hpath, jvm
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all versions of a dataset, whole or not, in order."""
+    system, hadoop_path = _file_system(spark, path)
+    if not system.exists(hadoop_path):
+        return []
+    names = [status.getPath().getName() for status in system.listStatus(hadoop_path)]
+    return sorted(int(name.removeprefix("v")) for name in names if name.startswith("v") and name[1:].isdigit())
+
+
+def _version_path(path: str, number: int) -> str:
+    return f"{path.rstrip('/')}/v{number:08d}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version of a dataset."""
+    for number in reversed(_versions(spark, path)):
+        if path_exists(spark, f"{_version_path(path, number)}/{DONE}"):
+            return _version_path(path, number)
+    raise FileNotFoundError(f"no complete version of a dataset in {path}")
 
 
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path`` as Parquet or CSV (with a header), overwriting."""
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer.options(**WRITE_OPTIONS).csv(path)
-    else:
-        writer.format(fmt).save(path)
+    """Write ``df`` to a new folder as Parquet or CSV (with a header)."""
+    with case_sensitive_names(df.sparkSession):
+        if fmt == "csv":
+            df.write.options(**WRITE_OPTIONS).csv(path)
+        else:
+            df.write.format(fmt).save(path)
 
 
 def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> int:
-    """Write ``df`` as dataset ``name`` under ``root`` and swap it into place.
+    """Write ``df`` as the next version of dataset ``name`` and return its number of rows.
 
-    Returns the number of rows written, observed during the write itself.
-    Raises if the write or the swap fails; nothing is skipped silently.
+    Raises if the write fails; readers then keep the version before.
     """
-    root = root.rstrip("/")
-    token = uuid.uuid4().hex[:12]
-    staging = f"{root}/_staging/{name}-{token}"
-    target = f"{root}/{name}"
-    observed = Observation(f"rows_{name}_{token}")
-    write_dataset(df.observe(observed, F.count(F.lit(1)).alias("n")), staging, fmt)
-    n_rows = int(observed.get.get("n", 0))
-    fs, target_path, jvm = _fs(df.sparkSession, target)
-    staging_path = jvm.org.apache.hadoop.fs.Path(staging)
-    retired = None
-    if fs.exists(target_path):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{root}/_staging/{name}-{token}-retired")
-        if not fs.rename(target_path, retired):
-            raise OSError(f"could not retire the earlier dataset at {target}")
-    if not fs.rename(staging_path, target_path):
-        raise OSError(f"could not move the new dataset into {target}")
-    if retired is not None:
-        fs.delete(retired, True)
-    return n_rows
+    path = f"{root.rstrip('/')}/{name}"
+    target = _version_path(path, max(_versions(df.sparkSession, path), default=0) + 1)
+    write_dataset(df, target, fmt)
+    with case_sensitive_names(df.sparkSession):
+        reader = df.sparkSession.read
+        return (reader.schema(df.schema).option("header", True).csv(target) if fmt == "csv"
+                else reader.format(fmt).load(target)).count()
 
 
 def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet", ddl: str | None = None) -> DataFrame:
-    """Read a published dataset back."""
+    """Read the newest complete version of a published dataset.
+
+    Columns whose names differ only by case need ``case_sensitive_names``
+    around the reading and the use of the result.
+    """
+    path = latest_version(spark, path)
     if fmt == "csv":
         from panelkit.sources.csv import read_csv_typed
         return read_csv_typed(spark, path, ddl)

@@ -1,66 +1,48 @@
 """Loading feeds from candidate copies as the copy files land.
 
-Each micro-batch of landed files (a ``binaryFile`` stream over the landing
-folder) is recorded in a ``copies`` table partitioned by feed bucket and batch
-id; a replayed batch overwrites its own partitions.  The feeds in the touched
-buckets are then reloaded from their first usable landed copy, by the rules
-of the batch loader, and their rows replace the bucket's earlier rows, so a
-feed switches to a better copy as soon as one lands.  Feeds whose landed
-copies are all unusable have no rows and are logged.
+Each batch of landed files (a ``binaryFile`` stream over the landing folder) is
+stored under its batch id.  The feeds it brings copies of, and no others, are then
+loaded again from their first usable copy so far, by the rules of the batch loader.
+``choices`` names the copy used for each of them, or that there is none, and a
+feed's newest entry decides which of its stored rows count.  A replayed batch
+overwrites only what it wrote itself.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelkit.sources import feed_files as ff
-from panelkit.streaming.feed_stream import BUCKETS, MARKER, StreamTables, _replace_partitions, _with_markers
-
-log = logging.getLogger(__name__)
+from panelkit.streaming.feed_stream import StreamTables, finish_batch, read_entries, read_finished, write_entry
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def feed_bucket(feed, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(feed), F.lit(buckets)).cast("int")
+COPIES_DDL = "file_id bigint, feed string, priority int, path string, body string"
+CHOICES_DDL = "feed string, chosen_file_id bigint, chosen_priority int, candidates_tried int, status string"
+ROWS_DDL = "feed string, file_id bigint, record_no bigint, " + ", ".join(f"{c} string" for c in ff.STANDARD_COLUMNS)
 
 
 def apply_files_batch(batch: DataFrame, batch_id: int, landing_root: str, manifest: DataFrame,
-                      tables: StreamTables, buckets: int = BUCKETS) -> None:
+                      tables: StreamTables) -> None:
     """Record one batch of landed files and reload the feeds it touches."""
     spark = batch.sparkSession
-    root = landing_root.rstrip("/")
-    landed = (batch.select(F.regexp_extract("path", rf"\Q{root}/\E(.*)$", 1).alias("path"),
-                           F.decode("content", "UTF-8").alias("body"))
+    landed = (ff.landed_texts(batch, landing_root).withColumnRenamed("relative_path", "path")
               .join(manifest.select("file_id", "feed", "priority", "path"), "path")
-              .withColumn("bucket", feed_bucket(F.col("feed"), buckets))
-              .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
-    copies_path = tables.path("copies")
-    _replace_partitions(landed, copies_path, ["bucket", "batch_id"])
-    # At most ``buckets`` small integers, used to prune partitions.
-    ids = [r["bucket"] for r in spark.read.parquet(copies_path)
-           .where(F.col("batch_id") == int(batch_id)).select("bucket").distinct().collect()]
-    if not ids:
-        return
-    latest = Window.partitionBy("file_id").orderBy(F.col("batch_id").desc())
-    copies = (spark.read.parquet(copies_path).where(F.col("bucket").isin(ids))
-              .withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
               .select("file_id", "feed", "priority", "path", "body"))
+    write_entry(landed, tables, "copies", batch_id)
+    stored = read_entries(spark, tables, "copies", COPIES_DDL).where(F.col("batch_id") <= int(batch_id))
+    touched = stored.where(F.col("batch_id") == int(batch_id)).select("feed").distinct()
+    latest = Window.partitionBy("file_id").orderBy(F.col("batch_id").desc())
+    copies = (stored.join(touched, "feed", "left_semi").withColumn("_r", F.row_number().over(latest))
+              .where("_r = 1").select("file_id", "feed", "priority", "path", "body"))
     records = ff.tokenize(copies)
-    n_bad = ff.unusable_feeds(copies, records).count()
-    if n_bad:
-        log.error("%d feed(s) have no usable landed copy yet", n_bad)
-    rows = ff.ingest(copies, records).withColumn("bucket", feed_bucket(F.col("feed"), buckets))
-    touched = spark.createDataFrame([(i,) for i in ids], "bucket int")
-    _replace_partitions(_with_markers(rows, touched), tables.path("feed_rows"), ["bucket"])
+    write_entry(ff.feed_candidate_choice(copies, records), tables, "choices", batch_id)
+    write_entry(ff.ingest(copies, records), tables, "feed_rows", batch_id)
+    finish_batch(spark, tables, batch_id)
 
 
-def start_files_stream(spark: SparkSession, landing_root: str, manifest: DataFrame,
-                       tables: StreamTables, buckets: int = BUCKETS,
+def start_files_stream(spark: SparkSession, landing_root: str, manifest: DataFrame, tables: StreamTables,
                        max_files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Start loading feeds from copies landing under ``landing_root``.
 
@@ -73,7 +55,7 @@ def start_files_stream(spark: SparkSession, landing_root: str, manifest: DataFra
               .load(landing_root))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        apply_files_batch(df, batch_id, landing_root, manifest, tables, buckets)
+        apply_files_batch(df, batch_id, landing_root, manifest, tables)
 
     writer = (source.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", tables.checkpoint))
@@ -81,7 +63,15 @@ def start_files_stream(spark: SparkSession, landing_root: str, manifest: DataFra
     return writer.start()
 
 
+def feed_choices(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """Each feed's current copy; status names the feeds without a usable one."""
+    entries = read_finished(spark, tables, "choices", CHOICES_DDL)
+    columns = [c for c in entries.columns if c != "feed"]
+    return entries.groupBy("feed").agg(F.max_by(F.struct(*columns), "batch_id").alias("_e")).select("feed", "_e.*")
+
+
 def read_feed_rows(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Rows loaded so far, one set per feed from its current copy."""
-    return (spark.read.parquet(tables.path("feed_rows")).where(~F.col(MARKER))
-            .drop(MARKER, "bucket"))
+    current = feed_choices(spark, tables).select("feed", "batch_id")
+    return read_finished(spark, tables, "feed_rows", ROWS_DDL).join(
+        current, ["feed", "batch_id"], "left_semi").drop("batch_id")

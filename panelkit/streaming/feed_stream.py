@@ -1,77 +1,55 @@
 """Keeping the clean panel, its rejects, metrics and summary current as feed
 rows arrive, with Structured Streaming.
 
-Rows may arrive months after their date, and a late row with a smaller seq
-takes over its (location, date); since windows count rows, one late row can
-shift every later window of its location.  Each micro-batch is folded in by
-``foreachBatch`` without reading the history of raw rows:
-
-1. **State.**  A ``state`` table holds, per (location, date), the first row
-   received so far (its seq and values, complete or not), partitioned by
-   location bucket.  The batch's own first row per key is merged with it
-   (smaller seq wins).  Each state row also records the batch that set it and
-   the seq it displaced, so a replayed batch recomputes exactly the same
-   changes.  The state has at most one row per location and day, however
-   often a location re-sends its history.
-2. **Rejects.**  Every batch row that is not the kept row of its key is
-   written to a ``reject_events`` table partitioned by bucket and batch id,
-   and so is a previous first row displaced by a smaller seq (as
-   'duplicate').  A replayed batch overwrites its own partitions.  Reading
-   the rejects folds the events per seq; 'duplicate' is final.
-3. **Outputs.**  Clean rows, metrics and the latest summary are recomputed
-   for the touched buckets from the state (whole locations, bounded by their
-   days) and replace those buckets' partitions (dynamic partition overwrite);
-   a bucket whose output becomes empty gets a marker row so its stale rows
-   are replaced too, and readers drop markers.
-4. **Input-check figures** of the batch are kept as one row per batch, so the
-   checks over everything received combine per-batch figures.
-
-The work per batch is the batch plus the state of the buckets it touches.
-Progress lives in the stream's checkpoint; every write is keyed by batch id
-or fully determined by the state, so a stop inside or between batches
-resumes to the same final tables.
+Every batch writes only what it brings, in folders named after its batch id:
+
+* ``state``: its first row per (location, date).  The row with the smallest seq
+  over all batches is the one the panel keeps, so nothing stored is rewritten.
+* ``repeats``: its rows that cannot be kept, with the reason.
+* ``panel`` and ``summary``: clean days, metrics and latest values that the batch
+  changed, and the days it removed.  A key's newest entry counts.
+* ``input_check_figures``: figures of its raw rows for the input checks.
+
+A late row can shift every later window of its location, but a changed day
+reaches at most thirteen rows further, so metrics are recomputed from the earliest
+changed day of each location, with the rows that its windows need before it.
+
+A batch reads only earlier batches and overwrites only its own folders.  If it
+stops anywhere, its replay gives the same tables; until its marker in ``done`` is
+written, readers see the batch before.
 """
 
 from __future__ import annotations
 
-import logging
-import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelkit.operators import cleaning, metrics, quality, reporting
 from panelkit.operators.schema import conform_columns, require_columns
+from panelkit.sources.publish import path_exists
 
-log = logging.getLogger(__name__)
-
-BUCKETS = 64
 OUTPUTS = ("clean", "rejects", "incidence_7d", "growth_factor_7d", "latest_summary")
-MARKER = "_marker"
 KEY = ["location", "date"]
 VALUES = ("new_cases", "population", "people_vaccinated")
+# Rows before a changed day that its windows, and those of the last row, can need.
+CONTEXT_ROWS = 27
+
 STATE_DDL = ("location string, date date, first_seq bigint, new_cases double, population double, "
-             "people_vaccinated double, set_by bigint, prev_first_seq bigint, bucket int")
-EVENTS_DDL = "seq bigint, location string, date date, reason string, bucket int, batch_id bigint"
-# Output tables as stored: their columns, the bucket and the marker flag.
-OUTPUT_DDL = {
-    "clean": "location string, date date, new_cases double, population double, people_vaccinated double",
-    "incidence_7d": "location string, date date, daily_incidence double, incidence_7d double",
-    "growth_factor_7d": ("location string, date date, cases_7d double, cases_7d_prev double, "
-                         "growth_factor_7d double"),
-    "latest_summary": ("location string, last_data_date date, incidence_date date, incidence_7d double, "
-                       "growth_date date, growth_factor_7d double, cases_7d double, cases_7d_prev double"),
+             "people_vaccinated double")
+REPEATS_DDL = "seq bigint, location string, date date, reason string"
+PANEL_COLUMNS = {
+    "clean": VALUES,
+    "incidence_7d": ("daily_incidence", "incidence_7d"),
+    "growth_factor_7d": ("cases_7d", "cases_7d_prev", "growth_factor_7d"),
 }
-
-
-def location_bucket(location, buckets: int = BUCKETS):
-    """Bucket of a (trimmed) location; -1 for a missing one."""
-    return (F.when(location.isNull(), F.lit(-1))
-            .otherwise(F.pmod(F.xxhash64(location), F.lit(buckets))).cast("int"))
+PANEL_DDL = "location string, date date, removed boolean, " + ", ".join(
+    f"{c} double" for columns in PANEL_COLUMNS.values() for c in columns)
+SUMMARY_DDL = ("location string, removed boolean, last_data_date date, incidence_date date, incidence_7d double, "
+               "growth_date date, growth_factor_7d double, cases_7d double, cases_7d_prev double")
 
 
 @dataclass(frozen=True)
@@ -83,196 +61,133 @@ class StreamTables:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    @property
-    def state(self) -> str:
-        return self.path("state")
-
-    @property
-    def events(self) -> str:
-        return self.path("reject_events")
-
-    @property
-    def check_figures(self) -> str:
-        return self.path("input_check_figures")
-
     @property
     def checkpoint(self) -> str:
         return self.path("_checkpoint")
 
 
-def _replace_partitions(df: DataFrame, path: str, cols) -> None:
-    (df.repartition(*cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
+def write_entry(df: DataFrame, tables: StreamTables, name: str, batch_id: int) -> None:
+    """Write one batch's part of a table, replacing only what this batch wrote before."""
+    df.write.mode("overwrite").parquet(f"{tables.path(name)}/batch_id={int(batch_id)}")
 
 
-def _with_markers(out: DataFrame, touched: DataFrame) -> DataFrame:
-    """Output rows plus one marker row per touched bucket."""
-    marked = out.withColumn(MARKER, F.lit(False))
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in out.schema.fields if f.name != "bucket"]
-    markers = touched.select(*nulls, "bucket", F.lit(True).alias(MARKER))
-    return marked.unionByName(markers)
+def read_entries(spark: SparkSession, tables: StreamTables, name: str, ddl: str) -> DataFrame:
+    """A stored table with the batch_id of each row; empty if nothing is stored yet."""
+    ddl = f"{ddl}, batch_id bigint"
+    if not path_exists(spark, tables.path(name)):
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(tables.path(name))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def finish_batch(spark: SparkSession, tables: StreamTables, batch_id: int) -> None:
+    """Make a batch visible to readers."""
+    write_entry(spark.range(1), tables, "done", batch_id)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder created by the same call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+def read_finished(spark: SparkSession, tables: StreamTables, name: str, ddl: str) -> DataFrame:
+    """A stored table up to the last batch that ended."""
+    last = read_entries(spark, tables, "done", "id bigint").agg(F.max("batch_id")).first()[0]
+    return read_entries(spark, tables, name, ddl).where(F.col("batch_id") <= F.lit(-1 if last is None else last))
 
 
-def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """A stored table read with its declared schema; empty if nothing is stored yet."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(path)
+def first_of_all(state: DataFrame) -> DataFrame:
+    """Each key's row with the smallest seq over all batches."""
+    return state.groupBy(*KEY).agg(
+        F.min("first_seq").alias("first_seq"), *[F.min_by(c, "first_seq").alias(c) for c in VALUES])
 
 
-def merge_state(old: DataFrame, incoming: DataFrame, batch_id: int) -> DataFrame:
-    """New state rows for the keys of ``old`` and ``incoming``, plus the seq
-    each key's batch displaced (``displaced``, null if none).
+def _batch_repeats(parsed: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Rows of a batch that are not the first of their key in it."""
+    unkeyed = F.when(F.col("location").isNull(), "no_location").when(F.col("date").isNull(), "bad_date")
+    return (parsed.join(firsts.select(F.col("first_seq").alias("seq")), "seq", "left_anti")
+            .select("seq", *KEY, F.coalesce(unkeyed, F.lit("duplicate")).alias("reason")))
 
-    ``old`` rows already set by this batch (a replay) are taken as they are,
-    with their recorded displaced seq, so a replay gives the same result.
-    """
-    b = F.lit(int(batch_id)).cast("bigint")
-    o = old.select(*KEY, *[F.col(c).alias(f"o_{c}") for c in
-                           ("first_seq", *VALUES, "set_by", "prev_first_seq")])
-    i = incoming.select(*KEY, *[F.col(c).alias(f"i_{c}") for c in ("first_seq", *VALUES)])
-    j = o.join(i, KEY, "full_outer")
-    replayed = F.col("o_set_by") == b
-    takes_over = (~F.coalesce(replayed, F.lit(False)) & F.col("i_first_seq").isNotNull()
-                  & (F.col("o_first_seq").isNull() | (F.col("i_first_seq") < F.col("o_first_seq"))))
-    cols = {c: F.when(takes_over, F.col(f"i_{c}")).otherwise(F.col(f"o_{c}")) for c in ("first_seq", *VALUES)}
-    return j.select(
-        *KEY, *[cols[c].alias(c) for c in ("first_seq", *VALUES)],
-        F.when(takes_over, b).otherwise(F.col("o_set_by")).alias("set_by"),
-        F.when(takes_over, F.col("o_first_seq")).otherwise(F.col("o_prev_first_seq")).alias("prev_first_seq"),
-        F.when(takes_over, F.col("o_first_seq"))
-        .when(F.coalesce(replayed, F.lit(False)), F.col("o_prev_first_seq")).alias("displaced"),
-    )
-
-
-def batch_events(parsed: DataFrame, merged: DataFrame) -> DataFrame:
-    """Reject events of one batch: its rows that are not kept, and the first
-    rows its smaller seqs displaced."""
-    static = parsed.where(F.col("location").isNull() | F.col("date").isNull()).select(
-        "seq", "location", "date",
-        F.when(F.col("location").isNull(), "no_location").otherwise("bad_date").alias("reason"))
-    firsts = merged.select(*KEY, F.col("first_seq").alias("_first"))
-    keyed = cleaning.keyed_rows(parsed).join(firsts, KEY)
-    reason = (F.when(F.col("seq") != F.col("_first"), "duplicate")
-              .when(F.col("new_cases").isNull(), "bad_new_cases")
-              .when(F.col("population").isNull(), "bad_population"))
-    keyed_events = keyed.select("seq", *KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
-    displaced = merged.where(F.col("displaced").isNotNull()).select(
-        F.col("displaced").alias("seq"), *KEY, F.lit("duplicate").alias("reason"))
-    return static.unionByName(keyed_events).unionByName(displaced)
 
+def _recomputed(state: DataFrame, changed: DataFrame) -> DataFrame:
+    """Clean days with both metrics, from the earliest changed day of each location on,
+    and the last row of the location whatever its day."""
+    by_day = Window.partitionBy("location").orderBy("date")
+    clean = cleaning.panel_from_first_rows(first_of_all(state.join(changed, "location", "left_semi")))
+    near = (clean.join(changed, "location")
+            .withColumn("_ahead", F.lead("date", CONTEXT_ROWS).over(by_day))
+            .where(F.coalesce(F.col("_ahead") >= F.col("changed_from"), F.lit(True))))
+    values = near.select(*KEY, *VALUES)
+    return values.join(metrics.panel_metrics(values).drop(*VALUES), KEY)
 
-def state_outputs(state: DataFrame, outputs=OUTPUTS) -> tuple[dict[str, DataFrame], list]:
-    """Clean rows, metrics and summary for whole location buckets of state.
 
-    The clean rows and the metric windows are computed once and kept for all
-    outputs; the caller releases the returned cached frames.
-    """
-    cached = []
-    clean = cleaning.panel_from_first_rows(state).persist(StorageLevel.MEMORY_AND_DISK)
-    cached.append(clean)
-    results: dict[str, DataFrame] = {"clean": clean}
-    if set(outputs) & {"incidence_7d", "growth_factor_7d", "latest_summary"}:
-        both = metrics.panel_metrics(clean).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(both)
-        results["incidence_7d"] = both.select("location", "date", "daily_incidence", "incidence_7d")
-        results["growth_factor_7d"] = both.select("location", "date", "cases_7d", "cases_7d_prev",
-                                                  "growth_factor_7d")
-        results["latest_summary"] = reporting.latest_summary_from_metrics(both)
-    return results, cached
-
-
-def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables,
-                buckets: int = BUCKETS, outputs=OUTPUTS) -> None:
+def _changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of `new` that `old` lacks or has with other values, and keys only `old` has."""
+    columns = [c for c in new.columns if c not in key]
+    before = old.select(*key, F.struct(*columns).alias("_old"))
+    after = new.select(*key, F.struct(*columns).alias("_new"))
+    differ = before.join(after, key, "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return differ.select(*key, F.col("_new").isNull().alias("removed"), *[F.col(f"_new.{c}").alias(c) for c in columns])
+
+
+def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables, outputs=OUTPUTS) -> None:
     """Fold one micro-batch of conformed raw rows into the stored tables."""
     spark = batch.sparkSession
-    bid = int(batch_id)
-    batch_col = F.lit(bid).cast("bigint")
-    figures = quality.input_check_figures(batch).withColumn("batch_id", batch_col)
-    figures.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch_id").parquet(tables.check_figures)
-
-    parsed = (cleaning.parse_feed(batch)
-              .select("seq", *KEY, *VALUES)
-              .withColumn("bucket", location_bucket(F.col("location"), buckets))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    staging = f"{tables.root.rstrip('/')}/_staging/state-{bid}-{uuid.uuid4().hex[:8]}"
-    cached = []
-    try:
-        incoming = cleaning.first_rows(parsed).select(*KEY, "first_seq", *VALUES)
-        # The touched bucket ids are at most ``buckets + 1`` small integers;
-        # as a literal list they let the state scan prune partitions.
-        ids = [r["bucket"] for r in parsed.select("bucket").distinct().collect()]
-        if not ids:
-            return
-        old = _read(spark, tables.state, STATE_DDL).where(F.col("bucket").isin(ids))
-        merged = merge_state(old, incoming, bid)
-        merged.withColumn("bucket", location_bucket(F.col("location"), buckets)) \
-            .write.mode("overwrite").parquet(staging)
-        merged = spark.read.parquet(staging)
-
-        events = batch_events(parsed, merged).withColumn(
-            "bucket", location_bucket(F.col("location"), buckets)).withColumn("batch_id", batch_col)
-        _replace_partitions(events, tables.events, ["bucket", "batch_id"])
-        new_state = merged.drop("displaced")
-        _replace_partitions(new_state, tables.state, ["bucket"])
-
-        touched = spark.createDataFrame([(i,) for i in ids], "bucket int")
-        wanted = [o for o in outputs if o != "rejects"]
-        if wanted:
-            results, cached = state_outputs(new_state, wanted)
-            for name in wanted:
-                out = results[name].withColumn("bucket", location_bucket(F.col("location"), buckets))
-                _replace_partitions(_with_markers(out, touched), tables.path(name), ["bucket"])
-    finally:
-        for df in cached:
-            df.unpersist()
-        parsed.unpersist()
-        _remove_own_folder(spark, staging)
+    write_entry(quality.input_check_figures(batch), tables, "input_check_figures", batch_id)
+    parsed = cleaning.parse_feed(batch).select("seq", *KEY, *VALUES)
+    write_entry(cleaning.first_rows(parsed).select(*KEY, "first_seq", *VALUES), tables, "state", batch_id)
+    state = read_entries(spark, tables, "state", STATE_DDL)
+    own = state.where(F.col("batch_id") == int(batch_id))
+    if "rejects" in outputs:
+        write_entry(_batch_repeats(parsed, own), tables, "repeats", batch_id)
+    if set(outputs) - {"rejects"}:
+        earlier = state.where(F.col("batch_id") < int(batch_id))
+        taken = earlier.groupBy(*KEY).agg(F.min("first_seq").alias("_taken"))
+        changed = (own.join(taken, KEY, "left")
+                   .where(F.col("_taken").isNull() | (F.col("first_seq") < F.col("_taken")))
+                   .groupBy("location").agg(F.min("date").alias("changed_from")))
+        write_entry(changed, tables, "changed", batch_id)
+        changed = read_entries(spark, tables, "changed", "location string, changed_from date").where(
+            F.col("batch_id") == int(batch_id)).drop("batch_id")
+        old = _recomputed(earlier, changed)
+        new = _recomputed(state.where(F.col("batch_id") <= int(batch_id)), changed)
+        affected = lambda df: df.join(changed, "location").where("date >= changed_from").drop("changed_from")
+        if set(outputs) & set(PANEL_COLUMNS):
+            write_entry(_changes(affected(old), affected(new), KEY), tables, "panel", batch_id)
+        if "latest_summary" in outputs:
+            latest = reporting.latest_summary_from_metrics
+            write_entry(_changes(latest(old), latest(new), ["location"]), tables, "summary", batch_id)
+    finish_batch(spark, tables, batch_id)
 
 
 def read_rejects(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    """Quarantined rows so far: one row per seq, 'duplicate' overriding an
-    earlier reason of a row later displaced."""
-    events = _read(spark, tables.events, EVENTS_DDL)
-    rank = F.when(F.col("reason") == "duplicate", 1).otherwise(0)
-    return (events.groupBy("seq").agg(F.max_by(F.struct("location", "date", "reason"), rank).alias("e"))
-            .select("seq", "e.location", "e.date", "e.reason"))
+    """Quarantined rows so far, one per seq, with the first reason that applies."""
+    state = read_finished(spark, tables, "state", STATE_DDL)
+    kept = first_of_all(state).select(F.col("first_seq").alias("_kept"))
+    reason = (F.when(F.col("_kept").isNull(), "duplicate").when(F.col("new_cases").isNull(), "bad_new_cases")
+              .when(F.col("population").isNull(), "bad_population"))
+    firsts = (state.join(kept, F.col("first_seq") == F.col("_kept"), "left")
+              .select(F.col("first_seq").alias("seq"), *KEY, reason.alias("reason")).where("reason IS NOT NULL"))
+    return read_finished(spark, tables, "repeats", REPEATS_DDL).drop("batch_id").unionByName(firsts)
+
+
+def _newest(entries: DataFrame, key: list[str], columns) -> DataFrame:
+    newest = entries.groupBy(*key).agg(F.max_by(F.struct("removed", *columns), "batch_id").alias("_e"))
+    return newest.where("not _e.removed").select(*key, *[F.col(f"_e.{c}").alias(c) for c in columns])
 
 
 def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFrame:
     """An output table as of the last completed batch, without bookkeeping columns."""
     if name == "rejects":
         return read_rejects(spark, tables)
-    ddl = f"{OUTPUT_DDL[name]}, bucket int, {MARKER} boolean"
-    return _read(spark, tables.path(name), ddl).where(~F.col(MARKER)).drop(MARKER, "bucket")
+    if name == "latest_summary":
+        entries = read_finished(spark, tables, "summary", SUMMARY_DDL)
+        return _newest(entries, ["location"], reporting.SUMMARY_COLUMNS[1:])
+    return _newest(read_finished(spark, tables, "panel", PANEL_DDL), KEY, PANEL_COLUMNS[name])
 
 
 def input_checks(spark: SparkSession, tables: StreamTables, as_of=None) -> DataFrame:
     """The two input checks over every row received so far."""
-    figures = _read(spark, tables.check_figures,
-                    "total_rows bigint, null_location bigint, null_date bigint, null_population bigint, "
-                    "rows_used bigint, max_date date, batch_id bigint")
-    return quality.input_checks_from_figures(figures, as_of)
+    return quality.input_checks_from_figures(
+        read_finished(spark, tables, "input_check_figures", quality.FIGURES_DDL), as_of)
 
 
 def start_feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                      tables: StreamTables, buckets: int = BUCKETS,
+                      tables: StreamTables,
                       max_files_per_trigger: int = 1, available_now: bool = True,
                       after_batch=None, outputs=OUTPUTS) -> StreamingQuery:
     """Start the incremental pipeline over raw feed files landing in ``source_dir``.
@@ -286,7 +201,7 @@ def start_feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType
     conformed = require_columns(conform_columns(source, append_missing=False))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        apply_batch(df, batch_id, tables, buckets, outputs)
+        apply_batch(df, batch_id, tables, outputs)
         if after_batch is not None:
             after_batch(batch_id)
 

@@ -44,7 +44,8 @@ def flat_rows(n=15, cases="10", population="100000", start=dt.date(2021, 3, 1),
 
 
 def summary_rows():
-    """Two locations with made-up counts, 14 daily rows each up to 2025-08-10."""
+    """The worked example of the latest summary, with its counts: 14 daily rows each up to
+    2025-08-10.  Only the names of the two locations are changed."""
     rows, seq = [], 1000
     for i in range(14):
         day = dt.date(2025, 7, 28) + dt.timedelta(days=i)

@@ -2,10 +2,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from panelkit.operators import cleaning
+from panelkit.operators import cleaning, reporting
 from panelkit.operators.ordering import with_ordinal
 from panelkit.plans.report import publish_report
-from panelkit.session import fresh_dir
+from panelkit.session import case_sensitive_names, fresh_dir
 from panelkit.sources import csv as pcsv
 from panelkit.sources import publish as pub
 from panelkit.operators.schema import conform_columns
@@ -45,11 +45,29 @@ def test_with_ordinal_matches_a_full_sort(spark):
     assert [k for _, k in got] == want
 
 
-def test_publish_replaces_atomically(spark):
+def test_readers_always_find_a_complete_version(spark):
     root = fresh_dir(spark, "publish-test")
-    pub.publish(spark.range(3), root, "t")
-    pub.publish(spark.range(5), root, "t")
-    assert spark.read.parquet(f"{root}/t").count() == 5
+    assert pub.publish(spark.range(3), root, "t") == 3
+    reading = pub.read_dataset(spark, f"{root}/t")
+    # A version whose write stopped before its end has files but no mark.
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/t/v00000002")
+    assert pub.read_dataset(spark, f"{root}/t").count() == 3
+    assert pub.publish(spark.range(5), root, "t") == 5
+    assert pub.read_dataset(spark, f"{root}/t").count() == 5
+    assert reading.count() == 3
+
+
+def test_comparison_of_names_that_need_care(spark):
+    names = ["Valdoria", "valdoria", "a`b", "Date", "x.y"]
+    rows = [(dt.date(2021, 1, day), name, k + day / 10) for day in (2, 1) for k, name in enumerate(names)]
+    metric = spark.createDataFrame(rows, "date date, location string, value double")
+    root = fresh_dir(spark, "names-test")
+    assert pub.publish(reporting.pivot_by_location(metric, "value"), root, "wide") == 2
+    with case_sensitive_names(spark):
+        back = pub.read_dataset(spark, f"{root}/wide")
+        found = [dict(zip(back.columns, row)) for row in sorted(back.collect())]
+    assert found == [{"date": dt.date(2021, 1, day)} | {n: k + day / 10 for k, n in enumerate(names)} for day in (1, 2)]
+    assert reporting.pivot_by_location(metric, "absent").columns == ["date"]
 
 
 def _members(spark, names):
@@ -63,7 +81,7 @@ def test_report_publishes_six_tables(spark):
                 publish_report(spark, raw, _members(spark, ["Highland", "Lowland"]), root).collect()}
     assert manifest == {"clean": 28, "incidence_7d": 28, "growth_factor_7d": 28,
                         "compare_incidence": 14, "compare_growth": 1, "latest_summary": 2}
-    assert spark.read.parquet(f"{root}/compare_growth").columns == ["date", "Highland"]
+    assert pub.read_dataset(spark, f"{root}/compare_growth").columns == ["date", "Highland"]
 
 
 def test_report_on_empty_input_publishes_empty_tables(spark):
@@ -74,5 +92,5 @@ def test_report_on_empty_input_publishes_empty_tables(spark):
     assert set(manifest) == {"clean", "incidence_7d", "growth_factor_7d", "compare_incidence",
                              "compare_growth", "latest_summary"}
     assert all(v == 0 for v in manifest.values())
-    assert spark.read.parquet(f"{root}/compare_incidence").columns == ["date"]
-    assert len(spark.read.parquet(f"{root}/latest_summary").columns) == 8
+    assert pub.read_dataset(spark, f"{root}/compare_incidence").columns == ["date"]
+    assert len(pub.read_dataset(spark, f"{root}/latest_summary").columns) == 8

@@ -66,7 +66,7 @@ def test_locations_do_not_affect_each_other(spark):
 
 def test_latest_summary_of_two_locations(spark):
     clean = _clean(spark, summary_rows())
-    summary = reporting.latest_summary(clean, metrics.incidence_7d(clean), metrics.growth_factor_7d(clean))
+    summary = reporting.latest_summary_from_metrics(metrics.panel_metrics(clean))
     got = {r["location"]: r for r in summary.collect()}
     day = dt.date(2025, 8, 10)
     lo, hi = got["Lowland"], got["Highland"]
@@ -99,6 +99,6 @@ def test_empty_panel_gives_empty_reports(spark):
     inc = metrics.incidence_7d(empty)
     wide = reporting.pivot_by_location(inc, "incidence_7d")
     assert wide.columns == ["date"] and wide.count() == 0
-    summary = reporting.latest_summary(empty, inc, metrics.growth_factor_7d(empty))
+    summary = reporting.latest_summary_from_metrics(metrics.panel_metrics(empty))
     assert summary.count() == 0 and len(summary.columns) == 8
     assert tuple(reporting.panel_summary(empty).first()) == (0, None, None, "")

@@ -64,18 +64,25 @@ def test_cleaning_then_metrics_shuffles_the_deduplicated_rows(spark, data):
     assert any("hashpartitioning(location#" in e and "date#" in e for e in exchanges)
 
 
-def test_incremental_state_reads_only_touched_buckets(spark, data):
-    from pyspark.sql import functions as F
+def _logical_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rejects_are_matched_by_unique_seq(spark, data):
+    joins = [line for line in _logical_plan(feed.clean_rejects(spark, data)).splitlines() if "Join" in line]
+    assert len(joins) == 1 and "seq" in joins[0] and "location" not in joins[0]
+
+
+def test_all_checks_scan_the_feed_twice(spark, data):
+    assert _logical_plan(feed.quality_checks(spark, data)).count("Relation [") == 2
+
+
+def test_validation_keeps_texts_out_of_joins(spark, data):
+    from panelkit.plans import feed_files
+    plan = _logical_plan(feed_files.feed_file_validation(spark, data))
+    above = plan[: plan.index("octet_length")]
+    assert "body" not in above
 
-    from panelkit.session import fresh_dir
-    from panelkit.streaming import feed_stream
-
-    tables = feed_stream.StreamTables(fresh_dir(spark, "plan-state"))
-    feed_stream.apply_batch(feed.raw_feed(spark, data), 0, tables, outputs=("clean",))
-    read = feed_stream._read(spark, tables.state, feed_stream.STATE_DDL).where(F.col("bucket").isin([3, 5]))
-    scan = read._jdf.queryExecution().executedPlan().collectLeaves().head()
-    filters = scan.partitionFilters().toString()
-    assert "bucket" in filters and "3" in filters and "5" in filters
 
 
 def test_cutoff_filter_reaches_the_scan(spark, data):

@@ -67,10 +67,27 @@ def test_empty_inputs_pass(spark):
     assert quality.check_value_range(empty_inc).first()["passed"]
 
 
-def test_quality_checks_long_table(spark):
-    raw = _raw(spark, dirty_rows())
-    inc = spark.createDataFrame([("A", dt.date(2021, 1, 1), 1.0)], "location string, date date, incidence_7d double")
-    g = spark.createDataFrame([("A", dt.date(2021, 1, 1), 1.0)], "location string, date date, growth_factor_7d double")
-    out = quality.quality_checks(raw, inc, g, as_of="2021-01-04")
-    assert out.count() == 11
-    assert out.columns == ["check_name", "metric", "value", "passed"]
+def test_all_checks_as_one_table(spark):
+    figures = quality.input_check_figures(_raw(spark, dirty_rows()))
+    day = dt.date(2021, 1, 1)
+    both = spark.createDataFrame(
+        [("A", day, 1.0, 11.0), ("B", day, None, None), ("C", day, 2001.0, -1.0)],
+        "location string, date date, incidence_7d double, growth_factor_7d double")
+    table = quality.input_checks_from_figures(figures, as_of="2021-01-03").unionByName(
+        quality.output_checks_from_metrics(both))
+    assert sorted(map(tuple, table.collect())) == sorted([
+        ("no_future_dates", "rows_used", 11, False), ("key_columns", "total_rows", 11, False),
+        ("key_columns", "null_location", 1, False), ("key_columns", "null_date", 1, False),
+        ("key_columns", "null_population", 1, False), ("incidence_range", "rows_checked", 3, False),
+        ("incidence_range", "violations", 2, False), ("growth_factor_sanity", "rows_checked", 3, True),
+        ("growth_factor_sanity", "non_finite", 1, True), ("growth_factor_sanity", "non_positive", 1, True),
+        ("growth_factor_sanity", "extreme", 1, True)])
+
+
+def test_checks_name_absent_columns(spark):
+    table = spark.createDataFrame([("A",)], "location string")
+    found = {row.check_name: (row.passed, row.missing_columns) for check in (
+        quality.check_no_future_dates, quality.check_key_columns, quality.check_value_range, quality.check_ratio_sanity)
+        for row in check(table).collect()}
+    assert found == {"no_future_dates": (False, ["date"]), "key_columns": (False, ["date", "population"]),
+                     "incidence_range": (False, ["incidence_7d"]), "growth_factor_sanity": (True, ["growth_factor_7d"])}

@@ -3,7 +3,7 @@ import datetime as dt
 from panelkit.operators import cleaning, metrics
 from panelkit.operators.schema import conform_columns
 from panelkit.session import fresh_dir
-from panelkit.streaming import feed_stream, merge
+from panelkit.streaming import feed_stream
 
 from tests.fixtures import FEED_DDL, feed_row
 
@@ -96,19 +96,45 @@ def test_input_check_figures_combine_across_batches(spark):
         assert combined[("key_columns", m)] == (keys[m], keys["passed"])
 
 
-def test_merge_equals_full_recompute_and_is_idempotent(spark):
-    deliveries = _arrivals()
-    everything = [r for d in deliveries for r in d]
-    root = fresh_dir(spark, "test-merge")
-    state, clean_path = f"{root}/state", f"{root}/clean"
-    before = conform_columns(spark.createDataFrame(deliveries[0], FEED_DDL), append_missing=False)
-    after = conform_columns(spark.createDataFrame(deliveries[1] + deliveries[2], FEED_DDL), append_missing=False)
-    merge.write_store(spark, before, state, clean_path)
-    merge.merge_batch(spark, after, state, clean_path)
-    want = _batch_outputs(spark, everything)["clean"]
-    _same(merge.read_clean(spark, clean_path), want)
-    merge.merge_batch(spark, after, state, clean_path)
-    _same(merge.read_clean(spark, clean_path), want)
+def _outputs(spark, tables):
+    return {name: sorted(map(tuple, feed_stream.read_output(spark, tables, name).collect()), key=str)
+            for name in feed_stream.OUTPUTS}
+
+
+def test_a_stop_at_any_write_loses_nothing(spark, monkeypatch):
+    first, second, third = [conform_columns(spark.createDataFrame(rows, FEED_DDL), append_missing=False)
+                            for rows in _arrivals()]
+    whole = feed_stream.StreamTables(fresh_dir(spark, "test-whole"))
+    for batch_id, batch in enumerate((first, second)):
+        feed_stream.apply_batch(batch, batch_id, whole)
+    before = feed_stream.StreamTables(fresh_dir(spark, "test-stops"))
+    feed_stream.apply_batch(first, 0, before)
+    visible, write = _outputs(spark, before), feed_stream.write_entry
+    for stop_at in range(7):
+        written = []
+
+        def stopping(df, tables, name, batch_id):
+            if len(written) == stop_at:
+                # The folder's old files are gone and only some new ones are there.
+                write(df.limit(1), tables, name, batch_id)
+                raise InterruptedError(name)
+            written.append(name)
+            write(df, tables, name, batch_id)
+
+        monkeypatch.setattr(feed_stream, "write_entry", stopping)
+        try:
+            feed_stream.apply_batch(second, 1, before)
+            raise AssertionError("every write should have been stopped once")
+        except InterruptedError as stop:
+            if str(stop) != "done":
+                assert _outputs(spark, before) == visible
+    monkeypatch.setattr(feed_stream, "write_entry", write)
+    feed_stream.apply_batch(second, 1, before)
+    assert _outputs(spark, before) == _outputs(spark, whole)
+    # A repeat of known days and one new location change only that location.
+    feed_stream.apply_batch(third, 2, before)
+    changed = spark.read.parquet(f"{before.path('panel')}/batch_id=2").select("location", "date").collect()
+    assert [tuple(row) for row in changed] == [("C", dt.date(2021, 1, 1))]
 
 
 def test_batches_without_located_rows_and_no_batches(spark):
