@@ -120,8 +120,10 @@ def repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
         "overlapping-documents")
     involved = materialize(pairs.select("doc_id").union(pairs.select("earlier")).distinct(), "overlapping-documents")
     involved = materialize(texts.join(broadcast_if_small(involved), "doc_id", "left_semi"), "overlapping-texts")
-    earlier = involved.select(F.col("doc_id").alias("earlier"), F.col("text").alias("earlier_text"))
-    blocks = (pairs.join(involved, "doc_id").join(earlier, "earlier").select("doc_id", "text", "earlier_text")
+    # Both joins read the texts by doc_id, without renamed columns, so that Spark shuffles them once for both.
+    later, first = involved.alias("later"), involved.alias("first")
+    blocks = (pairs.join(later, pairs["doc_id"] == F.col("later.doc_id")).join(first, F.col("earlier") == F.col("first.doc_id"))
+              .select(pairs["doc_id"], F.col("later.text").alias("text"), F.col("first.text").alias("earlier_text"))
               .mapInArrow(_align(block_words), "doc_id long, begin long, end long"))
     # Blocks found against several earlier documents may overlap.
     gaps = F.expr("""aggregate(blocks, named_struct('at', 0L, 'kept', CAST(array() AS array<struct<begin:bigint,length:bigint>>)),
