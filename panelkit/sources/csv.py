@@ -5,12 +5,12 @@ leading and trailing white space is kept on both read and write, and quoted
 fields may span lines (``multiLine``).  Missing-value tokens are mapped to
 null after the scan, because the reader's ``nullValue`` takes one token only.
 
-Source order: with ``multiLine`` a file is never split, so each file is read
-whole by one task and its rows get consecutive ids there.  A row's place in
-the file is its id minus the file's smallest id, and the files' offsets come
-from a prefix sum over the (small) per-file counts in file-name order.  No
-shuffle or sort of the rows is needed.  The price of ``multiLine`` is that a
-single huge file is read by one task; deliveries should be many files.
+Source order: the rows of one block of a file get consecutive ids in the task
+that reads it.  A row's place in the block is its id minus the block's smallest
+id, and the blocks' offsets come from a prefix sum over the (small) per-block
+counts in the order of file name and place in the file.  No shuffle or sort of
+the rows is needed.  With ``multiLine`` a file is a single block, so one task
+reads it whole; files without line breaks inside fields can be read without it.
 """
 
 from __future__ import annotations
@@ -48,29 +48,33 @@ def text_schema(columns, typed: dict | None = None) -> T.StructType:
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType,
-                  tokens=NULL_TOKENS, with_order: bool = True) -> DataFrame:
+                  tokens=NULL_TOKENS, with_order: bool = True, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header, keeping values as text.
 
     Empty fields and the missing-value tokens become null in every string
     column.  With ``with_order``, a ``source_index`` column (0-based) gives
-    each record's place in file-name order, then record order.
+    each record's place in file-name order, then record order.  Set
+    ``multi_line`` to False if no field holds a line break; large files are
+    then split over several tasks.
     """
-    raw = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    raw = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).schema(schema).csv(path)
     strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     df = raw.withColumns({c: null_tokens_to_null(F.col(c), tokens) for c in strings})
     if not with_order:
         return df
+    block = ["_file", "_start"]
     ordered = (df.withColumn("_file", F.col("_metadata.file_path"))
+               .withColumn("_start", F.col("_metadata.file_block_start"))
                .withColumn("_id", F.monotonically_increasing_id()))
-    per_file = ordered.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    # Offsets over the per-file table only: one row per file.
-    offsets = per_file.withColumn(
+    per_block = ordered.groupBy(block).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    # Offsets over the per-block table only: one row per block.
+    offsets = per_block.withColumn(
         "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
+        F.coalesce(F.sum("_n").over(Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
-    return (ordered.join(offsets.select("_file", "_first", "_offset"), "_file")
+    return (ordered.join(offsets.drop("_n"), block)
             .withColumn("source_index", F.col("_offset") + F.col("_id") - F.col("_first"))
-            .drop("_file", "_id", "_first", "_offset"))
+            .drop(*block, "_id", "_first", "_offset"))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

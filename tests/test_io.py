@@ -37,6 +37,21 @@ def test_csv_scan_attaches_file_order(spark):
     assert got == [(i, i) for i in range(500)]
 
 
+def test_csv_file_split_over_tasks_keeps_its_order(spark):
+    target = fresh_dir(spark, "split-scan-test")
+    spark.range(0, 2000, numPartitions=2).select(F.col("id").cast("string").alias("v")).write.options(
+        **pcsv.WRITE_OPTIONS).csv(target)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        back = pcsv.read_csv_text(spark, target, pcsv.text_schema(["v"]), multi_line=False).orderBy("source_index")
+        plain = pcsv.read_csv_text(spark, target, pcsv.text_schema(["v"]), with_order=False, multi_line=False)
+        assert plain.rdd.getNumPartitions() > 2
+        assert [(r["source_index"], int(r["v"])) for r in back.collect()] == [(i, i) for i in range(2000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_with_ordinal_matches_a_full_sort(spark):
     df = spark.range(0, 2000).select(((F.col("id") * 7919) % 2003).alias("k"), "id")
     got = [(r["ordinal"], r["k"]) for r in with_ordinal(df, "k", "id").orderBy("ordinal").collect()]
