@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +39,12 @@ def read_tokenizer(path: str) -> tuple[str, bytes, str]:
     return os.path.splitext(path)[1], content, hashlib.sha256(content).hexdigest()
 
 
+@lru_cache(maxsize=4)
 def _counter(kind: str, content: bytes):
-    """A function from texts to their numbers of tokens, without begin, end or added tokens."""
+    """A function from texts to their numbers of tokens, without begin, end or added tokens.
+
+    A worker process keeps it for its later tasks, as reading a vocabulary takes a while.
+    """
     if kind == ".model":
         import sentencepiece
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
