@@ -4,8 +4,9 @@ A line ends at a line break or after a sentence, so a passage pasted into the
 middle of a paragraph has lines of its own.  Documents are paired through equal
 lines: each later document with the first one that has the line.  Every pair is
 aligned with a patience diff: lines that occur once in both texts are matched in
-order, and each match grows over equal words on both sides.  Matched blocks of
-at least fifty words are cut from the later document.
+order, and each match grows over equal words on both sides.  Where that leaves any
+words, the later text's runs of fifty words are looked up in the earlier text at
+every place.  Blocks of at least fifty words are cut from the later document.
 
 The first document that has a line keeps it, so no passage is lost altogether.
 """
@@ -17,6 +18,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +63,29 @@ def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def _runs_in_both(words: list[str], others: list[str], size: int) -> list[tuple[int, int]]:
+    """Ranges of `words` covered by runs of so many words that `others` has anywhere."""
+    if min(len(words), len(others)) < size:
+        return []
+    numbers: dict[str, int] = {}
+    runs = np.array([numbers.setdefault(word, len(numbers)) for word in others + words])
+    # Equal numbers mean equal runs; two runs that touch or overlap make a longer one.
+    length = 1
+    while length < size:
+        step = min(length, size - length)
+        runs = np.unique(runs[:-step] * (int(runs.max()) + 1) + runs[step:], return_inverse=True)[1]
+        length += step
+    found: list[tuple[int, int]] = []
+    for k in np.flatnonzero(np.isin(runs[len(others) :], runs[: len(others) - size + 1])).tolist():
+        if found and k <= found[-1][1]:
+            found[-1] = (found[-1][0], k + size)
+        else:
+            found.append((k, k + size))
+    return found
+
+
 def common_blocks(later: str, earlier: str, block_words: int = BLOCK_WORDS) -> list[tuple[int, int]]:
-    """Character ranges of `later` that align with `earlier` over at least so many words."""
+    """Character ranges of `later` that `earlier` has too, each of at least so many words."""
     spans, words, starts = _lines(later)
     _, others, other_starts = _lines(earlier)
     key = lambda w, s, k: " ".join(w[s[k] : s[k + 1] if k + 1 < len(s) else len(w)])
@@ -83,8 +106,10 @@ def common_blocks(later: str, earlier: str, block_words: int = BLOCK_WORDS) -> l
             a, b = a - 1, b - 1
         done, other_done = end, other_end
         if end - a >= block_words:
-            found.append((spans[a][0], spans[end][0] if end < len(spans) else len(later)))
-    return found
+            found.append((a, end))
+    if sum(end - a for a, end in found) < len(words):
+        found = _runs_in_both(words, others, block_words)
+    return [(spans[a][0], spans[end][0] if end < len(spans) else len(later)) for a, end in found]
 
 
 def _align(block_words: int):

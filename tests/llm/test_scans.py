@@ -100,3 +100,11 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
 def test_blocks_below_the_limit_stay():
     assert common_blocks("a b c. d e f.", "a b c. d e f.", 7) == []
     assert common_blocks("x a b c. d e f.", "y a b c. d e f.", 6) == [(2, 15)]
+
+
+def test_repeated_and_reordered_passages_are_blocks():
+    one, two = prose(80, 60), prose(81, 60)
+    whole = lambda later, earlier: sum(end - begin for begin, end in common_blocks(later, earlier)) == len(later)
+    assert whole(one, f"{one}between {one}")
+    assert whole(f"{one}{one}", one)
+    assert whole(f"{two}{one}", f"{one}{two}")
