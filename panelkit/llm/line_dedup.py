@@ -1,14 +1,21 @@
 """Removal of long passages that an earlier document already has.
 
-A line ends at a line break or after a sentence, so a passage pasted into the
-middle of a paragraph has lines of its own.  Documents are paired through equal
-lines: each later document with the first one that has the line.  Every pair is
-aligned with a patience diff: lines that occur once in both texts are matched in
-order, and each match grows over equal words on both sides.  Where that leaves any
-words, the later text's runs of fifty words are looked up in the earlier text at
-every place.  Blocks of at least fifty words are cut from the later document.
-
-The first document that has a line keeps it, so no passage is lost altogether.
+Documents are paired through runs of fifty words, wherever lines begin or end: for
+every run that an earlier document has, a document is paired with an earlier one
+that has the whole run.  Comparing all runs would take several times the space of
+the texts, so each run is filed under its part of 25 words with the smallest hash.
+Neighbouring runs with the same such part form a stretch.  Equal stretches are
+paired at once; single runs are compared only where stretches of several documents
+have the part but differ.
+
+Every pair is aligned with a patience diff: lines that occur once in both texts are
+matched in order, and each match grows over equal words on both sides.  A line ends
+at a line break or after a sentence.  Where that leaves any words, the later text's
+runs of fifty words are looked up in the earlier text at every place, so repeated
+and reordered passages are found too.  Blocks of at least fifty words are cut from
+the later document.
+
+The first document that has a passage keeps it, so none is lost altogether.
 """
 
 from __future__ import annotations
@@ -16,7 +23,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +33,9 @@ from pyspark.sql import functions as F
 from panelkit.llm.tables import broadcast_if_small, materialize, read_table
 
 BLOCK_WORDS = 50
-#: Shorter lines occur in many unrelated texts and pair nothing.
-LINE_WORDS = 5
-#: Equal lines of a pair must hold so many words; a block's first and last line may be cut off.
-PAIR_WORDS = 15
-LINE_END = r"(?<=[.!?])[ \t]+|\n"
+#: Texts are hashed together up to this size.
+CHUNK_BYTES = 1_000_000
+_FACTOR = 0x9E3779B97F4A7C15
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -112,6 +117,79 @@ def common_blocks(later: str, earlier: str, block_words: int = BLOCK_WORDS) -> l
     return [(spans[a][0], spans[end][0] if end < len(spans) else len(later)) for a, end in found]
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
+    return values ^ (values >> np.uint64(31))
+
+
+def _range_hashes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of begins and ends that hashes those ranges of the values, wherever they stand."""
+    powers = np.cumprod(np.full(len(values), _FACTOR, np.uint64))
+    inverse = np.cumprod(np.full(len(values), pow(_FACTOR, -1, 2**64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers)])
+    return lambda begins, ends: _mixed((sums[ends] - sums[begins]) * inverse[begins])
+
+
+def _hashed_runs(texts: list[bytes], size: int) -> tuple[np.ndarray, ...]:
+    """All runs of so many words: number of the text, smallest hash of a part, first word; and the hash function."""
+    codes = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+    blank = np.concatenate([[True], (codes == 32) | ((codes >= 9) & (codes <= 13))])
+    begins, ends = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+    hashes = _range_hashes(_range_hashes(codes.astype(np.uint64) + np.uint64(1))(begins, ends))
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), begins, "right")
+    part = (size + 1) // 2
+    first = np.arange(max(0, len(begins) - part + 1))
+    smallest, length = hashes(first, first + part), 1
+    while length < size - part + 1 and len(smallest):
+        step = min(length, size - part + 1 - length)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        length += step
+    first = np.arange(max(0, len(begins) - size + 1))
+    first = first[text[first] == text[first + size - 1]]
+    return text[first], smallest[first], first, hashes
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        begin = filled = 0
+        for k, text in enumerate(batch.column("text")):
+            filled += len(text.as_buffer())
+            if filled >= CHUNK_BYTES or k == batch.num_rows - 1:
+                yield batch.slice(begin, k + 1 - begin)
+                begin, filled = k + 1, 0
+
+
+def _table(docs: np.ndarray, **hashes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(docs), *(pa.array(h.view(np.int64)) for h in hashes.values())],
+                                      names=["doc_id", *hashes])
+
+
+def _stretches(size: int):
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_chunks(batches):
+            text, part, first, hashes = _hashed_runs([t.as_buffer().to_pybytes() for t in batch.column("text")], size)
+            begins = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (part[1:] != part[:-1])])[: len(text)])
+            ends = np.append(begins[1:], len(text))[: len(begins)] - 1
+            docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            yield _table(docs[text[begins]], part=part[begins], run=hashes(first[begins], first[ends] + size))
+
+    return hashed
+
+
+def _single_runs(size: int):
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_chunks(batches):
+            text, part, first, hashes = _hashed_runs([t.as_buffer().to_pybytes() for t in batch.column("text")], size)
+            borders = np.searchsorted(text, np.arange(batch.num_rows + 1))
+            parts = [p.values.to_numpy(zero_copy_only=False).view(np.uint64) for p in batch.column("parts")]
+            asked = np.concatenate([np.isin(part[borders[k] : borders[k + 1]], p) for k, p in enumerate(parts)])
+            docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            yield _table(docs[text[asked]], run=hashes(first[asked], first[asked] + size))
+
+    return hashed
+
+
 def _align(block_words: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,25 +202,35 @@ def _align(block_words: int):
     return align
 
 
+def _with_earlier(runs: DataFrame, holders: DataFrame, key: list[str]) -> DataFrame:
+    """Each document with the first that has one of its runs."""
+    shared = materialize(holders.filter("earlier != last").drop("last"), "shared-runs")
+    return runs.join(shared, key).filter("doc_id != earlier").select("doc_id", "earlier").distinct()
+
+
+def _overlapping(texts: DataFrame, block_words: int) -> DataFrame:
+    """Pairs doc_id and earlier, so that every run a document repeats is in one of its earlier documents."""
+    ends = F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")
+    stretches = materialize(texts.mapInArrow(_stretches(block_words), "doc_id long, part long, run long"), "stretches")
+    holders = materialize(stretches.groupBy("part", "run").agg(*ends), "first-stretches")
+    # The first document of each stretch stands for all that have it.
+    differing = holders.groupBy("part").agg(F.min("earlier").alias("a"), F.max("earlier").alias("b")).filter("a != b")
+    parts = materialize(
+        holders.join(materialize(differing.select("part"), "shared-parts"), "part", "left_semi")
+        .groupBy(F.col("earlier").alias("doc_id")).agg(F.collect_set("part").alias("parts")), "parts-to-compare")
+    single = materialize(
+        texts.join(parts, "doc_id").mapInArrow(_single_runs(block_words), "doc_id long, run long"), "single-runs")
+    return _with_earlier(stretches, holders, ["part", "run"]).union(
+        _with_earlier(single, single.groupBy("run").agg(*ends), ["run"])).distinct()
+
+
 def repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per document with blocks to cut, the ranges that stay: doc_id, kept (begin, length) and n_blocks.
 
     Places count characters from 0.
     """
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    line = F.trim(F.col("line"))
-    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    lines = materialize(
-        texts.select("doc_id", F.explode(F.split("text", LINE_END)).alias("line"))
-        .filter(spaces >= LINE_WORDS - 1)
-        .select("doc_id", F.xxhash64(line).alias("line"), (spaces + 1).alias("words")), "lines")
-    first = materialize(
-        lines.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last"))
-        .filter("earlier != last").drop("last"), "shared-lines")
-    pairs = materialize(
-        lines.join(first, "line").filter("doc_id != earlier").groupBy("doc_id", "earlier")
-        .agg(F.sum("words").alias("words")).filter(F.col("words") >= min(PAIR_WORDS, block_words)).drop("words"),
-        "overlapping-documents")
+    pairs = materialize(_overlapping(texts, block_words), "overlapping-documents")
     involved = materialize(pairs.select("doc_id").union(pairs.select("earlier")).distinct(), "overlapping-documents")
     involved = materialize(texts.join(broadcast_if_small(involved), "doc_id", "left_semi"), "overlapping-texts")
     # Both joins read the texts by doc_id, without renamed columns, so that Spark shuffles them once for both.

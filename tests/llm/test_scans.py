@@ -102,6 +102,15 @@ def test_blocks_below_the_limit_stay():
     assert common_blocks("x a b c. d e f.", "y a b c. d e f.", 6) == [(2, 15)]
 
 
+def test_passages_are_cut_wherever_their_lines_end(spark):
+    verse = "\n".join(" ".join(prose(60, 80).replace("\n", "").replace(".", "").split()[k : k + 3]) for k in range(0, 78, 3))
+    inner = " ".join(prose(61, 52).replace(".", "").split())
+    texts = [f"{prose(1, 40)}\n{verse}\n{prose(2, 30)}", f"{prose(3, 30)}\n{verse}\n{prose(4, 30)}",
+             f"so {inner} they said", f"but {inner} we heard"]
+    rows = [row.text for row in remove_repeated_blocks(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert rows == [texts[0], f"{prose(3, 30)}\n{prose(4, 30)}", texts[2], "but we heard"]
+
+
 def test_repeated_and_reordered_passages_are_blocks():
     one, two = prose(80, 60), prose(81, 60)
     whole = lambda later, earlier: sum(end - begin for begin, end in common_blocks(later, earlier)) == len(later)
