@@ -111,6 +111,14 @@ def test_passages_are_cut_wherever_their_lines_end(spark):
     assert rows == [texts[0], f"{prose(3, 30)}\n{prose(4, 30)}", texts[2], "but we heard"]
 
 
+def test_passages_whose_parts_stand_in_other_documents_are_cut(spark):
+    parts = [prose(70, 27).replace("\n", ""), prose(71, 27).replace("\n", "")]
+    texts = [f"{prose(1, 40)}{parts[0]}{prose(2, 30)}", f"{prose(3, 40)}{parts[1]}{prose(4, 30)}",
+             f"{prose(5, 30)}{parts[0]}{parts[1]}{prose(6, 30)}", f"{prose(7, 30)}{parts[0]}{parts[1]}{prose(8, 30)}"]
+    rows = [row.text for row in remove_repeated_blocks(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert rows == [*texts[:3], f"{prose(7, 30)}{prose(8, 30)}"]
+
+
 def test_repeated_and_reordered_passages_are_blocks():
     one, two = prose(80, 60), prose(81, 60)
     whole = lambda later, earlier: sum(end - begin for begin, end in common_blocks(later, earlier)) == len(later)
