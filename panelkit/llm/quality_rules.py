@@ -4,9 +4,11 @@ Fixed rules reject very short texts and texts made of repeats.  Further rules
 reject a text when one of its shares (of symbols, capitals, repeated lines or
 repeated words) reaches a cutoff.  Cutoffs are chosen per language from documents
 labelled good or bad: a cutoff qualifies if an exact binomial test shows, at a
-level shared by all tests made, that it rejects at most RISK of the good
+level shared by all languages and shares, that it rejects at most RISK of the good
 documents.  Of those that qualify, the one that best tells bad from good is used;
-where none qualifies, the rule is off.
+where none qualifies, the rule is off.  Languages with too few labelled documents for
+any such proof are tested together and share their cutoffs; the risk then holds for
+them as a whole.
 """
 
 from __future__ import annotations
@@ -101,40 +103,52 @@ def log_binomial_tail(successes: Column, trials: Column, rate: float) -> Column:
 
 def risk_controlled_cutoffs(measures: DataFrame, labels: DataFrame, risk: float = RISK,
                             level: float = LEVEL) -> DataFrame:
-    """One row per stratum with a cutoff in percent for each share, null where none is safe enough."""
+    """One row per stratum with a cutoff in percent for each share, null where none is safe enough.
+
+    Strata with too few good documents to prove any cutoff safe are one row, with is_pooled.
+    """
     labelled = measures.join(labels.filter("quality IN (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
     shares = F.explode(F.array(*(F.struct(F.lit(name).alias("share"), F.col(name).alias("percent"))
                                  for name in SHARES))).alias("found")
-    bars = (labelled.select("stratum", "quality", shares).select("stratum", "quality", "found.*")
-            .groupBy("stratum", "share", "percent")
-            .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
-    everyone = Window.partitionBy("stratum", "share")
+    counts = F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")
+    bars = materialize(labelled.select("stratum", "quality", shares).select("stratum", "quality", "found.*")
+                       .groupBy("stratum", "share", "percent").agg(*counts), "label-counts")
+    # Cutoffs of one share are tested from the highest down until one fails, so only the shares of all
+    # strata, and of the pooled ones together, have to divide the level.
+    allowed = math.log(level / (len(SHARES) * (bars.select("stratum").distinct().count() + 1)))
+    all_good = F.sum("good").over(Window.partitionBy("stratum", "share"))
+    bars = bars.withColumn("is_pooled", all_good * math.log1p(-risk) > allowed).groupBy(
+        "is_pooled", F.when(~F.col("is_pooled"), F.col("stratum")).alias("stratum"), "share", "percent").agg(
+        F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    everyone = Window.partitionBy("is_pooled", "stratum", "share")
     upwards = everyone.orderBy(F.desc("percent"))
     rejected = materialize(bars.select(
-        "stratum", "share", "percent", F.sum("good").over(everyone).alias("all_good"),
+        "is_pooled", "stratum", "share", "percent", F.sum("good").over(everyone).alias("all_good"),
         F.sum("good").over(upwards).alias("good"), F.sum("bad").over(upwards).alias("bad")), "cutoffs")
-    allowed = math.log(level / max(1, rejected.count()))
-    possible = rejected.filter((F.col("percent") > 0) & (F.col("good") <= F.col("all_good") * risk))
-    safe = possible.filter(log_binomial_tail(F.col("good"), F.col("all_good"), risk) <= allowed)
+    possible = (F.col("percent") > 0) & (F.col("good") <= F.col("all_good") * risk)
+    is_safe = F.when(possible, log_binomial_tail(F.col("good"), F.col("all_good"), risk) <= allowed)
     gain = F.col("bad") - GOOD_WEIGHT * F.col("good")
-    best = safe.filter(gain > 0).groupBy("stratum", "share").agg(
-        F.max_by("percent", F.struct(gain, "percent")).alias("cutoff"))
-    return best.groupBy("stratum").agg(
+    best = rejected.groupBy("is_pooled", "stratum", "share").agg(
+        F.max_by("percent", F.when(is_safe & (gain > 0), F.struct(gain, "percent"))).alias("cutoff"))
+    return best.groupBy("is_pooled", "stratum").agg(
         *(F.max(F.when(F.col("share") == name, F.col("cutoff"))).alias(f"{name}_cutoff") for name in SHARES))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, stratum_column: str = "lang", risk: float = RISK) -> DataFrame:
     """Apply all rules: doc_id, the counts of each text, base_failed and kept.
 
-    One row per input row.  A null text has no words and is rejected.  Documents
-    of a stratum without enough labelled documents only have to pass the fixed rules.
+    One row per input row.  A null text has no words and is rejected.  Strata
+    without enough labelled documents share their cutoffs.
     """
     measures = materialize(text_measures(docs, stratum_column), "text-measures")
     cutoffs = materialize(risk_controlled_cutoffs(measures, labels, risk), "cutoffs")
-    cutoffs = cutoffs.withColumnRenamed("stratum", "judged")
+    pooled = cutoffs.filter("is_pooled").first()
+    cutoffs = cutoffs.filter("not is_pooled").withColumnRenamed("stratum", "judged")
     fails = F.lit(False)
     for name in SHARES:
-        fails = fails | F.coalesce(F.col(name) >= F.col(f"{name}_cutoff"), F.lit(False))
+        shared = F.lit(pooled[f"{name}_cutoff"] if pooled else None).cast("int")
+        cutoff = F.when(F.col("is_pooled").isNull(), shared).otherwise(F.col(f"{name}_cutoff"))
+        fails = fails | F.coalesce(F.col(name) >= cutoff, F.lit(False))
     base_failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return measures.join(cutoffs, measures.stratum.eqNullSafe(cutoffs.judged), "left").select(

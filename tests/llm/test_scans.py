@@ -2,6 +2,8 @@ import base64
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from panelkit.llm import license_scan, quality_rules, secret_scan
 from panelkit.llm.line_dedup import common_blocks, remove_repeated_blocks
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -72,6 +74,14 @@ def test_quality_counts_and_cutoffs(spark):
     assert all(row.kept != row.base_failed for row in quality_rules.judge_documents(docs, few).collect())
 
 
+def test_languages_with_few_labels_share_cutoffs(spark):
+    texts = [prose(k, 30) for k in range(2_700)] + [re.sub(" ", "## ", prose(k, 30)) for k in range(300)]
+    docs = documents(spark, texts).withColumn("lang", F.concat(F.lit("l"), F.col("doc_id") % 6))
+    labels = spark.createDataFrame([(k, int(k < 2_700)) for k in range(3_000)], "doc_id long, quality int")
+    kept = {row.doc_id: row.kept for row in quality_rules.judge_documents(docs, labels).collect()}
+    assert all(kept[k] == (k < 2_700) for k in range(3_000))
+
+
 def test_binomial_tail(spark):
     from math import comb, log
     tail = lambda k, n, p: log(sum(comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1)))
