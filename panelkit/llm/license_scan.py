@@ -93,14 +93,18 @@ def _phrase_places(matches: DataFrame) -> DataFrame:
 
 def _notice_spans(matches: DataFrame) -> DataFrame:
     """Per document the labels of notices of which a span holds enough, and the best share."""
-    in_text = Window.partitionBy("doc_id", "notice").orderBy("place", "notice_place")
-    shift = F.abs(F.col("place") - F.col("notice_place") - F.lag(F.col("place") - F.col("notice_place")).over(in_text))
-    gap = F.col("place") - F.lag("place").over(in_text)
-    breaks = F.coalesce(((shift > MOST_SHIFT) | (gap > MOST_GAP)).cast("int"), F.lit(1))
+    # Phrases that a notice repeats also match on far diagonals; those must not cut the copy's own.
+    by_offset = Window.partitionBy("doc_id", "notice").orderBy("offset", "place")
+    in_text = Window.partitionBy("doc_id", "notice", "diagonals").orderBy("place", "notice_place")
+    breaks = lambda name, most, order: F.sum(F.coalesce(F.col(f"{name}_step") > most, F.lit(True)).cast("int")).over(order)
+    step = lambda name, order: F.col(name) - F.lag(name).over(order)
     spans = (
-        matches.filter("not is_phrase").withColumn("breaks", breaks)
-        .withColumn("span", F.sum("breaks").over(in_text))
-        .groupBy("doc_id", "notice", "label", "grams", "span")
+        matches.filter("not is_phrase").withColumn("offset", F.col("place") - F.col("notice_place"))
+        .withColumn("offset_step", step("offset", by_offset))
+        .withColumn("diagonals", breaks("offset", MOST_SHIFT, by_offset))
+        .withColumn("place_step", step("place", in_text))
+        .withColumn("span", breaks("place", MOST_GAP, in_text))
+        .groupBy("doc_id", "notice", "label", "grams", "diagonals", "span")
         .agg((F.count_distinct("notice_place") / F.col("grams")).alias("share")))
     return spans.filter(F.col("share") >= LEAST_SHARE).groupBy("doc_id").agg(
         F.collect_set("label").alias("more"), F.max("share").alias("share"))

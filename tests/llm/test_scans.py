@@ -58,6 +58,12 @@ def test_license_phrases_and_changed_notices(spark):
     assert changed.labels == "mit" and 0.6 <= changed.score < 1
 
 
+def test_notices_that_repeat_a_phrase_are_found_when_changed(spark):
+    notice = license_scan.NOTICES[1][1].replace("Version 2.0", "v2.0")
+    row = license_scan.scan_licenses(documents(spark, [f"{prose(1)} {notice} {prose(2)}"])).first()
+    assert (row.base_labels, row.labels) == ("", "apache-2") and 0.6 <= row.score < 1
+
+
 def test_quality_counts_and_cutoffs(spark):
     clean = [prose(k, 60) for k in range(3_000)]
     noisy = [re.sub(" ", "## ", prose(k, 60)) for k in range(3_000, 3_400)]
