@@ -19,10 +19,10 @@ from panelkit.llm.secret_scan import redact_secrets
 from panelkit.llm.tables import broadcast_if_small, materialize, read_table
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Drop the documents whose doc_id a table lists; every column stays."""
+def _without(docs: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Drop the documents whose key is a doc_id that a table lists; every column stays."""
     listed = materialize(unwanted.select(F.col("doc_id").alias("_unwanted_id")).distinct(), "unwanted")
-    return docs.join(broadcast_if_small(listed), docs["doc_id"].eqNullSafe(F.col("_unwanted_id")), "left_anti")
+    return docs.join(broadcast_if_small(listed), docs[key].eqNullSafe(F.col("_unwanted_id")), "left_anti")
 
 
 def _like(changed: DataFrame, docs: DataFrame) -> DataFrame:
@@ -33,7 +33,11 @@ def _like(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, judge_documents(docs, read_table(spark, data_dir, "labels")).filter("not kept"))
+    # Verdicts are matched by a stored key of each row, as ids may be null.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    labels = rows.join(read_table(spark, data_dir, "labels"), "doc_id").select(F.col("_row").alias("doc_id"), "quality")
+    verdicts = judge_documents(rows.withColumn("doc_id", F.col("_row")), labels)
+    return _without(rows, verdicts.filter("not kept"), "_row").drop("_row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

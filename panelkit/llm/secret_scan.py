@@ -139,8 +139,9 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     overlap none of them.  One row per input row; a null text counts as empty.
     """
     text = F.col("text")
+    # Ids may be null or repeated, so each row's strings come back to it by a stored key.
     rows = materialize(docs.select("doc_id", text_or_empty("text").alias("text")).select(
-        "doc_id",
+        "doc_id", F.monotonically_increasing_id().alias("row"),
         F.concat(_spans(text, ASSIGNMENT, "assign", (2, LEAST_ASSIGNED)), _spans(text, ACCESS_KEY, "access"),
                  _spans(text, HEXADECIMAL, "hex")).alias("base_spans"),
         _spans(text, CANDIDATE, "random").alias("candidates"),
@@ -155,19 +156,21 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     # Each text's strings are matched with the accepted ones and put back beside its known forms.
     added = (
         rows.filter(F.size("candidates") > 0)
-        .select("doc_id", "base_spans", F.explode(F.arrays_zip("candidates", "values")).alias("found"))
+        .select("row", "base_spans", F.explode(F.arrays_zip("candidates", "values")).alias("found"))
         .filter(~overlaps(F.col("found.candidates")))
-        .select("doc_id", F.col("found.candidates").alias("span"), F.col("found.values").alias("value"))
-        .join(random, "value").groupBy(F.col("doc_id").alias("found_id")).agg(F.collect_set("span").alias("added")))
-    return rows.join(materialize(added, "random-spans"), F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select(
+        .select("row", F.col("found.candidates").alias("span"), F.col("found.values").alias("value"))
+        .join(random, "value").groupBy(F.col("row").alias("found_row")).agg(F.collect_set("span").alias("added")))
+    return rows.join(materialize(added, "random-spans"), F.col("row") == F.col("found_row"), "left").select(
         "doc_id", "base_spans", F.array_sort(F.concat("base_spans", F.coalesce(
             "added", F.array().cast(_SPANS)))).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """Replace every secret in the column text by a mask; all rows and other columns stay."""
-    found = find_secrets(docs).filter(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_found_id"), F.col("spans").alias("_spans")).dropDuplicates(["_found_id"])
+    columns = docs.columns
+    docs = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    found = find_secrets(docs.select(F.col("_row").alias("doc_id"), "text")).filter(F.size("spans") > 0).select(
+        F.col("doc_id").alias("_found_row"), F.col("spans").alias("_spans"))
     found = materialize(found, "secrets")
     text = docs["text"]
 
@@ -182,8 +185,8 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     clean = F.aggregate("_spans", start, step, lambda done: F.concat(
         done["text"], F.substring(text, done["at"].cast("int") + 1, F.length(text))))
     masked = F.when(F.col("_spans").isNull(), text).otherwise(clean)
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_found_id")), "left").select(
-        *(masked.alias("text") if name == "text" else docs[name] for name in docs.columns))
+    return docs.join(found, docs["_row"] == F.col("_found_row"), "left").select(
+        *(masked.alias("text") if name == "text" else docs[name] for name in columns))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelkit.llm import license_scan, quality_rules, secret_scan
 from panelkit.llm.line_dedup import common_blocks, remove_repeated_blocks
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -38,6 +39,17 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert [row.text for row in clean.orderBy("doc_id").collect()] == ["a [secret] b", None, "plain", "[secret]"]
 
 
+def test_rows_without_an_id_are_judged_by_themselves(spark, tmp_path):
+    # The passwords are made up for the test.
+    texts = ["a token=abcdef1 b", "plain words here", f"{prose(1)} password=abcdef1"]
+    docs = documents(spark, texts).withColumn("doc_id", F.lit(None).cast("long"))
+    clean = {row.words: row.text for row in secret_scan.redact_secrets(docs).collect()}
+    assert clean == {0: "a [secret] b", 1: texts[1], 2: f"{prose(1)} [secret]"}
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.reject_low_quality(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and [row.words for row in kept.collect()] == [2]
+
+
 def test_license_phrases_and_changed_notices(spark):
     notice = license_scan.NOTICES[0][1].replace("free of charge, ", "").replace("files", "data files")
     texts = ODD_TEXTS + ["Under the MIT  License; under the mit-license!", "under the K mit license", notice,
