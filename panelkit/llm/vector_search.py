@@ -5,7 +5,8 @@ A search walks the tree best bin first: a priority queue holds the children of a
 nodes opened so far, and the one whose centre has the largest inner product with
 the query is opened next.  How many leaves a search visits is calibrated: for a
 fixed set of queries the true neighbours are found over all vectors, and visits
-widen until the wanted share of those neighbours lies in the leaves visited.
+widen until the wanted share of those neighbours lies in the leaves visited.  A search
+goes on beyond that until its leaves hold enough vectors for a full answer.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ CALIBRATION_QUERIES = 256
 RECALL = 0.98
 #: Most vectors, and most queries, that one search task compares at a time.
 CELL_ROWS = 8_192
+#: Vectors that a task sends on at a time, as each is copied for every leaf that has to compare it.
+SENT_ROWS = 4_096
 _SALTS = 64
 
 
@@ -76,14 +79,15 @@ class KMeansTree:
                 todo += [(child, rows[nearest == k]) for k, child in enumerate(self.children[node])]
         return leaf
 
-    def visit(self, query: np.ndarray, most: int) -> list[int]:
-        """The first `most` leaves of a best-bin-first search."""
+    def visit(self, query: np.ndarray, leaves: int, sizes: dict[int, int] | None = None, vectors: int = 0) -> list[int]:
+        """The leaves of a best-bin-first search: so many, and more until they hold so many vectors."""
         queue = [(0.0, self.root)]
         found: list[int] = []
-        while queue and len(found) < most:
+        while queue and (len(found) < leaves or vectors > 0):
             _, node = heappop(queue)
             if node < 0:
                 found.append(-1 - node)
+                vectors -= (sizes or {}).get(-1 - node, 0)
                 continue
             for score, child in zip((self.centres[node] @ query).tolist(), self.children[node]):
                 heappush(queue, (-score, child))
@@ -117,19 +121,21 @@ def _results(queries, vectors: np.ndarray, scores: np.ndarray) -> pa.Table:
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """Vectors that take part, as doubles: of the commonest length, finite and not zero."""
+    """Vectors that take part: of the commonest length, finite and not zero, with a digest of 128 bits."""
+    kind = vectors.schema[vector_column].dataType.simpleString()
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"),
-                          F.col(vector_column).cast("array<double>").alias("embedding")).filter(
+                          F.col(vector_column).cast(kind if kind == "array<float>" else "array<double>").alias("embedding")).filter(
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
         & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0))
     lengths = rows.groupBy(F.size("embedding").alias("length")).count()
     common = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0]
-    return rows.filter(F.size("embedding") == F.lit(common))
+    return rows.filter(F.size("embedding") == F.lit(common)).withColumns(
+        {"digest": F.xxhash64("embedding"), "check": F.xxhash64(F.lit("check"), "embedding")})
 
 
-def _distinct_vectors(rows: DataFrame, most: int) -> DataFrame:
-    """One row per different vector: its smallest id and its `most` smallest ids.
+def _equal_vectors(rows: DataFrame, most: int) -> DataFrame:
+    """One row per different vector, known by its digest: its smallest id and its `most` smallest ids.
 
     Of equal vectors only those can be among a query's neighbours, since ties go
     to smaller ids.  A first pass over salted groups keeps a hot vector's rows apart.
@@ -138,8 +144,8 @@ def _distinct_vectors(rows: DataFrame, most: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("vec_id"))
         return frame.withColumn("place", place).filter(F.col("place") <= most).drop("place")
 
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(_SALTS)))
-    return (smallest(smallest(salted, "embedding", "salt"), "embedding").groupBy("embedding")
+    salted = rows.select("vec_id", "digest", "check").distinct().withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(_SALTS)))
+    return (smallest(smallest(salted, "digest", "check", "salt"), "digest", "check").groupBy("digest", "check")
             .agg(F.min("vec_id").alias("vector"), F.sort_array(F.collect_list("vec_id")).alias("ids")))
 
 
@@ -183,8 +189,8 @@ def _search_cell(neighbours: int):
 
 
 def _by_leaf(frame: DataFrame) -> dict[int, int]:
-    """Cells that each leaf's rows are dealt to; there are as many leaves as the tree has."""
-    return {row.leaf: -(-row["count"] // CELL_ROWS) for row in frame.groupBy("leaf").count().collect()}
+    """How many rows each leaf has; there are as many leaves as the tree has."""
+    return {row.leaf: row["count"] for row in frame.groupBy("leaf").count().collect()}
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, recall: float = RECALL,
@@ -198,11 +204,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     commonest length, and rows without an id take no part.
     """
     spark = vectors.sparkSession
+    usable = _usable(vectors, id_column, vector_column)
     # A query may find itself, so one more neighbour is looked up.
-    distinct = materialize(_distinct_vectors(_usable(vectors, id_column, vector_column), neighbours + 1), "vectors")
-    asked = _usable(queries, id_column, vector_column).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
-    named = materialize(asked.join(distinct, "embedding").select("query_id", "vector", "embedding"), "queries")
-    points = named.select("vector", "embedding").distinct()
+    equal = materialize(_equal_vectors(usable, neighbours + 1), "equal-vectors")
+    distinct = materialize(
+        usable.join(equal.select(F.col("vector").alias("vec_id"), "digest", "check"), ["vec_id", "digest", "check"])
+        .dropDuplicates(["vec_id", "digest", "check"]).select(F.col("vec_id").alias("vector"), "embedding"), "vectors")
+    asked = _usable(queries, id_column, vector_column).select(F.col("vec_id").alias("query_id"), "digest", "check").distinct()
+    named = materialize(asked.join(equal, ["digest", "check"]).select("query_id", "vector"), "queries")
+    points = materialize(distinct.join(named.select("vector").distinct(), "vector"), "query-vectors")
 
     total = distinct.count()
     sample = distinct.orderBy(F.xxhash64("vector"), "vector").limit(SAMPLE_VECTORS).select("embedding").toArrow()
@@ -216,21 +226,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
                 leaf = shared.value.assign(_matrix(batch.column("embedding")))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], names=[*batch.schema.names, "leaf"])
 
-    schema = "vector long, embedding array<double>, leaf long"
+    numbers = distinct.schema["embedding"].dataType.simpleString()
+    schema = f"vector long, embedding {numbers}, leaf long"
     index = materialize(distinct.select("vector", "embedding").mapInArrow(assign, schema), "vector-index")
     visits = _visits_needed(points, index, tree, neighbours + 1, recall)
+    held = _by_leaf(index)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                leaves = [shared.value.visit(query, visits) for query in _matrix(batch.column("embedding"))]
-                rows = batch.take(pa.array(np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(np.concatenate(leaves).astype(np.int64))],
-                    names=[*rows.schema.names, "leaf"])
+            leaves = [shared.value.visit(query, visits, held, neighbours + 1) for query in _matrix(batch.column("embedding"))]
+            if leaves:
+                asked = np.repeat(batch.column("vector").to_numpy(), [len(x) for x in leaves])
+                yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(np.concatenate(leaves).astype(np.int64))],
+                                                 names=["vector", "leaf"])
 
-    routed = materialize(points.mapInArrow(route, schema), "routed-queries")
-    sizes = spark.sparkContext.broadcast((_by_leaf(index), _by_leaf(routed)))
+    routed = materialize(points.mapInArrow(route, "vector long, leaf long"), "routed-queries")
+    cells = lambda counts: {leaf: -(-n // CELL_ROWS) for leaf, n in counts.items()}
+    sizes = spark.sparkContext.broadcast((cells(held), cells(_by_leaf(routed))))
 
     def deal(own: int):
         """Give each row a cell of its leaf, and copy it to every cell of the other side."""
@@ -243,20 +255,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
                     for other in range(sizes.value[1 - own].get(leaf, 0)):
                         rows.append(row)
                         cells.append(f"{leaf}:{mine}:{other}" if own == 0 else f"{leaf}:{other}:{mine}")
-                part = batch.take(pa.array(rows, pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("vector"), part.column("embedding"), pa.array(cells, pa.string())],
-                    names=["vector", "embedding", "cell"])
+                for begin in range(0, len(rows), SENT_ROWS):
+                    part = batch.take(pa.array(rows[begin : begin + SENT_ROWS], pa.int64()))
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("vector"), part.column("embedding"), pa.array(cells[begin : begin + SENT_ROWS])],
+                        names=["vector", "embedding", "cell"])
         return copy
 
-    cell = "vector long, embedding array<double>, cell string"
+    cell = f"vector long, embedding {numbers}, cell string"
     near = (index.mapInArrow(deal(0), cell).groupBy("cell")
-            .cogroup(routed.mapInArrow(deal(1), cell).groupBy("cell"))
+            .cogroup(routed.join(points, "vector").select("vector", "embedding", "leaf").mapInArrow(deal(1), cell).groupBy("cell"))
             .applyInArrow(_search_cell(neighbours + 1), "query long, vector long, score double"))
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vector"))
     found = materialize(near.withColumn("place", best).filter(F.col("place") <= neighbours + 1)
                         .select(F.col("query"), F.col("vector").alias("neighbour"), "score")
-                        .join(distinct.select(F.col("vector").alias("neighbour"), "ids"), "neighbour")
+                        .join(equal.select(F.col("vector").alias("neighbour"), "ids"), "neighbour")
                         .select("query", "score", F.explode("ids").alias("vec_id")), "neighbours")
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     found = found.withColumn("place", place).filter(F.col("place") <= neighbours + 1).drop("place")

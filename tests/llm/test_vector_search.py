@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from panelkit.llm.vector_search import nearest_neighbours
 
@@ -27,6 +28,17 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_a_small_far_off_group_gets_full_answers(spark):
+    random = np.random.default_rng(4)
+    near = random.normal(size=(4_000, 8)) + [20, 0, 0, 0, 0, 0, 0, 0]
+    far = random.normal(size=(8, 8)) * 0.01 - [20, 0, 0, 0, 0, 0, 0, 0]
+    rows = spark.createDataFrame(list(enumerate(np.vstack([far, near]).tolist())), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows.union(rows.limit(100)), rows.filter("vec_id < 8 OR vec_id % 200 = 0"))
+    counts = {row.query_id: (row["count"], row.different) for row in found.groupBy("query_id").agg(
+        F.count("*").alias("count"), F.countDistinct("vec_id").alias("different")).collect()}
+    assert counts == {k: (20, 20) for k in [*range(8), *range(200, 4_008, 200)]}
+
+
 def test_few_and_no_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 2.0])], "vec_id long, embedding array<float>")
     found = [tuple(row) for row in nearest_neighbours(rows, rows.filter("vec_id = 0")).orderBy("rank").collect()]
