@@ -1,55 +1,42 @@
 """Removal of long passages that an earlier document already has.
 
-Documents are paired through runs of fifty words, wherever lines begin or end: for
-every run that an earlier document has, a document is paired with an earlier one
-that has the whole run.  Comparing all runs would take several times the space of
-the texts, so each run is filed under its part of 25 words with the smallest hash.
-Neighbouring runs with the same such part form a stretch.  Equal stretches are
-paired at once; single runs are compared only where stretches of several documents
-have the part but differ.
-
-Every pair is aligned with a patience diff: lines that occur once in both texts are
-matched in order, and each match grows over equal words on both sides.  A line ends
-at a line break or after a sentence.  Where that leaves any words, the later text's
-runs of fifty words are looked up in the earlier text at every place, so repeated
-and reordered passages are found too.  Blocks of at least fifty words are cut from
-the later document.
+Texts are cut into lines by their content: of every run of fifty words, the 25 in a
+row with the smallest hash are its line.  Two documents with the same passage so have
+its lines in common, wherever line breaks stand.  A line that only one document has
+pairs nothing.  For each other line a document is paired with the first that has the
+passage around it; neighbouring runs with one line are looked up together, and single
+runs only where documents have the line but differ around it.
+
+Every pair is aligned with a patience diff over runs of fifty words: runs that occur
+once in both texts are matched, the longest part of them that is in order in both
+texts is kept, and each match grows over equal words.  What remains of the later text
+is aligned again until it has no such run left, so repeated and reordered passages are
+found too.  The blocks are cut from the later document.
 
 The first document that has a passage keeps it, so none is lost altogether.
+
+Texts are read whole.  A task holds a few numbers for each byte of one text, or of
+several short ones at a time.
 """
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.tables import broadcast_if_small, materialize, read_table
+from panelkit.llm.tables import TEXT_ROWS, broadcast_if_small, materialize, read_table
 
 BLOCK_WORDS = 50
 #: Texts are hashed together up to this size.
 CHUNK_BYTES = 1_000_000
 _FACTOR = 0x9E3779B97F4A7C15
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
-
-def _lines(text: str) -> tuple[list[tuple[int, int]], list[str], list[int]]:
-    """A text's word positions, its words and the numbers of the words that start a line."""
-    spans = [found.span() for found in _WORD.finditer(text)]
-    words = [text[a:b] for a, b in spans]
-    starts = [0] if words else []
-    for k in range(1, len(words)):
-        if words[k - 1][-1] in ".!?" or "\n" in text[spans[k - 1][1] : spans[k][0]]:
-            starts.append(k)
-    return spans, words, starts
-
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest part of the pairs, sorted by first place, whose second places increase too."""
@@ -68,75 +55,91 @@ def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def _runs_in_both(words: list[str], others: list[str], size: int) -> list[tuple[int, int]]:
-    """Ranges of `words` covered by runs of so many words that `others` has anywhere."""
-    if min(len(words), len(others)) < size:
-        return []
-    numbers: dict[str, int] = {}
-    runs = np.array([numbers.setdefault(word, len(numbers)) for word in others + words])
-    # Equal numbers mean equal runs; two runs that touch or overlap make a longer one.
-    length = 1
-    while length < size:
-        step = min(length, size - length)
-        runs = np.unique(runs[:-step] * (int(runs.max()) + 1) + runs[step:], return_inverse=True)[1]
-        length += step
-    found: list[tuple[int, int]] = []
-    for k in np.flatnonzero(np.isin(runs[len(others) :], runs[: len(others) - size + 1])).tolist():
-        if found and k <= found[-1][1]:
-            found[-1] = (found[-1][0], k + size)
-        else:
-            found.append((k, k + size))
-    return found
-
-
-def common_blocks(later: str, earlier: str, block_words: int = BLOCK_WORDS) -> list[tuple[int, int]]:
-    """Character ranges of `later` that `earlier` has too, each of at least so many words."""
-    spans, words, starts = _lines(later)
-    _, others, other_starts = _lines(earlier)
-    key = lambda w, s, k: " ".join(w[s[k] : s[k + 1] if k + 1 < len(s) else len(w)])
-    mine = [key(words, starts, k) for k in range(len(starts))]
-    theirs = [key(others, other_starts, k) for k in range(len(other_starts))]
-    times, other_times = Counter(mine), Counter(theirs)
-    place = {line: other_starts[k] for k, line in enumerate(theirs) if other_times[line] == 1}
-    matches = _in_order([(starts[k], place[line]) for k, line in enumerate(mine) if times[line] == 1 and line in place])
-    found: list[tuple[int, int]] = []
-    done, other_done = 0, 0
-    for a, b in matches:
-        if a < done or b < other_done:
-            continue
-        end, other_end = a, b
-        while end < len(words) and other_end < len(others) and words[end] == others[other_end]:
-            end, other_end = end + 1, other_end + 1
-        while a > done and b > other_done and words[a - 1] == others[b - 1]:
-            a, b = a - 1, b - 1
-        done, other_done = end, other_end
-        if end - a >= block_words:
-            found.append((a, end))
-    if sum(end - a for a, end in found) < len(words):
-        found = _runs_in_both(words, others, block_words)
-    return [(spans[a][0], spans[end][0] if end < len(spans) else len(later)) for a, end in found]
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
     return values ^ (values >> np.uint64(31))
 
 
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.cumprod(np.full(size, factor, np.uint64)) for factor in (_FACTOR, pow(_FACTOR, -1, 2**64)))
+
+
 def _range_hashes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function of begins and ends that hashes those ranges of the values, wherever they stand."""
-    powers = np.cumprod(np.full(len(values), _FACTOR, np.uint64))
-    inverse = np.cumprod(np.full(len(values), pow(_FACTOR, -1, 2**64), np.uint64))
+    powers, inverse = (p[: len(values)] for p in _powers(max(1 << 17, 1 << len(values).bit_length())))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers)])
     return lambda begins, ends: _mixed((sums[ends] - sums[begins]) * inverse[begins])
 
 
+def _hashed_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of UTF-8 text begin, and a hash of each."""
+    blank = np.concatenate([[True], (codes == 32) | ((codes >= 9) & (codes <= 13)), [True]])
+    begins, ends = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+    return begins, _range_hashes(codes.astype(np.uint64) + np.uint64(1))(begins, ends)
+
+
+def _matched_runs(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Which of a text's runs a patience diff, repeated on what remains, matches with another text's."""
+    matched = np.zeros(len(mine), bool)
+    their_runs, their_place, their_times = np.unique(theirs, return_index=True, return_counts=True)
+    remaining = np.flatnonzero(np.isin(mine, their_runs))
+    while len(remaining):
+        runs, place, times = np.unique(mine[remaining], return_index=True, return_counts=True)
+        other = np.searchsorted(their_runs, runs)
+        # Where every run is repeated, its first places are matched.
+        once = (times == 1) & (their_times[other] == 1)
+        chosen = once if once.any() else np.ones(len(runs), bool)
+        here, there = remaining[place[chosen]], their_place[other[chosen]]
+        order = np.argsort(here)
+        here, there = here[order], there[order]
+        starts = np.concatenate([[True], (np.diff(here) != 1) | (np.diff(there) != 1)])
+        for a, b in _in_order(list(zip(here[starts].tolist(), there[starts].tolist()))):
+            if not matched[a]:
+                length = min(len(mine) - a, len(theirs) - b)
+                differ = np.flatnonzero(mine[a : a + length] != theirs[b : b + length])
+                matched[a : a + (differ[0] if len(differ) else length)] = True
+                back = min(a, b)
+                differ = np.flatnonzero(mine[a - back : a] != theirs[b - back : b])
+                matched[a - back + (differ[-1] + 1 if len(differ) else 0) : a] = True
+        remaining = remaining[~matched[remaining]]
+    return matched
+
+
+def _common_blocks(later: np.ndarray, earlier: np.ndarray, size: int) -> list[tuple[int, int]]:
+    begins, words = _hashed_words(later)
+    _, others = _hashed_words(earlier)
+    if min(len(words), len(others)) < size:
+        return []
+    runs = []
+    for values in (words, others):
+        first = np.arange(len(values) - size + 1)
+        runs.append(_range_hashes(values)(first, first + size))
+    edges = np.flatnonzero(np.diff(_matched_runs(*runs).astype(np.int8), prepend=0, append=0))
+    if not len(edges):
+        return []
+    characters = np.concatenate([[0], np.cumsum((later & 0xC0) != 0x80)])
+    place = np.append(characters[begins], characters[-1])
+    found: list[tuple[int, int]] = []
+    for a, b in zip(edges[::2].tolist(), (edges[1::2] + size - 1).tolist()):
+        begin, end = int(place[a]), int(place[b])
+        # Matches that touch or overlap make one block.
+        if found and begin <= found[-1][1]:
+            begin = found.pop()[0]
+        found.append((begin, end))
+    return found
+
+
+def common_blocks(later: str, earlier: str, block_words: int = BLOCK_WORDS) -> list[tuple[int, int]]:
+    """Character ranges of `later` that `earlier` has too, each of at least so many words."""
+    return _common_blocks(*(np.frombuffer(text.encode(), np.uint8) for text in (later, earlier)), block_words)
+
+
 def _hashed_runs(texts: list[bytes], size: int) -> tuple[np.ndarray, ...]:
     """All runs of so many words: number of the text, smallest hash of a part, first word; and the hash function."""
-    codes = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-    blank = np.concatenate([[True], (codes == 32) | ((codes >= 9) & (codes <= 13))])
-    begins, ends = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
-    hashes = _range_hashes(_range_hashes(codes.astype(np.uint64) + np.uint64(1))(begins, ends))
+    begins, words = _hashed_words(np.frombuffer(b" ".join(texts), np.uint8))
+    hashes = _range_hashes(words)
     text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), begins, "right")
     part = (size + 1) // 2
     first = np.arange(max(0, len(begins) - part + 1))
@@ -192,10 +195,11 @@ def _single_runs(size: int):
 
 def _align(block_words: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = lambda text: np.frombuffer(text.as_buffer(), np.uint8)
         for batch in batches:
-            later, earlier = batch.column("text").to_pylist(), batch.column("earlier_text").to_pylist()
-            blocks = [common_blocks(a, b, block_words) for a, b in zip(later, earlier)]
-            rows = [(doc, *block) for doc, found in zip(batch.column("doc_id").to_pylist(), blocks) for block in found]
+            rows = [(doc, *block) for doc, later, earlier in zip(
+                batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("earlier_text"))
+                for block in _common_blocks(codes(later), codes(earlier), block_words)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[k] for row in rows], pa.int64()) for k in range(3)], names=["doc_id", "begin", "end"])
 
@@ -211,7 +215,8 @@ def _with_earlier(runs: DataFrame, holders: DataFrame, key: list[str]) -> DataFr
 def _overlapping(texts: DataFrame, block_words: int) -> DataFrame:
     """Pairs doc_id and earlier, so that every run a document repeats is in one of its earlier documents."""
     ends = F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")
-    stretches = materialize(texts.mapInArrow(_stretches(block_words), "doc_id long, part long, run long"), "stretches")
+    stretches = materialize(texts.mapInArrow(_stretches(block_words), "doc_id long, part long, run long"), "stretches",
+                            TEXT_ROWS)
     holders = materialize(stretches.groupBy("part", "run").agg(*ends), "first-stretches")
     # The first document of each stretch stands for all that have it.
     differing = holders.groupBy("part").agg(F.min("earlier").alias("a"), F.max("earlier").alias("b")).filter("a != b")
@@ -219,7 +224,8 @@ def _overlapping(texts: DataFrame, block_words: int) -> DataFrame:
         holders.join(materialize(differing.select("part"), "shared-parts"), "part", "left_semi")
         .groupBy(F.col("earlier").alias("doc_id")).agg(F.collect_set("part").alias("parts")), "parts-to-compare")
     single = materialize(
-        texts.join(parts, "doc_id").mapInArrow(_single_runs(block_words), "doc_id long, run long"), "single-runs")
+        texts.join(parts, "doc_id").mapInArrow(_single_runs(block_words), "doc_id long, run long"), "single-runs",
+        TEXT_ROWS)
     return _with_earlier(stretches, holders, ["part", "run"]).union(
         _with_earlier(single, single.groupBy("run").agg(*ends), ["run"])).distinct()
 
@@ -245,7 +251,7 @@ def repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     return materialize(
         blocks.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("blocks"))
         .select("doc_id", F.size("blocks").alias("n_blocks"), gaps.alias("gaps"))
-        .select("doc_id", "n_blocks", F.col("gaps.at").alias("rest"), F.col("gaps.kept").alias("kept")), "kept-ranges")
+        .select("doc_id", "n_blocks", F.col("gaps.at").alias("rest"), F.col("gaps.kept").alias("kept")), "kept-ranges", TEXT_ROWS)
 
 
 def remove_repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:

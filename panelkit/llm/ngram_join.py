@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
 from panelkit.llm.shingles import Shingler, mix
-from panelkit.llm.tables import materialize, read_table
+from panelkit.llm.tables import TEXT_ROWS, materialize, read_table
 
 BLOCK_SHINGLES = 1_000_000
 BUCKET_SHINGLES = 3_000_000
@@ -48,7 +48,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, lis
     size = 0
     for batch in batches:
         keys = batch.column(0).to_pylist()
-        texts = batch.column(1).cast(pa.binary()).to_pylist()
+        texts = (text.as_py() for text in batch.column(1).cast(pa.binary()))
         for key, found in zip(keys, shingler.sets(texts)):
             ids.append(key)
             sets.append(found)
@@ -226,7 +226,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     described = materialize(
         texts.mapInArrow(_describe, "doc_id long, size long, digest_a long, digest_b long, is_shingle boolean"),
-        "shingle-sets")
+        "shingle-sets", TEXT_ROWS)
     sizes = described.filter("not is_shingle").drop("is_shingle")
     totals = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     hot = (
@@ -250,7 +250,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         members.join(classes.select(F.col("first_id").alias("doc_id"), "size"), "doc_id")
         .filter("10 * size(tokens) >= 8 * size").select("doc_id", "size", "tokens")
         .mapInArrow(_prefixes, """doc_id long, size long, reach long, first array<long>, second array<long>,
-                                  third array<long>, tokens array<long>"""), "open-sets")
+                                  third array<long>, tokens array<long>"""), "open-sets", TEXT_ROWS)
     component = connected_components(_links(sets))
     named = materialize(
         classes.join(component, classes.first_id == component.node, "left")

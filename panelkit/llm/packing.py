@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from panelkit.llm.tables import materialize, read_table
+from panelkit.llm.tables import TEXT_ROWS, materialize, read_table
 from panelkit.llm.token_counts import with_token_counts
 
 BUCKETS = 16
@@ -87,7 +87,7 @@ def pack_by_length(lengths: DataFrame, buckets: int = BUCKETS, batch_tokens: int
 def pack_documents(docs: DataFrame, tokenizer_path: str, **options) -> DataFrame:
     """Count the tokens of every document and pack the documents by length."""
     lengths = with_token_counts(docs.select("doc_id", "text"), "text", tokenizer_path)
-    return pack_by_length(materialize(lengths, "lengths"), **options)
+    return pack_by_length(materialize(lengths, "lengths", TEXT_ROWS), **options)
 
 
 def document_batches(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ of two texts are taken for equal about once in 10^13 comparisons of long texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -46,7 +46,7 @@ class Shingler:
         self.powers = _powers(_BASE, size)
         self.inverses = _powers(_INVERSE, size)
 
-    def sets(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+    def sets(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         """One array per text, in order; empty for a text without words."""
         block: list[bytes] = []
         size = 0
