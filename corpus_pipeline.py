@@ -27,8 +27,8 @@ def _without(docs: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> DataF
 
 def _like(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of `docs` after a change of text, with n_chars counted again."""
-    recount = F.coalesce(F.length("text"), F.col("n_chars")).cast(docs.schema["n_chars"].dataType).alias("n_chars")
-    return changed.select(*(recount if name == "n_chars" else changed[name] for name in docs.columns))
+    recount = lambda old: F.coalesce(F.length("text"), old).cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return changed.select(*(recount(changed[name]) if name == "n_chars" else changed[name] for name in docs.columns))
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
