@@ -32,7 +32,7 @@ from panelkit.llm.shingles import Shingler, mix
 from panelkit.llm.tables import TEXT_ROWS, materialize, read_table
 
 BLOCK_SHINGLES = 1_000_000
-BUCKET_SHINGLES = 3_000_000
+BUCKET_SHINGLES = 1_000_000
 MAX_BUCKETS = 1 << 15
 #: A shingle in at least this share of documents is counted apart from the rest; a
 #: corpus with S shingles a document has at most S / HOT_SHARE of them.
