@@ -164,14 +164,15 @@ def check_ratio_sanity(growth: DataFrame, extreme_above: float = 10.0) -> DataFr
                       "rows_checked", "non_finite", "non_positive", "extreme")
 
 
-def input_check_exprs(raw: DataFrame) -> list:
+def input_check_exprs(raw: DataFrame, used: Column | None = None) -> list:
     """Aggregate expressions of the input-check figures of raw rows.
 
     They can run as their own aggregate, or be observed while another job
-    scans the same rows (``DataFrame.observe``), which saves a scan.
+    scans the same rows (``DataFrame.observe``), which saves a scan.  ``used``
+    tells which rows the date check looks at: by default those with a signal.
     """
-    present = [c for c in SIGNAL_COLUMNS if c in raw.columns]
-    used = signal_count(raw) > 0 if present else F.lit(True)
+    if used is None:
+        used = signal_count(raw) > 0 if any(c in raw.columns for c in SIGNAL_COLUMNS) else F.lit(True)
     day = parse_date("date")
     return [
         F.count(F.lit(1)).alias("total_rows"),
@@ -197,6 +198,24 @@ def input_check_figures(raw: DataFrame) -> DataFrame:
     return raw.agg(*input_check_exprs(raw))
 
 
+INPUT_CHECKS = {"no_future_dates": ["rows_used"],
+                "key_columns": ["total_rows", "null_location", "null_date", "null_population"]}
+OUTPUT_CHECKS = {"incidence_range": ["rows_checked", "violations"],
+                 "growth_factor_sanity": ["rows_checked", "non_finite", "non_positive", "extreme"]}
+
+
+def check_verdicts(as_of=None, tolerance_days: int = 1, max_null_population_share: float = 0.10) -> dict[str, Column]:
+    """Whether each check passes, given a row with the figures of all of them."""
+    return {
+        "no_future_dates": (F.col("rows_used") == 0) | F.coalesce(
+            F.col("max_date") <= F.date_add(_as_of_col(as_of), tolerance_days), F.lit(False)),
+        "key_columns": (F.col("total_rows") == 0) | (
+            (F.col("null_location") == 0) & (F.col("null_date") == 0)
+            & (F.col("null_population") <= F.lit(max_null_population_share) * F.col("total_rows"))),
+        "incidence_range": F.col("violations") == 0,
+        "growth_factor_sanity": F.lit(True)}
+
+
 def input_checks_from_figures(figures: DataFrame, as_of=None, tolerance_days: int = 1,
                               max_null_population_share: float = 0.10) -> DataFrame:
     """Both input checks, as one long table, from combined per-delivery figures."""
@@ -204,14 +223,8 @@ def input_checks_from_figures(figures: DataFrame, as_of=None, tolerance_days: in
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("total_rows", "null_location", "null_date", "null_population", "rows_used")],
         F.max("max_date").alias("max_date"))
-    no_future = (F.col("rows_used") == 0) | F.coalesce(
-        F.col("max_date") <= F.date_add(_as_of_col(as_of), tolerance_days), F.lit(False))
-    keyed = (F.col("total_rows") == 0) | (
-        (F.col("null_location") == 0) & (F.col("null_date") == 0)
-        & (F.col("null_population") <= F.lit(max_null_population_share) * F.col("total_rows")))
-    return _as_rows(total, {
-        "no_future_dates": (no_future, ["rows_used"]),
-        "key_columns": (keyed, ["total_rows", "null_location", "null_date", "null_population"])})
+    verdicts = check_verdicts(as_of, tolerance_days, max_null_population_share)
+    return _as_rows(total, {name: (verdicts[name], metrics) for name, metrics in INPUT_CHECKS.items()})
 
 
 def output_checks(incidence: DataFrame, growth: DataFrame) -> DataFrame:
@@ -222,20 +235,31 @@ def output_checks(incidence: DataFrame, growth: DataFrame) -> DataFrame:
             .select("check_name", "metric", "value", "passed"))
 
 
+OUTPUT_FIGURES = ("rows_checked", "violations", "non_finite", "non_positive", "extreme")
+
+
+def output_check_exprs(lower: float = 0.0, upper: float = 2000.0, extreme_above: float = 10.0) -> list:
+    """Aggregate expressions of the output-check figures of a table with both metrics."""
+    bad = out_of_range(F.col("incidence_7d"), lower, upper).isNotNull()
+    flags = (F.lit(True), bad, *ratio_flags(F.col("growth_factor_7d"), extreme_above))
+    return [F.count(F.when(flag, 1)).alias(name) for name, flag in zip(OUTPUT_FIGURES, flags)]
+
+
+def output_checks_from_figures(figures: DataFrame) -> DataFrame:
+    """Both output checks, as one long table, from figures that are added up.
+
+    A change of the table may count what it takes away as negative figures.
+    """
+    total = figures.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in OUTPUT_FIGURES])
+    verdicts = check_verdicts()
+    return _as_rows(total, {name: (verdicts[name], metrics) for name, metrics in OUTPUT_CHECKS.items()})
+
+
 def output_checks_from_metrics(metrics_df: DataFrame, lower: float = 0.0, upper: float = 2000.0,
                                extreme_above: float = 10.0) -> DataFrame:
     """Both output checks, as one long table, from one aggregate over a table
     holding incidence_7d and growth_factor_7d for every clean row."""
-    bad = out_of_range(F.col("incidence_7d"), lower, upper).isNotNull()
-    missing, non_pos, extreme = ratio_flags(F.col("growth_factor_7d"), extreme_above)
-    agg = metrics_df.agg(F.count(F.lit(1)).alias("rows_checked"),
-                         F.count(F.when(bad, 1)).alias("violations"),
-                         F.count(F.when(missing, 1)).alias("non_finite"),
-                         F.count(F.when(non_pos, 1)).alias("non_positive"),
-                         F.count(F.when(extreme, 1)).alias("extreme"))
-    return _as_rows(agg, {
-        "incidence_range": (F.col("violations") == 0, ["rows_checked", "violations"]),
-        "growth_factor_sanity": (F.lit(True), ["rows_checked", "non_finite", "non_positive", "extreme"])})
+    return output_checks_from_figures(metrics_df.agg(*output_check_exprs(lower, upper, extreme_above)))
 
 
 def _as_rows(figures: DataFrame, checks: dict[str, tuple[Column, list[str]]]) -> DataFrame:

@@ -26,8 +26,11 @@ def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_candidate_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first usable copy of every feed, or none."""
-    return ff.feed_candidate_choice(tables.feed_files(spark, data_dir))
+    """The first usable copy of every feed, or none, which is reported as an error."""
+    files = tables.feed_files(spark, data_dir)
+    records = ff.tokenize(files)
+    report_unusable_feeds(files, records)
+    return ff.feed_candidate_choice(files, records)
 
 
 def normalize_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +54,11 @@ def required_columns_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_unusable_feeds(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """Report feeds without a usable copy as an error.
-
-    Their number is logged (one aggregate) and the feeds are returned as a
-    table, so nothing of unknown size is collected.
-    """
+    """Report each feed without a usable copy as an error, and return these feeds."""
     bad = ff.unusable_feeds(files, records)
-    n_bad = bad.count()
-    if n_bad:
-        log.error("%d feed(s) have no usable candidate copy; see unusable_feeds()", n_bad)
+    # Names pass one partition at a time, so their number does not matter.
+    for row in bad.select("feed", "candidates_tried").toLocalIterator():
+        log.error("feed %s: none of its %d copies is usable", row.feed, row.candidates_tried)
     return bad
 
 

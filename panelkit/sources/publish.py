@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.session import case_sensitive_names
-from panelkit.sources.csv import WRITE_OPTIONS
+from panelkit.sources.csv import READ_OPTIONS, WRITE_OPTIONS
 
 DONE = "_SUCCESS"
 
@@ -33,6 +33,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(hadoop_path).toString().rstrip("/")
 
 
+def path_of_address(spark: SparkSession, address: str) -> str:
+    """The path of a file that Spark names by its encoded address."""
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address)).toString()
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of all versions of a dataset, whole or not, in order."""
     system, hadoop_path = _file_system(spark, path)
@@ -63,18 +69,32 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
             df.write.format(fmt).save(path)
 
 
-def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> int:
-    """Write ``df`` as the next version of dataset ``name`` and return its number of rows.
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder for a dataset's next version."""
+    return _version_path(path, max(_versions(spark, path), default=0) + 1)
+
+
+def all_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a dataset's versions, whole or not, newest first."""
+    return [_version_path(path, number) for number in reversed(_versions(spark, path))]
+
+
+def store(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as the next version of dataset ``name`` and return what is stored.
 
     Raises if the write fails; readers then keep the version before.
     """
-    path = f"{root.rstrip('/')}/{name}"
-    target = _version_path(path, max(_versions(df.sparkSession, path), default=0) + 1)
+    target = next_version(df.sparkSession, f"{root.rstrip('/')}/{name}")
     write_dataset(df, target, fmt)
     with case_sensitive_names(df.sparkSession):
-        reader = df.sparkSession.read
-        return (reader.schema(df.schema).option("header", True).csv(target) if fmt == "csv"
-                else reader.format(fmt).load(target)).count()
+        reader = df.sparkSession.read.schema(df.schema)
+        return reader.options(**READ_OPTIONS).csv(target) if fmt == "csv" else reader.format(fmt).load(target)
+
+
+def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> int:
+    """Store ``df`` as the next version of dataset ``name`` and return its number of rows."""
+    with case_sensitive_names(df.sparkSession):
+        return store(df, root, name, fmt).count()
 
 
 def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet", ddl: str | None = None) -> DataFrame:

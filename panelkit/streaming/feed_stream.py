@@ -9,6 +9,8 @@ Every batch writes only what it brings, in folders named after its batch id:
 * ``panel`` and ``summary``: clean days, metrics and latest values that the batch
   changed, and the days it removed.  A key's newest entry counts.
 * ``input_check_figures``: figures of its raw rows for the input checks.
+* ``output_check_figures``: what it adds to the figures of the metrics' checks, and as
+  negative numbers what it takes back; ``checks``: all checks after the batch.
 
 A late row can shift every later window of its location, but a changed day
 reaches at most thirteen rows further, so metrics are recomputed from the earliest
@@ -40,6 +42,7 @@ CONTEXT_ROWS = 27
 
 STATE_DDL = ("location string, date date, first_seq bigint, new_cases double, population double, "
              "people_vaccinated double")
+CHECKS_DDL = "check_name string, metric string, value bigint, passed boolean"
 REPEATS_DDL = "seq bigint, location string, date date, reason string"
 PANEL_COLUMNS = {
     "clean": VALUES,
@@ -124,7 +127,27 @@ def _changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     return differ.select(*key, F.col("_new").isNull().alias("removed"), *[F.col(f"_new.{c}").alias(c) for c in columns])
 
 
-def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables, outputs=OUTPUTS) -> None:
+def _write_checks(spark: SparkSession, tables: StreamTables, batch_id: int, old: DataFrame, new: DataFrame,
+                  as_of) -> None:
+    """Store the checks over all rows so far, from figures of what a batch has changed."""
+    figures = lambda df: df.agg(*quality.output_check_exprs())
+    taken = figures(old).select(*[(-F.col(c)).alias(c) for c in quality.OUTPUT_FIGURES])
+    write_entry(figures(new).unionByName(taken), tables, "output_check_figures", batch_id)
+    so_far = lambda name, ddl: read_entries(spark, tables, name, ddl).where(F.col("batch_id") <= int(batch_id))
+    inputs = quality.input_checks_from_figures(so_far("input_check_figures", quality.FIGURES_DDL), as_of)
+    outputs = quality.output_checks_from_figures(
+        so_far("output_check_figures", ", ".join(f"{c} bigint" for c in quality.OUTPUT_FIGURES)))
+    write_entry(inputs.unionByName(outputs), tables, "checks", batch_id)
+
+
+def read_checks(spark: SparkSession, tables: StreamTables, batch_id: int | None = None) -> DataFrame:
+    """The check results after a batch, by default the last completed one."""
+    stored = read_finished(spark, tables, "checks", CHECKS_DDL)
+    wanted = stored.select(F.max("batch_id")).scalar() if batch_id is None else F.lit(batch_id)
+    return stored.where(F.col("batch_id") == wanted).drop("batch_id")
+
+
+def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables, outputs=OUTPUTS, as_of=None) -> None:
     """Fold one micro-batch of conformed raw rows into the stored tables."""
     spark = batch.sparkSession
     write_entry(quality.input_check_figures(batch), tables, "input_check_figures", batch_id)
@@ -151,6 +174,8 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables, outputs=O
         if "latest_summary" in outputs:
             latest = reporting.latest_summary_from_metrics
             write_entry(_changes(latest(old), latest(new), ["location"]), tables, "summary", batch_id)
+        if "checks" in outputs:
+            _write_checks(spark, tables, batch_id, affected(old), affected(new), as_of)
     finish_batch(spark, tables, batch_id)
 
 
@@ -189,11 +214,12 @@ def input_checks(spark: SparkSession, tables: StreamTables, as_of=None) -> DataF
 def start_feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                       tables: StreamTables,
                       max_files_per_trigger: int = 1, available_now: bool = True,
-                      after_batch=None, outputs=OUTPUTS) -> StreamingQuery:
+                      after_batch=None, outputs=OUTPUTS, as_of=None) -> StreamingQuery:
     """Start the incremental pipeline over raw feed files landing in ``source_dir``.
 
     ``after_batch(batch_id)`` runs after each batch's tables are updated;
-    ``outputs`` names the tables to maintain.  With ``available_now`` the
+    ``outputs`` names the tables to maintain, ``checks`` among them if the
+    quality checks are to run after every batch, as of the day ``as_of``.  With ``available_now`` the
     query processes what has landed and stops; otherwise it keeps running.
     """
     source = (spark.readStream.schema(schema)
@@ -201,7 +227,7 @@ def start_feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType
     conformed = require_columns(conform_columns(source, append_missing=False))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        apply_batch(df, batch_id, tables, outputs)
+        apply_batch(df, batch_id, tables, outputs, as_of)
         if after_batch is not None:
             after_batch(batch_id)
 

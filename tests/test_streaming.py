@@ -1,6 +1,6 @@
 import datetime as dt
 
-from panelkit.operators import cleaning, metrics
+from panelkit.operators import cleaning, metrics, quality
 from panelkit.operators.schema import conform_columns
 from panelkit.session import fresh_dir
 from panelkit.streaming import feed_stream
@@ -193,3 +193,22 @@ def test_file_stream_switches_to_a_better_copy(spark):
     land(1, "9")
     rows = fstream.read_feed_rows(spark, tables).collect()
     assert {r["file_id"] for r in rows} == {1} and {r["new_cases"] for r in rows} == {"9"}
+
+
+def test_checks_after_every_batch_cover_all_rows_so_far(spark):
+    deliveries = _arrivals()
+    tables = feed_stream.StreamTables(fresh_dir(spark, "test-checks"))
+    conformed = lambda rows: conform_columns(spark.createDataFrame(rows, FEED_DDL), append_missing=False)
+    received = []
+    for batch_id, rows in enumerate(deliveries):
+        received += rows
+        # The second batch runs twice, as after a stop.
+        for _ in range(1 + (batch_id == 1)):
+            feed_stream.apply_batch(conformed(rows), batch_id, tables, outputs=("checks",), as_of="2021-01-11")
+        raw = conformed(received)
+        panel = metrics.panel_metrics(cleaning.clean_panel(cleaning.parse_feed(raw)))
+        wanted = quality.input_checks_from_figures(quality.input_check_figures(raw), "2021-01-11").unionByName(
+            quality.output_checks_from_metrics(panel))
+        _same(feed_stream.read_checks(spark, tables), wanted)
+    assert [feed_stream.read_checks(spark, tables, k).filter("metric = 'total_rows'").first().value for k in range(3)] == [
+        len(deliveries[0]), len(deliveries[0]) + 3, len(received)]
