@@ -26,7 +26,8 @@ NEIGHBOURS = 20
 #: The tree is fitted on at most this many vectors.
 SAMPLE_VECTORS = 20_000
 BRANCHES = 8
-LEAF_VECTORS = 128
+#: Sending a query to a leaf costs about as much as comparing it with this many vectors.
+LEAF_VECTORS = 1_024
 #: The visits of a search are calibrated with at most this many queries.
 CALIBRATION_QUERIES = 256
 RECALL = 0.98
