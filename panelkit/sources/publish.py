@@ -39,13 +39,19 @@ def path_of_address(spark: SparkSession, address: str) -> str:
     return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address)).toString()
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of all versions of a dataset, whole or not, in order."""
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the folders in ``path`` that are named by a prefix and a number, in order."""
     system, hadoop_path = _file_system(spark, path)
     if not system.exists(hadoop_path):
         return []
     names = [status.getPath().getName() for status in system.listStatus(hadoop_path)]
-    return sorted(int(name.removeprefix("v")) for name in names if name.startswith("v") and name[1:].isdigit())
+    numbers = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    return sorted(int(number) for number in numbers if number.isdigit())
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all versions of a dataset, whole or not, in order."""
+    return numbered_folders(spark, path, "v")
 
 
 def _version_path(path: str, number: int) -> str:

@@ -19,6 +19,11 @@ changed day of each location, with the rows that its windows need before it.
 A batch reads only earlier batches and overwrites only its own folders.  If it
 stops anywhere, its replay gives the same tables; until its marker in ``done`` is
 written, readers see the batch before.
+
+From time to time the batches that will not run again are folded into one folder per
+table below ``folds``, so that reading does not slow down with their number.  A fold counts
+once its own ``done`` is written.  What it replaces is no longer read but stays; it can
+be removed once no reader that began before the fold needs it.
 """
 
 from __future__ import annotations
@@ -32,17 +37,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelkit.operators import cleaning, metrics, quality, reporting
 from panelkit.operators.schema import conform_columns, require_columns
-from panelkit.sources.publish import path_exists
+from panelkit.sources.publish import DONE, numbered_folders, path_exists
 
 OUTPUTS = ("clean", "rejects", "incidence_7d", "growth_factor_7d", "latest_summary")
 KEY = ["location", "date"]
 VALUES = ("new_cases", "population", "people_vaccinated")
 # Rows before a changed day that its windows, and those of the last row, can need.
 CONTEXT_ROWS = 27
+# Batches are folded when this many have come since the last fold.
+FOLD_AFTER = 24
 
 STATE_DDL = ("location string, date date, first_seq bigint, new_cases double, population double, "
              "people_vaccinated double")
 CHECKS_DDL = "check_name string, metric string, value bigint, passed boolean"
+OUTPUT_FIGURES_DDL = ", ".join(f"{c} bigint" for c in quality.OUTPUT_FIGURES)
 REPEATS_DDL = "seq bigint, location string, date date, reason string"
 PANEL_COLUMNS = {
     "clean": VALUES,
@@ -64,6 +72,9 @@ class StreamTables:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def folded(self, upto: int, name: str) -> str:
+        return self.path(f"folds/upto={upto}/{name}")
+
     @property
     def checkpoint(self) -> str:
         return self.path("_checkpoint")
@@ -74,12 +85,27 @@ def write_entry(df: DataFrame, tables: StreamTables, name: str, batch_id: int) -
     df.write.mode("overwrite").parquet(f"{tables.path(name)}/batch_id={int(batch_id)}")
 
 
-def read_entries(spark: SparkSession, tables: StreamTables, name: str, ddl: str) -> DataFrame:
-    """A stored table with the batch_id of each row; empty if nothing is stored yet."""
-    ddl = f"{ddl}, batch_id bigint"
-    if not path_exists(spark, tables.path(name)):
-        return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(tables.path(name))
+def last_fold(spark: SparkSession, tables: StreamTables) -> int:
+    """The last batch that a complete fold covers, or -1."""
+    for upto in reversed(numbered_folders(spark, tables.path("folds"), "upto=")):
+        if path_exists(spark, f"{tables.folded(upto, 'done')}/{DONE}"):
+            return upto
+    return -1
+
+
+def read_entries(spark: SparkSession, tables: StreamTables, name: str, ddl: str, fold: int | None = None) -> DataFrame:
+    """A stored table with the batch_id of each row; empty if nothing is stored yet.
+
+    It is read from a fold, by default the last, and the batches after it.
+    """
+    ddl, root = f"{ddl}, batch_id bigint", tables.path(name)
+    fold = last_fold(spark, tables) if fold is None else fold
+    later = [f"{root}/batch_id={n}" for n in numbered_folders(spark, root, "batch_id=") if n > fold]
+    entries = (spark.read.schema(ddl).option("basePath", root).parquet(*later) if later
+               else spark.createDataFrame([], ddl))
+    if not path_exists(spark, tables.folded(fold, name)):
+        return entries
+    return spark.read.schema(ddl).parquet(tables.folded(fold, name)).unionByName(entries)
 
 
 def finish_batch(spark: SparkSession, tables: StreamTables, batch_id: int) -> None:
@@ -87,10 +113,10 @@ def finish_batch(spark: SparkSession, tables: StreamTables, batch_id: int) -> No
     write_entry(spark.range(1), tables, "done", batch_id)
 
 
-def read_finished(spark: SparkSession, tables: StreamTables, name: str, ddl: str) -> DataFrame:
+def read_finished(spark: SparkSession, tables: StreamTables, name: str, ddl: str, fold: int | None = None) -> DataFrame:
     """A stored table up to the last batch that ended."""
-    last = read_entries(spark, tables, "done", "id bigint").agg(F.max("batch_id")).first()[0]
-    return read_entries(spark, tables, name, ddl).where(F.col("batch_id") <= F.lit(-1 if last is None else last))
+    last = read_entries(spark, tables, "done", "id bigint", fold).agg(F.max("batch_id")).first()[0]
+    return read_entries(spark, tables, name, ddl, fold).where(F.col("batch_id") <= F.lit(-1 if last is None else last))
 
 
 def first_of_all(state: DataFrame) -> DataFrame:
@@ -135,8 +161,7 @@ def _write_checks(spark: SparkSession, tables: StreamTables, batch_id: int, old:
     write_entry(figures(new).unionByName(taken), tables, "output_check_figures", batch_id)
     so_far = lambda name, ddl: read_entries(spark, tables, name, ddl).where(F.col("batch_id") <= int(batch_id))
     inputs = quality.input_checks_from_figures(so_far("input_check_figures", quality.FIGURES_DDL), as_of)
-    outputs = quality.output_checks_from_figures(
-        so_far("output_check_figures", ", ".join(f"{c} bigint" for c in quality.OUTPUT_FIGURES)))
+    outputs = quality.output_checks_from_figures(so_far("output_check_figures", OUTPUT_FIGURES_DDL))
     write_entry(inputs.unionByName(outputs), tables, "checks", batch_id)
 
 
@@ -147,9 +172,49 @@ def read_checks(spark: SparkSession, tables: StreamTables, batch_id: int | None
     return stored.where(F.col("batch_id") == wanted).drop("batch_id")
 
 
+def _newest(entries: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's newest entry, unless that one removes it."""
+    columns = [c for c in entries.columns if c not in key]
+    newest = entries.groupBy(*key).agg(F.max_by(F.struct(*columns), "batch_id").alias("_e"))
+    return newest.select(*key, "_e.*").where("not removed")
+
+
+def fold_batches(spark: SparkSession, tables: StreamTables, upto: int) -> None:
+    """Merge every batch up to ``upto``, none of which may run again, into one folder per table."""
+    before = last_fold(spark, tables)
+
+    def stored(name: str, ddl: str) -> DataFrame:
+        return read_entries(spark, tables, name, ddl, before).where(F.col("batch_id") <= int(upto))
+
+    def write(df: DataFrame, name: str) -> None:
+        df.write.mode("overwrite").parquet(tables.folded(int(upto), name))
+
+    state = stored("state", STATE_DDL)
+    firsts = first_of_all(state)
+    write(firsts.withColumn("batch_id", F.lit(int(upto)).cast("bigint")), "state")
+    if path_exists(spark, tables.path("repeats")):
+        # Rows that a later batch displaced are rejects, which only the state showed so far.
+        displaced = state.join(firsts.select("first_seq"), "first_seq", "left_anti").select(
+            F.col("first_seq").alias("seq"), *KEY, F.lit("duplicate").alias("reason"), "batch_id")
+        write(stored("repeats", REPEATS_DDL).unionByName(displaced), "repeats")
+    for name, ddl, key in (("panel", PANEL_DDL, KEY), ("summary", SUMMARY_DDL, ["location"])):
+        if path_exists(spark, tables.path(name)):
+            write(_newest(stored(name, ddl), key), name)
+    for name, ddl in (("input_check_figures", quality.FIGURES_DDL), ("output_check_figures", OUTPUT_FIGURES_DDL),
+                      ("checks", CHECKS_DDL)):
+        if path_exists(spark, tables.path(name)):
+            write(stored(name, ddl).coalesce(1), name)
+    write(stored("done", "id bigint").groupBy("id").agg(F.max("batch_id").alias("batch_id")), "done")
+
+
 def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables, outputs=OUTPUTS, as_of=None) -> None:
-    """Fold one micro-batch of conformed raw rows into the stored tables."""
+    """Add one micro-batch of conformed raw rows to the stored tables.
+
+    Batches come in the order of their ids, and only the last one may be repeated.
+    """
     spark = batch.sparkSession
+    if batch_id - last_fold(spark, tables) > FOLD_AFTER:
+        fold_batches(spark, tables, batch_id - 1)
     write_entry(quality.input_check_figures(batch), tables, "input_check_figures", batch_id)
     parsed = cleaning.parse_feed(batch).select("seq", *KEY, *VALUES)
     write_entry(cleaning.first_rows(parsed).select(*KEY, "first_seq", *VALUES), tables, "state", batch_id)
@@ -159,7 +224,7 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables, outputs=O
         write_entry(_batch_repeats(parsed, own), tables, "repeats", batch_id)
     if set(outputs) - {"rejects"}:
         earlier = state.where(F.col("batch_id") < int(batch_id))
-        taken = earlier.groupBy(*KEY).agg(F.min("first_seq").alias("_taken"))
+        taken = earlier.join(own.select(*KEY), KEY, "left_semi").groupBy(*KEY).agg(F.min("first_seq").alias("_taken"))
         changed = (own.join(taken, KEY, "left")
                    .where(F.col("_taken").isNull() | (F.col("first_seq") < F.col("_taken")))
                    .groupBy("location").agg(F.min("date").alias("changed_from")))
@@ -181,18 +246,14 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables, outputs=O
 
 def read_rejects(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Quarantined rows so far, one per seq, with the first reason that applies."""
-    state = read_finished(spark, tables, "state", STATE_DDL)
+    fold = last_fold(spark, tables)
+    state = read_finished(spark, tables, "state", STATE_DDL, fold)
     kept = first_of_all(state).select(F.col("first_seq").alias("_kept"))
     reason = (F.when(F.col("_kept").isNull(), "duplicate").when(F.col("new_cases").isNull(), "bad_new_cases")
               .when(F.col("population").isNull(), "bad_population"))
     firsts = (state.join(kept, F.col("first_seq") == F.col("_kept"), "left")
               .select(F.col("first_seq").alias("seq"), *KEY, reason.alias("reason")).where("reason IS NOT NULL"))
-    return read_finished(spark, tables, "repeats", REPEATS_DDL).drop("batch_id").unionByName(firsts)
-
-
-def _newest(entries: DataFrame, key: list[str], columns) -> DataFrame:
-    newest = entries.groupBy(*key).agg(F.max_by(F.struct("removed", *columns), "batch_id").alias("_e"))
-    return newest.where("not _e.removed").select(*key, *[F.col(f"_e.{c}").alias(c) for c in columns])
+    return read_finished(spark, tables, "repeats", REPEATS_DDL, fold).drop("batch_id").unionByName(firsts)
 
 
 def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFrame:
@@ -200,9 +261,11 @@ def read_output(spark: SparkSession, tables: StreamTables, name: str) -> DataFra
     if name == "rejects":
         return read_rejects(spark, tables)
     if name == "latest_summary":
-        entries = read_finished(spark, tables, "summary", SUMMARY_DDL)
-        return _newest(entries, ["location"], reporting.SUMMARY_COLUMNS[1:])
-    return _newest(read_finished(spark, tables, "panel", PANEL_DDL), KEY, PANEL_COLUMNS[name])
+        table, ddl, key, columns = "summary", SUMMARY_DDL, ["location"], reporting.SUMMARY_COLUMNS[1:]
+    else:
+        table, ddl, key, columns = "panel", PANEL_DDL, KEY, PANEL_COLUMNS[name]
+    entries = read_finished(spark, tables, table, ddl).select(*key, *columns, "removed", "batch_id")
+    return _newest(entries, key).select(*key, *columns)
 
 
 def input_checks(spark: SparkSession, tables: StreamTables, as_of=None) -> DataFrame:

@@ -212,3 +212,39 @@ def test_checks_after_every_batch_cover_all_rows_so_far(spark):
         _same(feed_stream.read_checks(spark, tables), wanted)
     assert [feed_stream.read_checks(spark, tables, k).filter("metric = 'total_rows'").first().value for k in range(3)] == [
         len(deliveries[0]), len(deliveries[0]) + 3, len(received)]
+
+
+def test_folded_batches_give_the_same_tables_even_after_a_stop(spark, monkeypatch):
+    first, second, third = _arrivals()
+    # Single days sent one by one, so that days are displaced and removed before, in and after a fold.
+    deliveries = [first, second, third, [feed_row(2, "A", "2021-01-03", "7", "1000")],
+                  [feed_row(1, "A", "2021-01-05", "8", "1000"), feed_row(97, "C", "2021-01-02", "3", "100")]]
+    outputs = (*feed_stream.OUTPUTS, "checks")
+    plain = feed_stream.StreamTables(fresh_dir(spark, "test-unfolded"))
+    folded = feed_stream.StreamTables(fresh_dir(spark, "test-folded"))
+    batches = [conform_columns(spark.createDataFrame(rows, FEED_DDL), append_missing=False) for rows in deliveries]
+    for batch_id, batch in enumerate(batches):
+        feed_stream.apply_batch(batch, batch_id, plain, outputs, "2021-03-01")
+    monkeypatch.setattr(feed_stream, "FOLD_AFTER", 2)
+    newest = feed_stream._newest
+    for batch_id, batch in enumerate(batches):
+        if batch_id == 2:
+            # The first fold stops between two of its tables; nothing that readers see may change.
+            before = _outputs(spark, folded)
+            monkeypatch.setattr(feed_stream, "_newest", lambda *_: 1 / 0)
+            try:
+                feed_stream.apply_batch(batch, batch_id, folded, outputs, "2021-03-01")
+                raise AssertionError("the fold should have been stopped")
+            except ZeroDivisionError:
+                monkeypatch.setattr(feed_stream, "_newest", newest)
+            assert feed_stream.last_fold(spark, folded) == -1 and _outputs(spark, folded) == before
+        for _ in range(1 + (batch_id in (2, 4))):  # repeated after a fold, as after a stop before the commit
+            feed_stream.apply_batch(batch, batch_id, folded, outputs, "2021-03-01")
+    assert feed_stream.last_fold(spark, folded) == 3
+    assert _outputs(spark, folded) == _outputs(spark, plain)
+    for batch_id in (1, 4):
+        _same(feed_stream.read_checks(spark, folded, batch_id), feed_stream.read_checks(spark, plain, batch_id))
+    # Only the fold and the batch after it are read.
+    files = feed_stream.read_entries(spark, folded, "state", feed_stream.STATE_DDL).inputFiles()
+    assert {name.split("/state/")[0].rsplit("/", 1)[1] if "/folds/" in name else name.rsplit("/", 2)[1]
+            for name in files} == {"upto=3", "batch_id=4"}
