@@ -8,15 +8,18 @@ their characters suggest (digits, hexadecimal, base32, letters and digits, base6
 * how often they change between its lower and upper half (runs),
 * how far neighbouring characters depend on each other (serial correlation).
 
-A string that fails one of these tests is not random.  For the rest, the number of
-equal pairs of characters gives the probability that ordinary writing would be so
-even.  Long strings can reach small probabilities, short ones cannot, and the
-Benjamini-Hochberg procedure over all strings of the corpus sets the limit, so that
-at most FALSE_SHARE of what is added is expected to be ordinary.
+A string that fails one of these tests is not random.  For the rest, two figures bound the
+probability that ordinary writing would look like it: how few of its characters are equal,
+and how seldom its pairs of letters stand in the words of the corpus.  The second tells
+even keys of twenty characters from words.  Among strings of similar length, the
+Benjamini-Hochberg procedure sets the limit, so that at most FALSE_SHARE of what is
+added at any length is expected to be ordinary.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -28,6 +31,8 @@ LEAST_ASSIGNED = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = "[0-9a-f]{24,}"
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+#: Words shorter than any candidate, from which the usual pairs of characters are counted.
+WORD = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{2,19}(?![A-Za-z0-9+/_=-])"
 KINDS = ("assign", "access", "hex", "random")
 
 FALSE_SHARE = 0.05
@@ -36,6 +41,10 @@ NOT_RANDOM = 0.001
 #: Two letters of ordinary European text are equal about this often.
 TEXT_REPEATS = 0.075
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
+#: Added to the count of a pair, on average, so that unseen pairs are rare but possible.
+UNSEEN = 0.5
+#: Probabilities are not told apart below e to the power of minus this.
+MOST_EVIDENCE = 700
 _SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 
@@ -77,18 +86,46 @@ def _tail(z: Column) -> Column:
     return F.when(z > 0, 0.5 * F.exp(-z * z / 2)).otherwise(1.0)
 
 
-def randomness_tests(strings: DataFrame) -> DataFrame:
+def _codes(text: Column) -> Column:
+    """The places of a text's characters in the alphabet, from 1."""
+    return F.transform(F.split(text, ""), lambda c: F.instr(F.lit(_ALPHABET), c).cast("double"))
+
+
+def pair_surprises(words: DataFrame) -> list[float]:
+    """How unlikely each character is after each other one, as -ln of its share among distinct words.
+
+    `words` has the column `word`.  The pair of the characters a and b is at place
+    a * (alphabet + 1) + b, so the list has a fixed length of under 5,000.
+    """
+    size = len(_ALPHABET)
+    codes = _codes(F.col("word"))
+    pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1),
+                       lambda a, b: (a * (size + 1) + b).cast("int"))
+    counts = dict(words.distinct().select(F.explode(pairs).alias("pair")).groupBy("pair").count().collect())
+    places = range(size + 1)
+    ends = [sum(counts.get(first * (size + 1) + then, 0) for first in places) for then in places]
+    # What is added favours characters that are common after any other, half of it evenly spread.
+    added = [UNSEEN * (0.5 + 0.5 * (size + 1) * (end + 1) / (sum(ends) + size + 1)) for end in ends]
+    surprises = []
+    for first in places:
+        row = [counts.get(first * (size + 1) + then, 0) + added[then] for then in places]
+        surprises += [math.log(sum(row) / count) for count in row]
+    return surprises
+
+
+def randomness_tests(strings: DataFrame, surprises: list[float]) -> DataFrame:
     """Add `is_random` and `text_probability` to a table with the column `value`.
 
     `is_random` is false when one of the three tests rejects a random source;
-    `text_probability` bounds the probability of so few repeats in ordinary text.
+    `text_probability` bounds the probability that ordinary text has so few repeats or
+    so unusual pairs.  A string that a random source writes r times as often as the
+    words of the corpus do has a probability of at most 1 / r under the latter.
     """
     matches = lambda pattern: F.col("value").rlike(f"^{pattern}$")
     size = (F.when(matches("[0-9]+"), 10).when(matches("([0-9a-f]+|[0-9A-F]+)"), 16)
             .when(matches("[A-Z2-7]+=*"), 32).when(matches("([a-z]+|[A-Z]+)"), 26)
             .when(matches("([0-9a-z]+|[0-9A-Z]+)"), 36).when(matches("[0-9A-Za-z]+"), 62).otherwise(64))
-    codes = F.transform(F.split("value", ""), lambda c: F.instr(F.lit(_ALPHABET), c).cast("double"))
-    coded = strings.withColumn("alphabet", size.cast("double")).withColumn("codes", codes).withColumn(
+    coded = strings.withColumn("alphabet", size.cast("double")).withColumn("codes", _codes(F.col("value"))).withColumn(
         "n", F.size("codes").cast("double"))
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda done, x: done + x)
     squares = total(F.transform(F.array_distinct("codes"), lambda c: F.pow(
@@ -116,19 +153,34 @@ def randomness_tests(strings: DataFrame) -> DataFrame:
     pairs = n * (n - 1) / 2
     usual = pairs * F.greatest(F.lit(TEXT_REPEATS), 1.6 / F.col("alphabet"))
     fewer = (usual - (F.col("squares") - n) / 2) / F.sqrt(2 * usual)
+    usual_pairs = F.split(F.lit(",".join(f"{s:.6f}" for s in surprises)), ",").cast("array<double>")
+    surprise = following("codes", lambda a, b: F.get(usual_pairs, (a * (len(_ALPHABET) + 1) + b).cast("int")))
+    more_often = surprise - (n - 1) * F.ln("alphabet")
+    unusual = F.exp(-F.least(F.greatest(more_often, F.lit(0.0)), F.lit(float(MOST_EVIDENCE))))
     return measured.withColumn("is_random", 3 * least >= NOT_RANDOM).withColumn(
-        "text_probability", _tail(fewer)).select(*strings.columns, "is_random", "text_probability")
+        "text_probability", F.least(F.lit(1.0), 2 * F.least(_tail(fewer), unusual))).select(*strings.columns, "is_random", "text_probability")
 
 
-def _false_discovery_limit(tested: DataFrame, false_share: float) -> float:
-    """The largest probability that the Benjamini-Hochberg procedure accepts, on a grid of 1/16 powers of e."""
-    grid = F.least(F.floor(-16 * F.ln("text_probability")), F.lit(16 * 700)).cast("int")
-    counts = tested.groupBy(grid.alias("bar")).count()
-    upwards = Window.orderBy(F.desc("bar"))
-    bars = counts.select("bar", F.sum("count").over(upwards).alias("accepted"),
-                         F.sum("count").over(Window.partitionBy()).alias("all"))
-    return (bars.filter(F.exp(-F.col("bar") / 16) <= false_share * F.col("accepted") / F.col("all"))
-            .agg(F.coalesce(F.exp(-F.min("bar") / 16), F.lit(0.0))).first()[0])
+def _length_class(value: Column) -> Column:
+    """Lengths that differ by less than about two fifths share a class; there are at most 62."""
+    return F.floor(2 * F.log2(F.length(value))).cast("int")
+
+
+def _accepted(tested: DataFrame, false_share: float) -> DataFrame:
+    """The random strings that the Benjamini-Hochberg procedure accepts among those of similar length.
+
+    Probabilities are compared on a grid of 1/16 powers of e.
+    """
+    tested = tested.withColumn("length_class", _length_class(F.col("value"))).withColumn(
+        "bar", F.floor(-16 * F.ln(F.greatest("text_probability", F.lit(math.exp(-MOST_EVIDENCE))))).cast("int"))
+    counts = tested.groupBy("length_class", "bar").count()
+    same_length = Window.partitionBy("length_class")
+    bars = counts.select("length_class", "bar", F.sum("count").over(same_length.orderBy(F.desc("bar"))).alias("accepted"),
+                         F.sum("count").over(same_length).alias("all"))
+    limits = (bars.filter(F.exp(-F.col("bar") / 16) <= false_share * F.col("accepted") / F.col("all"))
+              .groupBy("length_class").agg(F.min("bar").alias("least_bar")))
+    # One row per class of lengths.
+    return tested.join(F.broadcast(limits), "length_class").filter("is_random AND bar >= least_bar").select("value")
 
 
 def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
@@ -150,9 +202,9 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     strings = rows.filter(F.size("candidates") > 0).select(
         "base_spans", F.explode(F.arrays_zip("candidates", "values")).alias("found")).filter(
         ~overlaps(F.col("found.candidates"))).select(F.col("found.values").alias("value")).distinct()
-    tested = materialize(randomness_tests(strings), "random-strings")
-    limit = _false_discovery_limit(tested, false_share)
-    random = tested.filter(F.col("is_random") & (F.col("text_probability") <= limit)).select("value")
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("word"))
+    tested = materialize(randomness_tests(strings, pair_surprises(words)), "random-strings")
+    random = _accepted(tested, false_share)
     # Each text's strings are matched with the accepted ones and put back beside its known forms.
     added = (
         rows.filter(F.size("candidates") > 0)

@@ -40,6 +40,12 @@ def base32_sha1(text: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def utc_date(time: Column) -> Column:
+    """A time as archives write it, whatever the time zone of the session."""
+    since_1970 = F.make_dt_interval(secs=F.unix_seconds(time))
+    return F.concat(F.translate((F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).cast("string"), " ", "T"), F.lit("Z"))
+
+
 def _record(captured_at: Column) -> Column:
     """A page's whole record but for the two line breaks at its end."""
     is_revisit = F.col("refers_to").isNotNull()
@@ -52,7 +58,7 @@ def _record(captured_at: Column) -> Column:
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(is_revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), utc_date(captured_at)),
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(is_revisit, F.lit(

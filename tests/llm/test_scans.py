@@ -1,6 +1,7 @@
 import base64
 import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,22 @@ def test_secret_spans(spark):
     assert all(said[doc] == [] for doc in range(first))
 
 
+def test_short_random_keys_are_told_from_long_words(spark):
+    pick = random.Random(5)
+    # Random characters made up for the test; no real credentials.
+    keys = ["".join(pick.choice(letters) for _ in range(size)) for size in (20, 24, 32)
+            for letters in (string.ascii_letters + string.digits, string.ascii_lowercase + string.digits) for _ in range(5)]
+    words = ["".join(pick.choice(["ka", "lo", "mi", "ter", "un", "ved", "ra"]) for _ in range(12)) for _ in range(50)]
+    texts = [prose(k) for k in range(40)] + [f"here {value} end" for value in keys + words]
+    spans = {row.doc_id: row.spans for row in secret_scan.find_secrets(documents(spark, texts)).collect()}
+    found = {texts[doc][s.start : s.end] for doc, places in spans.items() for s in places}
+    assert found == set(keys)
+
+
+def test_no_texts_have_no_secrets(spark):
+    assert secret_scan.find_secrets(documents(spark, [])).count() == 0
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = documents(spark, ["a token=abcdef1 b", None, "plain", "password=AKIA" + "Z" * 20])
     clean = secret_scan.redact_secrets(docs)

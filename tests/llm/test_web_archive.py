@@ -2,7 +2,9 @@ import base64
 import hashlib
 import random
 
-from panelkit.llm.web_archive import archive_pages, merge_runs, url_key
+from pyspark.sql import functions as F
+
+from panelkit.llm.web_archive import archive_pages, merge_runs, url_key, utc_date
 
 # Made-up pages, among them payloads that look like records or have record separators.
 PAGES = [
@@ -43,3 +45,16 @@ def test_loser_tree_merges_any_number_of_runs():
 def test_url_keys():
     assert url_key("HTTPS://user@www.Example.com:443/Path?q=1#part") == "com,example)/Path?q=1"
     assert url_key("example.com:8080") == "com,example:8080)/"
+
+
+def test_dates_are_in_utc_in_any_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/New_York", "Asia/Kathmandu", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            # The last one is an hour that New York has twice.
+            times = spark.createDataFrame([(0,), (1_577_836_800,), (1_604_210_400,)], "s long")
+            dates = times.select(utc_date(F.timestamp_seconds("s"))).collect()
+            assert [row[0] for row in dates] == ["1970-01-01T00:00:00Z", "2020-01-01T00:00:00Z", "2020-11-01T06:00:00Z"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
