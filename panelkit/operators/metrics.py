@@ -62,8 +62,8 @@ def growth_factor_7d(clean: DataFrame, rows: int = WINDOW_ROWS, lag: int = LAG_R
 
 
 def panel_metrics(clean: DataFrame, rows: int = WINDOW_ROWS, lag: int = LAG_ROWS,
-                  per: float = 100_000.0) -> DataFrame:
-    """Incidence and growth columns of every clean row, from one window pass.
+                  per: float = 100_000.0, keep=()) -> DataFrame:
+    """Incidence and growth columns of every clean row, from one window pass, after the columns in ``keep``.
 
     The windows share the location partitioning and date order, so the
     panel is shuffled and sorted once for both metrics.
@@ -76,7 +76,7 @@ def panel_metrics(clean: DataFrame, rows: int = WINDOW_ROWS, lag: int = LAG_ROWS
             .withColumn("cases_7d_prev", F.lag("cases_7d", lag).over(_by_location()))
             .withColumn("growth_factor_7d",
                         non_finite_to_null(safe_ratio("cases_7d", "cases_7d_prev")))
-            .select("location", "date", "daily_incidence", "incidence_7d",
+            .select("location", "date", *keep, "daily_incidence", "incidence_7d",
                     "cases_7d", "cases_7d_prev", "growth_factor_7d"))
 
 

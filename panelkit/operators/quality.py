@@ -9,6 +9,8 @@ received (untrimmed, with repeats); output checks look at the metrics.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,14 @@ def signal_count(raw: DataFrame, columns=SIGNAL_COLUMNS) -> Column:
     return total
 
 
+def has_signal(raw: DataFrame, columns=SIGNAL_COLUMNS) -> Column:
+    """Whether any signal column present in ``raw`` holds a number.
+
+    Columns after the first number are not parsed, so this costs far less than counting them.
+    """
+    return reduce(or_, [is_number(c) for c in columns if c in raw.columns], F.lit(False))
+
+
 def _not_checked(df: DataFrame, check_name: str, columns, passed: bool = False) -> DataFrame | None:
     """The verdict of a check whose columns are absent, naming them; None if all are there."""
     absent = [c for c in columns if c not in df.columns]
@@ -65,7 +75,7 @@ def check_no_future_dates(raw: DataFrame, as_of=None, tolerance_days: int = 1) -
     if (absent := _not_checked(raw, "no_future_dates", ["date"])) is not None:
         return absent
     present = [c for c in SIGNAL_COLUMNS if c in raw.columns]
-    used = raw.where(signal_count(raw) > 0) if present else raw
+    used = raw.where(has_signal(raw)) if present else raw
     as_of_c = _as_of_col(as_of)
     agg = used.agg(F.count(F.lit(1)).alias("rows_used"),
                    F.max(parse_date("date")).alias("max_date"))
@@ -172,7 +182,7 @@ def input_check_exprs(raw: DataFrame, used: Column | None = None) -> list:
     tells which rows the date check looks at: by default those with a signal.
     """
     if used is None:
-        used = signal_count(raw) > 0 if any(c in raw.columns for c in SIGNAL_COLUMNS) else F.lit(True)
+        used = has_signal(raw) if any(c in raw.columns for c in SIGNAL_COLUMNS) else F.lit(True)
     day = parse_date("date")
     return [
         F.count(F.lit(1)).alias("total_rows"),

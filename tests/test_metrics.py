@@ -102,3 +102,9 @@ def test_empty_panel_gives_empty_reports(spark):
     summary = reporting.latest_summary_from_metrics(metrics.panel_metrics(empty))
     assert summary.count() == 0 and len(summary.columns) == 8
     assert tuple(reporting.panel_summary(empty).first()) == (0, None, None, "")
+
+
+def test_panel_metrics_can_keep_the_values_they_come_from(spark):
+    clean = spark.createDataFrame([("A", "2021-01-01", 5.0, 1000.0)], "location string, date string, new_cases double, population double")
+    row = metrics.panel_metrics(clean, keep=("new_cases",)).first()
+    assert (row["new_cases"], row["daily_incidence"], row["cases_7d"]) == (5.0, 500.0, 5.0)

@@ -91,3 +91,9 @@ def test_checks_name_absent_columns(spark):
         for row in check(table).collect()}
     assert found == {"no_future_dates": (False, ["date"]), "key_columns": (False, ["date", "population"]),
                      "incidence_range": (False, ["incidence_7d"]), "growth_factor_sanity": (True, ["growth_factor_7d"])}
+
+
+def test_a_signal_in_any_column_counts(spark):
+    raw = spark.createDataFrame([("n/a", " 5 "), ("1", None), ("", "x"), (None, None)], "new_cases string, new_deaths string")
+    found = raw.select(quality.has_signal(raw).alias("any"), (quality.signal_count(raw) > 0).alias("counted")).collect()
+    assert [r["any"] for r in found] == [r["counted"] for r in found] == [True, True, False, False]
