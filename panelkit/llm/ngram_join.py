@@ -9,7 +9,9 @@ each order before its sets are compared.
 
 How often each shingle occurs is counted over the whole corpus.  The count
 travels as packed arrays, one per block of documents and hash bucket, because
-one row per shingle would take several times the corpus on disk.  A shingle
+one row per shingle would take several times the corpus on disk.  What documents
+share returns packed too, one row per bucket and slice of the documents, as a
+document's shingles lie in ever more buckets when the corpus grows.  A shingle
 that only one document has can link nothing, so a document whose prefix holds
 only such shingles is settled there and then.
 
@@ -24,7 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
@@ -102,7 +105,7 @@ def _bucketed(hot: np.ndarray, buckets: int):
                 part = tokens[begin:end]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([int(target[begin])], pa.int32()),
-                    pa.array([int(docs[0]) ^ begin], pa.int64()),
+                    pa.array([docs[0]], pa.int64()),
                     pa.array([part.astype(np.uint32).tobytes()], pa.binary()),
                     pa.array([(part >> np.uint64(32)).astype(np.uint8).tobytes()], pa.binary()),
                     pa.array([docs[held].tobytes()], pa.binary()),
@@ -113,51 +116,79 @@ def _bucketed(hot: np.ndarray, buckets: int):
 
 
 def _shared(buckets: int):
-    """Of one bucket's shingles, those that several documents have, as one row per document.
+    """Of one bucket's shingles, those that several documents have, packed by slice of the documents.
 
     A shingle becomes a long that sorts by frequency first, then by hash.
     """
 
     def find(table: pa.Table) -> pa.Table:
-        bucket = table.column("bucket")[0].as_py()
+        bucket = table.column("bucket").to_numpy().astype(np.int64)
+        home = np.repeat(bucket % buckets, pc.binary_length(table.column("high")).to_numpy())
         joined = {name: b"".join(table.column(name).to_pylist()) for name in ("low", "high", "docs", "counts")}
         tokens = np.frombuffer(joined["low"], np.uint32).astype(np.int64)
         tokens |= np.frombuffer(joined["high"], np.uint8).astype(np.int64) << 32
         docs = np.repeat(np.frombuffer(joined["docs"], np.int64), np.frombuffer(joined["counts"], np.uint32))
-        if bucket >= buckets:
+        if bucket[0] >= buckets:
             code = np.full(len(tokens), HOT_CODE, np.int64)
         else:
             _, inverse, counts = np.unique(tokens, return_inverse=True, return_counts=True)
             code = np.minimum(np.log2(counts) * 4, HOT_CODE - 1).astype(np.int64)[inverse]
         several = code > 0
-        tokens = (code << 56 | bucket % buckets << 40 | tokens)[several]
-        docs = docs[several]
-        edges = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1 if len(docs) else 0)).tolist() if len(docs) else []
-        lists = pa.ListArray.from_arrays(pa.array([*edges, len(docs)], pa.int32()), pa.array(tokens))
-        return pa.table({"doc_id": pa.array(docs[edges]), "tokens": lists})
+        tokens, docs = (code << 56 | home << 40 | tokens)[several], docs[several]
+        part = (docs ^ docs >> 15) % buckets  # as _slice does
+        order = np.argsort(part, kind="stable")
+        tokens, docs, part = tokens[order], docs[order], part[order]
+        begins = np.flatnonzero(np.diff(part, prepend=-1))
+        runs = np.union1d(begins, np.flatnonzero(np.diff(docs)) + 1)
+        lists = lambda edges, values: pa.ListArray.from_arrays(
+            pa.array(np.append(edges, len(values)), pa.int32()), pa.array(values, pa.int64()))
+        held = np.searchsorted(runs, begins)
+        return pa.table({
+            "slice": pa.array(part[begins], pa.int64()), "docs": lists(held, docs[runs]),
+            "counts": lists(held, np.diff(runs, append=len(docs))), "tokens": lists(begins, tokens)})
 
     return find
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The prefix of each document under three orders, without shingles that only it has."""
-    for batch in batches:
-        firsts, reaches, seconds, thirds = [], [], [], []
-        for size, tokens in zip(batch.column("size").to_pylist(), batch.column("tokens")):
-            tokens = np.unique(tokens.values.to_numpy())
-            alone = size - len(tokens)
-            take = size - -(-8 * size // 10) + 1 - alone
-            frequency = tokens >> 56 << 56
-            scattered = mix(tokens.view(np.uint64))
-            firsts.append(tokens[:take])
-            # The smaller of two linked sets shares a member even of this shorter prefix.
-            reaches.append(size - -(-8 * size // 9) + 1 - alone)
-            for found, bits in ((seconds, scattered >> np.uint64(8)), (thirds, mix(scattered) >> np.uint64(8))):
-                found.append(tokens[np.argsort(frequency | bits.view(np.int64), kind="stable")[:take]])
-        lists = [pa.array(x, pa.list_(pa.int64())) for x in (firsts, seconds, thirds)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("size"), pa.array(reaches, pa.int64()), *lists, batch.column("tokens")],
-            names=["doc_id", "size", "reach", "first", "second", "third", "tokens"])
+def _slice(column: str, slices: int) -> Column:
+    """The slice that a document belongs to."""
+    return F.pmod(F.col(column).bitwiseXOR(F.shiftright(column, 15)), F.lit(slices).cast("long"))
+
+
+def _prefixes(shared: pa.Table, classes: pa.Table) -> pa.Table:
+    """The prefix under three orders of each document in a slice that can have links.
+
+    Shingles that only one document has are left out.
+    """
+    docs, counts, tokens = (pc.list_flatten(shared.column(c)).to_numpy() for c in ("docs", "counts", "tokens"))
+    docs = np.repeat(docs, counts)
+    order = np.lexsort((tokens, docs))
+    docs, tokens = docs[order], tokens[order]
+    # Rows repeated with one id bring the same shingles again.
+    fresh = np.ones(len(docs), bool)
+    fresh[1:] = (docs[1:] != docs[:-1]) | (tokens[1:] != tokens[:-1])
+    docs, tokens = docs[fresh], tokens[fresh]
+    scattered = mix(tokens.view(np.uint64))
+    frequency = tokens >> 56 << 56
+    second = frequency | (scattered >> np.uint64(8)).view(np.int64)
+    third = frequency | (mix(scattered) >> np.uint64(8)).view(np.int64)
+
+    ids, sizes = classes.column("doc_id").to_numpy(), classes.column("size").to_numpy()
+    begins, ends = np.searchsorted(docs, ids), np.searchsorted(docs, ids, "right")
+    linked = 10 * (ends - begins) >= 8 * sizes
+    found = {name: [] for name in ("reach", "first", "second", "third", "tokens")}
+    for size, begin, end in zip(*(x[linked].tolist() for x in (sizes, begins, ends))):
+        own, alone = tokens[begin:end], size - (end - begin)
+        take = size - -(-8 * size // 10) + 1 - alone
+        # The smaller of two linked sets shares a member even of this shorter prefix.
+        found["reach"].append(size - -(-8 * size // 9) + 1 - alone)
+        found["first"].append(own[:take])
+        found["second"].append(own[np.argsort(second[begin:end], kind="stable")[:take]])
+        found["third"].append(own[np.argsort(third[begin:end], kind="stable")[:take]])
+        found["tokens"].append(own)
+    return pa.table({"doc_id": pa.array(ids[linked], pa.int64()), "size": pa.array(sizes[linked], pa.int64())} | {
+        name: pa.array(values, pa.int64() if name == "reach" else pa.list_(pa.int64()))
+        for name, values in found.items()})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -242,15 +273,16 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     packed = texts.mapInArrow(
         _bucketed(hot, buckets), "bucket int, spread long, low binary, high binary, docs binary, counts binary")
     # Rows of frequent shingles need no counting, so they are dealt by block.
-    spread = F.when(F.col("bucket") >= buckets, F.col("spread")).otherwise(F.lit(0))
-    shared = packed.groupBy("bucket", spread.alias("part")).applyInArrow(
-        _shared(buckets), "doc_id long, tokens array<long>")
-    members = shared.groupBy("doc_id").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+    frequent = F.col("bucket") >= buckets
+    shared = packed.groupBy(
+        F.least("bucket", F.lit(buckets)).alias("group"), F.when(frequent, F.col("spread")).otherwise(0).alias("part")
+    ).applyInArrow(_shared(buckets), "slice long, docs array<long>, counts array<long>, tokens array<long>")
+    firsts = classes.filter("first_id is not null").select(
+        _slice("first_id", buckets).alias("slice"), F.col("first_id").alias("doc_id"), "size")
     sets = materialize(
-        members.join(classes.select(F.col("first_id").alias("doc_id"), "size"), "doc_id")
-        .filter("10 * size(tokens) >= 8 * size").select("doc_id", "size", "tokens")
-        .mapInArrow(_prefixes, """doc_id long, size long, reach long, first array<long>, second array<long>,
-                                  third array<long>, tokens array<long>"""), "open-sets", TEXT_ROWS)
+        shared.groupBy("slice").cogroup(firsts.groupBy("slice")).applyInArrow(
+            _prefixes, """doc_id long, size long, reach long, first array<long>, second array<long>,
+                          third array<long>, tokens array<long>"""), "open-sets", TEXT_ROWS)
     component = connected_components(_links(sets))
     named = materialize(
         classes.join(component, classes.first_id == component.node, "left")

@@ -1,8 +1,11 @@
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
 from panelkit.llm.components import connected_components
-from panelkit.llm.ngram_join import similar_documents
+from panelkit.llm.ngram_join import _shared, similar_documents
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 
@@ -54,3 +57,15 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     found = dict(connected_components(links).collect())
     assert found == {k: 0 for k in range(1, 61)} | {101: 100}
+
+
+def test_shared_shingles_of_a_bucket_are_packed_by_slice():
+    docs = np.arange(1000, dtype=np.int64)
+    tokens = docs // 2  # each shingle in two documents
+    bucket = pa.table({
+        "bucket": pa.array([3], pa.int32()), "spread": pa.array([0]), "low": [tokens.astype(np.uint32).tobytes()],
+        "high": [bytes(1000)], "docs": [docs.tobytes()], "counts": [np.ones(1000, np.uint32).tobytes()]})
+    found = _shared(12)(bucket)
+    assert found.num_rows == 12
+    pairs = [pair for row in found.to_pylist() for pair in zip(row["docs"], row["tokens"])]
+    assert sorted((doc, token & (1 << 40) - 1) for doc, token in pairs) == [(k, k // 2) for k in range(1000)]
