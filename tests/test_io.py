@@ -109,3 +109,17 @@ def test_report_on_empty_input_publishes_empty_tables(spark):
     assert all(v == 0 for v in manifest.values())
     assert pub.read_dataset(spark, f"{root}/compare_incidence").columns == ["date"]
     assert len(pub.read_dataset(spark, f"{root}/latest_summary").columns) == 8
+
+
+def test_records_are_numbered_without_a_shuffle(spark, tmp_path, capsys):
+    from panelkit.sources.csv import read_csv_text, text_schema
+    (tmp_path / "part-0.csv").write_text("x\na\nb\n")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as for a feed whose size rules out a broadcast
+    try:
+        read_csv_text(spark, str(tmp_path), text_schema(["x"])).explain()
+    finally:
+        spark.conf.set(name, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
