@@ -270,3 +270,15 @@ def test_the_clean_panel_takes_one_pass_and_stores_each_day_once(spark):
     assert passes == 1
     assert not path_exists(spark, tables.path("panel"))
     _same(feed_stream.read_output(spark, tables, "clean"), _batch_outputs(spark, _arrivals()[0])["clean"])
+
+
+def _stored_for(spark, name):
+    """The columns that a batch stores to keep one output current, which equals a full run."""
+    passes, tables = _rows_read(spark, (name,))
+    assert passes == 1
+    _same(feed_stream.read_output(spark, tables, name), _batch_outputs(spark, _arrivals()[0])[name])
+    return set(spark.read.parquet(tables.path("panel")).columns) - {"location", "date", "removed", "batch_id"}
+
+
+def test_only_incidence_is_stored_for_incidence(spark):
+    assert _stored_for(spark, "incidence_7d") == {"daily_incidence", "incidence_7d"}
