@@ -282,3 +282,9 @@ def _stored_for(spark, name):
 
 def test_only_incidence_is_stored_for_incidence(spark):
     assert _stored_for(spark, "incidence_7d") == {"daily_incidence", "incidence_7d"}
+
+
+def test_rejects_take_a_pass_for_the_days_and_one_for_the_repeats(spark):
+    passes, tables = _rows_read(spark, ("rejects",))
+    assert passes == 2
+    _same(feed_stream.read_output(spark, tables, "rejects"), _batch_outputs(spark, _arrivals()[0])["rejects"])
