@@ -288,3 +288,7 @@ def test_rejects_take_a_pass_for_the_days_and_one_for_the_repeats(spark):
     passes, tables = _rows_read(spark, ("rejects",))
     assert passes == 2
     _same(feed_stream.read_output(spark, tables, "rejects"), _batch_outputs(spark, _arrivals()[0])["rejects"])
+
+
+def test_only_growth_is_stored_for_growth(spark):
+    assert _stored_for(spark, "growth_factor_7d") == {"cases_7d", "cases_7d_prev", "growth_factor_7d"}
