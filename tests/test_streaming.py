@@ -292,3 +292,9 @@ def test_rejects_take_a_pass_for_the_days_and_one_for_the_repeats(spark):
 
 def test_only_growth_is_stored_for_growth(spark):
     assert _stored_for(spark, "growth_factor_7d") == {"cases_7d", "cases_7d_prev", "growth_factor_7d"}
+
+
+def test_the_summary_takes_one_pass(spark):
+    passes, tables = _rows_read(spark, ("latest_summary",))
+    assert passes == 1
+    assert sorted(r["location"] for r in feed_stream.read_output(spark, tables, "latest_summary").collect()) == ["A", "B"]
