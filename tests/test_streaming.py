@@ -318,3 +318,7 @@ def test_stored_incidence_is_read_without_grouping_it(spark):
 
 def test_rejects_are_read_without_joining_the_state_to_itself(spark):
     assert "Join" not in _reading_plan(spark, "rejects")
+
+
+def test_stored_growth_is_read_without_grouping_it(spark):
+    assert "Aggregate" not in _reading_plan(spark, "growth_factor_7d")
