@@ -322,3 +322,15 @@ def test_rejects_are_read_without_joining_the_state_to_itself(spark):
 
 def test_stored_growth_is_read_without_grouping_it(spark):
     assert "Aggregate" not in _reading_plan(spark, "growth_factor_7d")
+
+
+def test_large_batches_give_the_same_tables_as_small_ones(spark, monkeypatch):
+    found = []
+    for limit in (feed_stream.SMALL_BATCH, 0):
+        monkeypatch.setattr(feed_stream, "SMALL_BATCH", limit)
+        tables = feed_stream.StreamTables(fresh_dir(spark, "test-large"))
+        for batch_id, rows in enumerate(_arrivals()):
+            feed_stream.apply_batch(conform_columns(spark.createDataFrame(rows, FEED_DDL), append_missing=False),
+                                    batch_id, tables)
+        found.append(_outputs(spark, tables))
+    assert found[0] == found[1] and found[0]["latest_summary"]
